@@ -61,7 +61,13 @@ def jaccard(a_text: Column | str, b_text: Column | str) -> Column:
     return jaccard_of_sets(word_set(a_text), word_set(b_text))
 
 
+def strip_space(text: Column | str) -> Column:
+    """``text`` without leading and trailing Unicode white space (tabs and
+    newlines included); plain ``trim`` removes only the space character."""
+    return F.regexp_replace(_col(text), r"^[\s\p{Z}]+|[\s\p{Z}]+$", "")
+
+
 def category_names(categories: Column | str) -> Column:
     """Distinct, trimmed, non-empty names of a comma-separated category string."""
-    names = F.transform(F.split(_col(categories), ","), lambda n: F.trim(n))
+    names = F.transform(F.split(_col(categories), ","), lambda n: strip_space(n))
     return F.array_distinct(F.filter(names, lambda n: n != F.lit("")))

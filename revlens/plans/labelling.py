@@ -58,8 +58,8 @@ def labelled_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 LABELLED_PAIRS_SQL = r"""
 WITH joined AS (
   SELECT r.text, b.categories, r.review_stars, b.business_stars, u.average_stars,
-         list_distinct(regexp_extract_all(lower(r.text), '[\p{L}\p{N}_]+')) AS tw,
-         list_distinct(regexp_extract_all(lower(b.categories), '[\p{L}\p{N}_]+')) AS cw
+         list_distinct(regexp_extract_all(lower(regexp_replace(replace(r.text, 'İ', 'i' || chr(775)), '(\pL)Σ(\PL|$)', '\1ς\2', 'g')), '[\p{L}\p{N}_]+')) AS tw,
+         list_distinct(regexp_extract_all(lower(regexp_replace(replace(b.categories, 'İ', 'i' || chr(775)), '(\pL)Σ(\PL|$)', '\1ς\2', 'g')), '[\p{L}\p{N}_]+')) AS cw
   FROM reviews r
   LEFT JOIN businesses b ON r.business_id = b.business_id
   LEFT JOIN users u ON r.user_id = u.user_id
