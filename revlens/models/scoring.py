@@ -15,19 +15,29 @@ def score(df: DataFrame, bundle: Bundle, review: str = "review", description: st
           out: str = "p1") -> DataFrame:
     """Add ``out`` = class-1 probability of each row under ``bundle``.
 
-    ``review`` (and for the ad task ``description``) name the text columns;
-    rows with a null text get a null score.  Every input column is kept.
+    ``review`` (and for the ad task ``description``) name the text columns the
+    bundle reads; other columns, including any existing ``review`` or
+    ``description``, come back unchanged.
     """
-    src = df if review == "review" else df.withColumn("review", F.col(review))
-    if bundle.task == "ad":
-        if description is None:
-            raise ValueError("the ad task scores (review, description) pairs")
-        if description != "description":
-            src = src.withColumn("description", F.col(description))
+    cols = df.columns
+    if bundle.task == "ad" and description is None:
+        raise ValueError("the ad task scores (review, description) pairs")
+    src, restore = df, {}
+    for target, source in (("review", review), ("description", description)):
+        if source is None or source == target:
+            continue
+        if target in cols:
+            src = src.withColumnRenamed(target, f"__kept_{target}")
+            restore[f"__kept_{target}"] = target
+        src = src.withColumn(target, F.col(source))
     scored = class1_probability(bundle.model.transform(src), out)
     added = {"features", "terms", "vector", "rawPrediction", "probability", "prediction",
              "review", "description"}
-    return scored.drop(*[c for c in scored.columns if c in added and c not in df.columns])
+    scored = scored.drop(*[c for c in scored.columns
+                           if c in added and (c not in cols or c in restore.values())])
+    for kept, target in restore.items():
+        scored = scored.withColumnRenamed(kept, target)
+    return scored
 
 
 def predict_batch(model_fn, input_cols: list[str], batch_size: int = 128) -> Column:

@@ -35,3 +35,14 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
 def stable_dir(spark: SparkSession, *parts: str) -> str:
     """A folder below the shared folder whose name depends only on ``parts``."""
     return "/".join([shared_dir(spark), "revlens", *parts])
+
+
+def materialize(spark: SparkSession, df, name: str):
+    """Write ``df`` as Parquet in a fresh folder of the shared folder and read it back.
+
+    Used where a job's output is a stored table, and to cut long lineage
+    (a re-run after a lost executor then starts from the written table).
+    """
+    path = new_run_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
