@@ -11,13 +11,16 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from ..constants import OVERLAP_THRESHOLD
 from ..functions.labels import weak_label
 from ..functions.text import jaccard_of_sets, word_set
 from ..operators.filters import REQUIRED_FOR_LABEL, require_columns
 from ..operators.joins import with_business, with_user
+from ..sources.csv import read_csv, write_csv
 from ..sources.tables import Tables
+from ..workspace import new_run_dir
 
 _CAT_WORDS = "_category_words"
 
@@ -47,10 +50,22 @@ def build_labelled_pairs(reviews: DataFrame, businesses: DataFrame, users: DataF
     return labelled.select("text", "categories", weak_label().alias("label"), *keep)
 
 
-def labelled_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The labelled ad-task pairs of the tables in ``data_dir``."""
+PAIRS_SCHEMA = T.StructType([T.StructField("text", T.StringType()),
+                             T.StructField("categories", T.StringType()),
+                             T.StructField("label", T.StringType())])
+
+
+def write_labelled_pairs(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
+    """Build the labelled pairs of ``data_dir``, write them as a headed CSV folder at
+    ``path`` (failing if it exists) and return the folder read back."""
     t = Tables(spark, data_dir)
-    return build_labelled_pairs(t.reviews, t.businesses, t.users)
+    write_csv(build_labelled_pairs(t.reviews, t.businesses, t.users), path)
+    return read_csv(spark, path, PAIRS_SCHEMA)
+
+
+def labelled_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labelled ad-task pairs of the tables in ``data_dir``, as written to CSV."""
+    return write_labelled_pairs(spark, data_dir, new_run_dir(spark, "labelled_pairs") + "/pairs")
 
 
 # The same labelled pairs in DuckDB SQL over views named after the tables, used

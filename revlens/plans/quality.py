@@ -13,6 +13,7 @@ from ..operators.dedup import distinct_by_key
 from ..operators.filters import REQUIRED_FOR_LABEL
 from ..operators.joins import with_business, with_user
 from ..sources.tables import Tables
+from ..workspace import materialize
 from .label_reports import constant_baseline
 
 
@@ -56,8 +57,9 @@ def comment_null_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def review_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per review_id; re-sent copies are identical, so any copy is kept."""
-    return distinct_by_key(Tables(spark, data_dir).reviews, "review_id")
+    """One row per review_id, written as a table; re-sent copies are identical,
+    so any copy is kept."""
+    return materialize(spark, distinct_by_key(Tables(spark, data_dir).reviews, "review_id"), "review_dedup")
 
 
 def find_orphans(reviews: DataFrame, businesses: DataFrame, users: DataFrame) -> DataFrame:

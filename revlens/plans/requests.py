@@ -14,6 +14,7 @@ from ..sources.tables import Tables
 DELAY_QUANTILES = (0.5, 0.95, 0.99, 0.999)
 
 
+
 def request_parsing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Review and description of each distinct request, tolerating malformed bodies."""
     r = distinct_requests(Tables(spark, data_dir).score_requests)
@@ -54,12 +55,13 @@ def scoring_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 # Request validation in DuckDB SQL over a view named score_requests.
 REQUEST_VALIDATION_SQL = r"""
 WITH r AS (SELECT DISTINCT * FROM score_requests),
-p AS (SELECT *, coalesce(json_valid(payload) AND json_type(payload) = 'OBJECT', false) AS ok FROM r),
+v AS (SELECT *, CASE WHEN json_valid(payload) THEN payload END AS j FROM r),
+p AS (SELECT *, coalesce(json_type(j) = 'OBJECT', false) AS ok FROM v),
 f AS (
   SELECT request_id, endpoint, ok,
-         CASE WHEN ok THEN json_extract_string(payload, '$.review') END AS review,
+         CASE WHEN ok THEN json_extract_string(j, '$.review') END AS review,
          CASE WHEN ok AND endpoint = '/application/fead/'
-              THEN json_extract_string(payload, '$.description') END AS description
+              THEN json_extract_string(j, '$.description') END AS description
   FROM p
 ),
 s AS (
@@ -78,3 +80,16 @@ SELECT request_id, endpoint, rs AS review_stored, ds AS description_stored,
   END AS reject_reason
 FROM s
 """
+
+
+# Parsed requests in DuckDB SQL over a view named score_requests.
+REQUEST_PARSING_SQL = """
+WITH r AS (SELECT DISTINCT * FROM score_requests),
+v AS (SELECT *, CASE WHEN json_valid(payload) THEN payload END AS j FROM r),
+p AS (SELECT *, coalesce(json_type(j) = 'OBJECT', false) AS ok FROM v)
+SELECT request_id, endpoint, sent_at, received_at, ok AS parse_ok,
+       CASE WHEN ok THEN json_extract_string(j, '$.review') END AS review,
+       CASE WHEN ok AND endpoint = '/application/fead/'
+            THEN json_extract_string(j, '$.description') END AS description
+FROM p
+"""

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..constants import (AD_CLASSES, DEFAULT_EPOCHS, DEFAULT_SEQ_LEN, SARCASM_CLASSES,
-                         SCORE_CUTOFFS, TRUTH_CUTOFF)
+                         SARCASM_SPLIT, SCORE_CUTOFFS, SPLIT_SEED, TRUTH_CUTOFF)
+from ..operators.split import assign_split
 from ..models import registry
 from ..models.bundle import Bundle, load_bundle
 from ..models.features import featurize
@@ -47,6 +48,12 @@ def trained_bundle(spark: SparkSession, data_dir: str, task: str, seq_len: int =
     return found
 
 
+def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reproducible train / test side of each complete corpus comment (0.33 / 0.67)."""
+    rows = sarcasm_input_rows(spark, data_dir).select("comment_id")
+    return assign_split(rows, SARCASM_SPLIT, SPLIT_SEED, key="comment_id")
+
+
 def ad_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the ad model and report precision, recall and F1 at five cut-offs on both splits."""
     return train_task(spark, data_dir, TrainConfig(task="ad")).report

@@ -50,15 +50,3 @@ def parse_requests(df: DataFrame, payload: str = "payload", endpoint: str = "end
 def distinct_requests(requests: DataFrame) -> DataFrame:
     """One row per request id; retried deliveries are identical copies."""
     return requests.distinct()
-
-
-# Parsed requests in DuckDB SQL over a view named score_requests.
-REQUEST_PARSING_SQL = """
-WITH r AS (SELECT DISTINCT * FROM score_requests),
-p AS (SELECT *, coalesce(json_valid(payload) AND json_type(payload) = 'OBJECT', false) AS ok FROM r)
-SELECT request_id, endpoint, sent_at, received_at, ok AS parse_ok,
-       CASE WHEN ok THEN json_extract_string(payload, '$.review') END AS review,
-       CASE WHEN ok AND endpoint = '/application/fead/'
-            THEN json_extract_string(payload, '$.description') END AS description
-FROM p
-"""
