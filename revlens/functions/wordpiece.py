@@ -15,6 +15,7 @@ padding are Spark expressions.
 
 from __future__ import annotations
 
+import re
 import sys
 import unicodedata
 from collections.abc import Iterator, Mapping
@@ -66,9 +67,38 @@ def _is_control(ch: str) -> bool:
     return unicodedata.category(ch) in ("Cc", "Cf", "Cn", "Co", "Cs")
 
 
+# For ASCII text the rules reduce to: drop control characters, then take runs
+# of letters and digits, and each punctuation character on its own.
+_ASCII_CONTROL = {c: None for c in [*range(0, 9), 11, 12, *range(14, 32), 127]}
+_ASCII_WORDS = re.compile(r"[a-z0-9]+|[!-/:-@\[-`{-~]")
+
+
 def basic_words(text: str) -> list[str]:
     """Normalised words of ``text`` before word-piece splitting."""
+    if text.isascii():
+        return _ASCII_WORDS.findall(text.lower().translate(_ASCII_CONTROL))
+    return _basic_words_unicode(text)
+
+
+# White space that separates words: tab, newline, carriage return and the
+# space separators (Unicode category Zs).
+_SPACE_SPLIT = re.compile("[ \t\n\r\u00a0\u1680\u2000-\u200a\u202f\u205f\u3000]+")
+
+
+def _basic_words_unicode(text: str) -> list[str]:
     text = unicodedata.normalize("NFD", text.lower())
+    out: list[str] = []
+    for chunk in _SPACE_SPLIT.split(text):
+        if not chunk:
+            continue
+        if chunk.isascii():
+            out.extend(_ASCII_WORDS.findall(chunk.translate(_ASCII_CONTROL)))
+        else:
+            out.extend(_chunk_words(chunk))
+    return out
+
+
+def _chunk_words(text: str) -> list[str]:
     out: list[str] = []
     cur: list[str] = []
     for ch in text:

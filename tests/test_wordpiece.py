@@ -100,3 +100,11 @@ def test_agrees_with_independent_wordpiece(spark):
     mismatched = [r.t for r, e in zip(got, ids) if r.p["ids"] != e.ids]
     assert len(mismatched) <= len(got) // 200, mismatched[:3]
     assert all(r.p["n"] == len(r.p["ids"]) for r in got)
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.text(alphabet="aZ9 .,!\t\n\r\x00\x0b\x1c\x1f\x85 　é́日本😀ßİΣ‐— ", max_size=40))
+def test_fast_paths_follow_the_character_rule(text):
+    import unicodedata
+    from revlens.functions.wordpiece import _chunk_words, basic_words
+    assert basic_words(text) == _chunk_words(unicodedata.normalize("NFD", text.lower()))
