@@ -239,6 +239,19 @@ def pack_pair(pa: Column, pb: Column, max_len: int, cls_id: int, sep_id: int) ->
     return let([ka, kb], body)
 
 
+def pack(df: DataFrame, piece_cols: list[str], specials: Mapping[str, int], max_len: int,
+         out: str = "features") -> DataFrame:
+    """Add struct ``out`` = ``(indices, segments)`` from one or two piece structs
+    made by ``pieces``; a null piece struct gives a null encoding."""
+    cls_id, sep_id = specials[CLS], specials[SEP]
+    if len(piece_cols) == 1:
+        pa = F.col(piece_cols[0])
+        return df.withColumn(out, F.when(pa.isNotNull(), pack_single(pa, max_len, cls_id, sep_id)))
+    pa, pb = F.col(piece_cols[0]), F.col(piece_cols[1])
+    return df.withColumn(out, F.when(pa.isNotNull() & pb.isNotNull(),
+                                     pack_pair(pa, pb, max_len, cls_id, sep_id)))
+
+
 def encode(df: DataFrame, cols: list[str], vocab: Broadcast, specials: Mapping[str, int],
            max_len: int, out: str = "features") -> DataFrame:
     """Add struct column ``out`` = ``(indices, segments)`` encoding one text column

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..constants import DEFAULT_SEQ_LEN
 from ..functions.labels import soft_target
-from ..functions.wordpiece import UNK, encode, pieces
+from ..functions.wordpiece import encode, pack, pieces
 from ..operators.dedup import distinct_by_key
 from ..operators.filters import drop_incomplete
 from ..sources.tables import Tables
@@ -58,11 +58,22 @@ def encode_comments(spark: SparkSession, data_dir: str, max_len: int = DEFAULT_S
 
 
 def encode_review_pairs(spark: SparkSession, data_dir: str, max_len: int = DEFAULT_SEQ_LEN) -> DataFrame:
-    """Every review with its business categories as one fixed-length piece pair."""
+    """Every review with its business categories as one fixed-length piece pair.
+
+    Category pieces are computed on the business rows before the join, so a
+    business's description is split once, not once per review.
+    """
     t = Tables(spark, data_dir)
-    rows = review_category_rows(t.reviews, t.businesses)
-    out = encode_pairs(rows, "text", "categories", vocabulary(spark, data_dir), max_len)
-    return out.select("review_id", "business_id", "categories", "indices", "segments")
+    vocab = vocabulary(spark, data_dir)
+    r = distinct_by_key(t.reviews.select("review_id", "business_id", "text")
+                        .filter(F.col("text").isNotNull() & F.col("business_id").isNotNull()),
+                        "review_id")
+    b = (t.businesses.select("business_id", "categories").filter(F.col("categories").isNotNull())
+         .withColumn("_pb", pieces("categories", vocab.mapping, max_len)))
+    j = r.join(b, "business_id").withColumn("_pa", pieces("text", vocab.mapping, max_len))
+    out = pack(j, ["_pa", "_pb"], vocab.specials, max_len, "_enc")
+    return out.select("review_id", "business_id", "categories", F.col("_enc.indices").alias("indices"),
+                      F.col("_enc.segments").alias("segments"))
 
 
 def encoded_length_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -61,30 +61,26 @@ def category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
                                      F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("reviews"))
 
 
-def approx_distinct_words_by_business(spark: SparkSession, data_dir: str,
-                                      rsd: float = 0.01, exact_below: int = 100) -> DataFrame:
-    """Estimated number of distinct review words per business.
-
-    A HyperLogLog++ sketch per business (fixed size, merged across tasks)
-    gives the estimate.  Businesses whose estimate is small, at most
-    ``exact_below`` plus a margin well beyond the sketch's error, are then
-    counted exactly; those have few distinct words, so the exact pass
-    shuffles at most a few hundred rows per such business.
+def approx_distinct_words_by_business(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of distinct review words per business, and its number of reviews.
+
+    Counted exactly in two map-side-combined aggregations: distinct
+    (business, word) pairs, hashed on both so a business holding a third of
+    all reviews spreads over every task, then one count per business.  A
+    fixed-size sketch per business (``approx_count_distinct``) would emit a
+    multi-kilobyte buffer for every business present in every task, which
+    costs more than the pairs themselves when businesses are many and small,
+    so the exact count is also the cheaper one at scale.
     """
     t = Tables(spark, data_dir)
     r = _texts(t.reviews.filter(F.col("business_id").isNotNull()), "business_id")
-    per_review = r.select("business_id", "review_id", F.explode(word_set("text")).alias("word"))
-    est = per_review.groupBy("business_id").agg(
-        F.countDistinct("review_id").alias("reviews"),
-        F.approx_count_distinct("word", rsd).alias("approx_words"))
-    margin = int(exact_below * (1 + 10 * rsd)) + 10
-    small = est.filter(F.col("approx_words") <= margin).select("business_id")
-    exact = (per_review.join(small, "business_id", "left_semi")
-             .select("business_id", "word").distinct()
-             .groupBy("business_id").agg(F.count(F.lit(1)).alias("exact_words")))
-    out = est.join(exact, "business_id", "left")
+    reviews = r.groupBy("business_id").agg(F.count(F.lit(1)).alias("reviews"))
+    pairs = (r.select("business_id", F.explode(word_set("text")).alias("word"))
+             .distinct()
+             .groupBy("business_id").agg(F.count(F.lit(1)).alias("distinct_words")))
+    out = reviews.join(pairs, "business_id", "left")
     return out.select("business_id", "reviews",
-                      F.coalesce("exact_words", "approx_words").cast("long").alias("distinct_words"))
+                      F.coalesce("distinct_words", F.lit(0)).cast("long").alias("distinct_words"))
 
 
 _WORDS_CTE = r"""

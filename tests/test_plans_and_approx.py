@@ -47,8 +47,10 @@ def test_approx_distinct_words_within_bounds(spark, folder):
     got = {r.business_id: r for r in words.approx_distinct_words_by_business(spark, folder).collect()}
     r = Tables(spark, folder).reviews.select("review_id", "business_id", "text").distinct() \
         .filter("business_id IS NOT NULL AND text IS NOT NULL")
-    exact = (r.select("business_id", "review_id", F.explode(word_set("text")).alias("w"))
-             .groupBy("business_id").agg(F.countDistinct("w").alias("n"), F.countDistinct("review_id").alias("k")))
+    counts = r.groupBy("business_id").agg(F.countDistinct("review_id").alias("k"))
+    vocab = (r.select("business_id", F.explode_outer(word_set("text")).alias("w"))
+             .groupBy("business_id").agg(F.countDistinct("w").alias("n")))
+    exact = counts.join(vocab, "business_id")
     within5 = 0
     rows = exact.collect()
     for e in rows:
