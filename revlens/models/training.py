@@ -125,13 +125,23 @@ def sarcasm_report(scored: DataFrame) -> DataFrame:
     return class_report(test, "label", "p1", SARCASM_CLASSES)
 
 
+def stored_features(spark: SparkSession, feats: DataFrame, path: str) -> DataFrame:
+    """Write featurized rows once below ``path`` and read them back, cached.
+
+    Every training round scans the features again; reading a written table
+    means a lost executor costs a re-read, not a re-run of the encoder.
+    """
+    feats.write.parquet(path)
+    return spark.read.parquet(path).persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def train_ad(spark: SparkSession, rows: DataFrame, vocabulary: DataFrame, config: TrainConfig,
              path: str) -> TrainResult:
     """Fit the ad model on the train split of ``rows``, save its bundle at ``path``
     and report both splits."""
     vocab_path = save_vocabulary(vocabulary, path)
     encoder, feats = ad_features(rows, config, vocab_path)
-    feats = feats.persist(StorageLevel.MEMORY_AND_DISK)
+    feats = stored_features(spark, feats, f"{path}/training_features")
     lr_model = fit_soft_target_lr(feats.filter(F.col("split") == "train"), config.epoch, config.reg_param)
     model = PipelineModel([encoder, terms_stage(), hashing_stage(config.width), lr_model])
     cfg = {**config.as_dict(), "task": "ad"}
@@ -146,7 +156,7 @@ def train_sarcasm(spark: SparkSession, rows: DataFrame, vocabulary: DataFrame, c
     ``path`` and report the test split."""
     vocab_path = save_vocabulary(vocabulary, path)
     encoder, feats = sarcasm_features(rows, config, vocab_path)
-    feats = feats.persist(StorageLevel.MEMORY_AND_DISK)
+    feats = stored_features(spark, feats, f"{path}/training_features")
     lr_model = fit_label_lr(feats.filter(F.col("split") == "train"), config.epoch, config.reg_param)
     model = PipelineModel([encoder, terms_stage(), hashing_stage(config.width), lr_model])
     cfg = {**config.as_dict(), "task": "sarcasm"}

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +13,8 @@ from ..models.bundle import Bundle, load_bundle
 from ..models.features import featurize
 from ..models.scoring import score
 from ..models.training import (TrainConfig, TrainResult, ad_features, history, sarcasm_features,
-                               train_ad, train_sarcasm)
+                               stored_features, train_ad, train_sarcasm)
+from ..workspace import new_run_dir
 from ..operators.metrics import class_report, cutoff_sweep
 from ..sources.tables import Tables
 from ..sources.vocabulary import vocabulary_table as build_vocabulary_table
@@ -70,8 +70,9 @@ def training_history(spark: SparkSession, data_dir: str, rounds: int = DEFAULT_E
     cfg_ad, cfg_s = TrainConfig(task="ad"), TrainConfig(task="sarcasm")
     _, ad_feats = ad_features(ad_input_rows(spark, data_dir), cfg_ad, vocab_path)
     _, s_feats = sarcasm_features(sarcasm_input_rows(spark, data_dir), cfg_s, vocab_path)
-    ad_feats = ad_feats.persist(StorageLevel.MEMORY_AND_DISK)
-    s_feats = s_feats.persist(StorageLevel.MEMORY_AND_DISK)
+    run = new_run_dir(spark, "training_history")
+    ad_feats = stored_features(spark, ad_feats, f"{run}/ad")
+    s_feats = stored_features(spark, s_feats, f"{run}/sarcasm")
     return (history(ad_feats, "ad", rounds, cfg_ad.reg_param)
             .unionByName(history(s_feats, "sarcasm", rounds, cfg_s.reg_param)))
 
