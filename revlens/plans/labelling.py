@@ -90,3 +90,54 @@ FROM joined
 WHERE len(list_intersect(tw, cw)) * 1.0
       / nullif(len(tw) + len(cw) - len(list_intersect(tw, cw)), 0) > 0.05
 """
+
+
+SWEEP_THRESHOLDS = (0.0, 0.01, 0.02, 0.05, 0.1, 0.15, 0.2, 0.3)
+
+
+def overlap_threshold_sweep(spark: SparkSession, data_dir: str,
+                            thresholds: Sequence[float] = SWEEP_THRESHOLDS) -> DataFrame:
+    """How many pairs of each weak label each candidate overlap cut would keep.
+
+    The complete joined rows are scored once; every threshold is a
+    conditional count in the same aggregation, so the sweep costs one pass.
+    """
+    from pyspark.sql import functions as F
+
+    t = Tables(spark, data_dir)
+    r = t.reviews.select("business_id", "user_id", "text", "review_stars")
+    b = t.businesses.select("business_id", "categories", "business_stars",
+                            word_set("categories").alias(_CAT_WORDS))
+    u = t.users.select("user_id", "average_stars")
+    complete = require_columns(with_user(with_business(r, b), u), REQUIRED_FOR_LABEL)
+    scored = complete.select(weak_label().alias("label"),
+                             jaccard_of_sets(word_set("text"), _CAT_WORDS).alias("jaccard"))
+    aggs = [F.count(F.when(F.col("jaccard") > th, 1)).alias(f"t{i}") for i, th in enumerate(thresholds)]
+    wide = scored.groupBy("label").agg(*aggs)
+    rows = F.array(*[F.struct(F.lit(float(th)).alias("threshold"), F.col(f"t{i}").alias("pairs"))
+                     for i, th in enumerate(thresholds)])
+    return wide.select("label", F.explode(rows).alias("s")).select("s.threshold", "label", "s.pairs")
+
+
+# Pairs kept per label at each candidate cut, in DuckDB SQL over views named after the tables.
+OVERLAP_THRESHOLD_SWEEP_SQL = r"""
+WITH joined AS (
+  SELECT r.review_stars, b.business_stars, u.average_stars,
+         list_distinct(regexp_extract_all(lower(regexp_replace(replace(r.text, 'İ', 'i' || chr(775)), '(\pL)Σ(\PL|$)', '\1ς\2', 'g')), '[\p{L}\p{N}_]+')) AS tw,
+         list_distinct(regexp_extract_all(lower(regexp_replace(replace(b.categories, 'İ', 'i' || chr(775)), '(\pL)Σ(\PL|$)', '\1ς\2', 'g')), '[\p{L}\p{N}_]+')) AS cw
+  FROM reviews r JOIN businesses b ON r.business_id = b.business_id
+  JOIN users u ON r.user_id = u.user_id
+  WHERE r.text IS NOT NULL AND b.categories IS NOT NULL AND r.review_stars IS NOT NULL
+    AND b.business_stars IS NOT NULL AND u.average_stars IS NOT NULL
+), s AS (
+  SELECT CASE WHEN review_stars > business_stars THEN 'True_Sampling'
+              WHEN review_stars < average_stars THEN 'Hard_Negative_Sampling'
+              ELSE 'Soft_Negative_Sampling' END AS label,
+         len(list_intersect(tw, cw)) * 1.0
+           / nullif(len(tw) + len(cw) - len(list_intersect(tw, cw)), 0) AS jaccard
+  FROM joined
+), th AS (SELECT unnest([0.0, 0.01, 0.02, 0.05, 0.1, 0.15, 0.2, 0.3]) AS threshold)
+SELECT threshold, label, count(*) FILTER (WHERE jaccard > threshold) AS pairs
+FROM th, (SELECT DISTINCT label FROM s) l LEFT JOIN s USING (label)
+GROUP BY threshold, label
+"""

@@ -7,6 +7,7 @@ from revlens.plans import configs, label_reports, labelling, logs, overlap, qual
 
 CASES = [
     (labelling.labelled_pairs, labelling.LABELLED_PAIRS_SQL),
+    (labelling.overlap_threshold_sweep, labelling.OVERLAP_THRESHOLD_SWEEP_SQL),
     (overlap.overlap_scores, overlap.OVERLAP_SCORES_SQL),
     (overlap.overlap_histogram, overlap.OVERLAP_HISTOGRAM_SQL),
     (label_reports.ad_label_balance, label_reports.AD_LABEL_BALANCE_SQL),
