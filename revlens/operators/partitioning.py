@@ -1,0 +1,21 @@
+"""Spreading CPU-heavy per-row work over every core."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Repartition a batch table that arrives in fewer partitions than the cluster
+    has cores, before CPU-heavy per-row work (tokenizing, encoding, scoring).
+
+    A file stored as one large row group is read by one task, and adaptive
+    execution cannot split a scan.  On large inputs, with more splits than
+    cores, this returns ``df`` unchanged and adds no shuffle.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)

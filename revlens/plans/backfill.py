@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.partitioning import spread
 from ..constants import AD_VERDICTS, SARCASM_CLASSES
 from ..functions.decisions import ad_verdict, sarcasm_verdict
 from ..functions.text import category_names
@@ -83,10 +84,10 @@ def log_rescore_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     s_bundle = trained_bundle(spark, data_dir, "sarcasm")
     a_bundle = trained_bundle(spark, data_dir, "ad")
-    s = score(t.sarcasm_log.select(F.col("predict_label").alias("logged_label"),
+    s = score(spread(t.sarcasm_log).select(F.col("predict_label").alias("logged_label"),
                                    F.lower("review").alias("review")), s_bundle)
     s = s.select(F.lit("sarcasm").alias("log"), "logged_label", sarcasm_verdict("p1").alias("new_label"))
-    a = score(t.ad_log.select(F.col("predict_label").alias("logged_label"),
+    a = score(spread(t.ad_log).select(F.col("predict_label").alias("logged_label"),
                               F.lower("review").alias("review"),
                               F.lower("description").alias("description")), a_bundle,
               description="description")

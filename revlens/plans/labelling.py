@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from ..operators.partitioning import spread
 from ..constants import OVERLAP_THRESHOLD
 from ..functions.labels import weak_label
 from ..functions.text import jaccard_of_sets, word_set
@@ -36,7 +37,7 @@ def build_labelled_pairs(reviews: DataFrame, businesses: DataFrame, users: DataF
     hot business is tokenized once rather than once per review.
     """
     review_cols = {"business_id", "user_id", "text", "review_stars"}
-    r = reviews.select(*sorted(review_cols | {k for k in keep if k in reviews.columns}))
+    r = spread(reviews.select(*sorted(review_cols | {k for k in keep if k in reviews.columns})))
     b_extra = [k for k in keep if k in businesses.columns and k not in review_cols]
     b = businesses.select("business_id", "categories", "business_stars", *b_extra,
                           word_set("categories").alias(_CAT_WORDS))
