@@ -1,9 +1,10 @@
 """Fixed-width features of an encoded text or pair for the stand-in classifiers.
 
 Each non-padding piece id becomes a term tagged with its segment
-(``0:2023``, ``1:2023``), and an id present in both segments of a pair also
-becomes ``b:2023``; so a linear model sees review words, description words
-and their overlap.  Terms are hashed into a sparse vector by ``HashingTF``.
+(``0:2023``, ``1:2023``), each pair of adjacent pieces in one segment a
+term such as ``0:2023_2017``, and an id present in both segments of a pair
+also becomes ``b:2023``; so a linear model sees review words and phrases,
+description words and their overlap.  Terms are hashed into a sparse vector by ``HashingTF``.
 All stages are JVM-side and persistable.
 """
 
@@ -14,12 +15,21 @@ from pyspark.sql import DataFrame
 
 DEFAULT_WIDTH = 1 << 18
 
-# Terms of an encoding held in struct column `features` (indices, segments).
+# Terms of an encoding held in struct column `features` (indices, segments):
+# segment-tagged piece ids, segment-tagged pairs of adjacent pieces, and ids
+# present in both segments.
 TERMS_STATEMENT = """
 SELECT *, concat(
   filter(zip_with(features.indices, features.segments,
                   (i, s) -> CASE WHEN i <> 0 THEN concat(CAST(s AS STRING), ':', CAST(i AS STRING)) END),
          t -> t IS NOT NULL),
+  filter(transform(sequence(1, greatest(size(features.indices) - 1, 1)),
+                   k -> CASE WHEN features.indices[k] <> 0 AND features.indices[k - 1] <> 0
+                              AND features.segments[k] = features.segments[k - 1]
+                             THEN concat(CAST(features.segments[k] AS STRING), ':',
+                                         CAST(features.indices[k - 1] AS STRING), '_',
+                                         CAST(features.indices[k] AS STRING)) END),
+         t -> t IS NOT NULL),
   transform(array_intersect(
       filter(zip_with(features.indices, features.segments,
                       (i, s) -> CASE WHEN s = 0 AND i <> 0 THEN i END), x -> x IS NOT NULL),

@@ -28,7 +28,7 @@ from ..operators.split import assign_split, row_key
 from .bundle import Bundle, save_bundle, save_vocabulary
 from .features import DEFAULT_WIDTH, hashing_stage, terms_stage
 
-REG_PARAM = 1e-3
+REG_PARAM = 1e-2
 
 
 @dataclass
