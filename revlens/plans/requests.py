@@ -52,13 +52,12 @@ def scoring_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return both.select("request_id", "endpoint", response_body().alias("response"))
 
 
-# Request validation in DuckDB SQL over a view named score_requests.
-REQUEST_VALIDATION_SQL = r"""
+_VALIDATED_CTE = r"""
 WITH r AS (SELECT DISTINCT * FROM score_requests),
 v AS (SELECT *, CASE WHEN json_valid(payload) THEN payload END AS j FROM r),
 p AS (SELECT *, coalesce(json_type(j) = 'OBJECT', false) AS ok FROM v),
 f AS (
-  SELECT request_id, endpoint, ok,
+  SELECT request_id, endpoint, sent_at, received_at, ok,
          CASE WHEN ok THEN json_extract_string(j, '$.review') END AS review,
          CASE WHEN ok AND endpoint = '/application/fead/'
               THEN json_extract_string(j, '$.description') END AS description
@@ -68,17 +67,39 @@ s AS (
   SELECT *, regexp_replace(review, '^[\s\p{Z}\x{1C}-\x{1F}\x{85}]+|[\s\p{Z}\x{1C}-\x{1F}\x{85}]+$', '', 'g') AS rs,
          regexp_replace(description, '^[\s\p{Z}\x{1C}-\x{1F}\x{85}]+|[\s\p{Z}\x{1C}-\x{1F}\x{85}]+$', '', 'g') AS ds
   FROM f
+),
+val AS (
+  SELECT request_id, endpoint, sent_at, received_at, rs AS review_stored, ds AS description_stored,
+    CASE WHEN NOT ok THEN 'bad_payload'
+         WHEN review IS NULL THEN 'missing_review'
+         WHEN rs = '' THEN 'blank_review'
+         WHEN strpos(review, chr(0)) > 0 THEN 'nul_in_review'
+         WHEN endpoint = '/application/fead/' AND description IS NULL THEN 'missing_description'
+         WHEN endpoint = '/application/fead/' AND ds = '' THEN 'blank_description'
+         WHEN endpoint = '/application/fead/' AND strpos(description, chr(0)) > 0 THEN 'nul_in_description'
+    END AS reject_reason
+  FROM s
+)
+"""
+
+# Request validation in DuckDB SQL over a view named score_requests.
+REQUEST_VALIDATION_SQL = _VALIDATED_CTE + """
+SELECT request_id, endpoint, review_stored, description_stored, reject_reason FROM val
+"""
+
+# Hourly request volume in DuckDB SQL over a view named score_requests.
+REQUEST_VOLUME_HOURLY_SQL = _VALIDATED_CTE + """,
+deliveries AS (
+  SELECT endpoint, date_trunc('hour', sent_at AT TIME ZONE 'UTC') AS hour, count(*) AS n
+  FROM score_requests GROUP BY 1, 2
 )
-SELECT request_id, endpoint, rs AS review_stored, ds AS description_stored,
-  CASE WHEN NOT ok THEN 'bad_payload'
-       WHEN review IS NULL THEN 'missing_review'
-       WHEN rs = '' THEN 'blank_review'
-       WHEN strpos(review, chr(0)) > 0 THEN 'nul_in_review'
-       WHEN endpoint = '/application/fead/' AND description IS NULL THEN 'missing_description'
-       WHEN endpoint = '/application/fead/' AND ds = '' THEN 'blank_description'
-       WHEN endpoint = '/application/fead/' AND strpos(description, chr(0)) > 0 THEN 'nul_in_description'
-  END AS reject_reason
-FROM s
+SELECT v.endpoint, date_trunc('hour', v.sent_at AT TIME ZONE 'UTC') AS hour, count(*) AS requests,
+       count(*) FILTER (WHERE reject_reason IS NOT NULL) AS rejected,
+       any_value(d.n) - count(*) AS retries,
+       max(epoch_us(received_at) - epoch_us(sent_at)) / 1e6 AS max_delay_s
+FROM val v JOIN deliveries d
+  ON d.endpoint = v.endpoint AND d.hour = date_trunc('hour', v.sent_at AT TIME ZONE 'UTC')
+GROUP BY 1, 2
 """
 
 

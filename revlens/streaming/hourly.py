@@ -18,7 +18,7 @@ from ..operators.validation import validate
 from ..sources.requests import parse_requests
 from ..sources.tables import SCORE_REQUESTS, table_path
 from ..workspace import new_run_dir
-from .dedup import dedup_requests
+from .dedup import start_request_dedup
 from .scoring import score_requests
 from .sources import latest_rows, read_stream, run_to_end, snapshot_writer
 
@@ -41,11 +41,24 @@ def verdict_counts(results: DataFrame) -> DataFrame:
         count_if(lab.isNull()).alias("unlabelled"))
 
 
+def distinct_request_feed(spark: SparkSession, data_dir: str, run: str) -> str:
+    """Run the exactly-once dedup stream of ``data_dir``'s request feed into
+    ``run/requests`` and return that folder, which later streams read.
+
+    Reading a file sink's folder as a stream follows the sink's commit log,
+    so consumers see each committed request once and keep no dedup state.
+    """
+    out = f"{run}/requests"
+    run_to_end(start_request_dedup(spark, table_path(data_dir, "score_requests"), out,
+                                   f"{run}/checkpoint-requests"))
+    return out
+
+
 def verdict_stream_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Verdict counts per endpoint and hour over the scored request stream."""
     from ..plans.training import trained_bundle
     run = new_run_dir(spark, "verdict_stream_hourly")
-    requests = dedup_requests(read_stream(spark, table_path(data_dir, "score_requests"), SCORE_REQUESTS))
+    requests = read_stream(spark, distinct_request_feed(spark, data_dir, run), SCORE_REQUESTS)
     results = (score_requests(requests, trained_bundle(spark, data_dir, "sarcasm"), "sarcasm")
                .unionByName(score_requests(requests, trained_bundle(spark, data_dir, "ad"), "ad")))
     run_to_end(_start(verdict_counts(results), f"{run}/counts", f"{run}/checkpoint"))
@@ -55,15 +68,16 @@ def verdict_stream_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
 def request_volume_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests, rejections, retries and the largest delay per endpoint and hour.
 
-    Two streams over the feed: one counts every delivery, one counts distinct
-    requests after the exactly-once dedup; retries are the difference.
+    One stream counts every delivery of the raw feed; another counts the
+    requests of the exactly-once request stream; retries are the difference.
     """
     run = new_run_dir(spark, "request_volume_hourly")
     source = table_path(data_dir, "score_requests")
     raw = read_stream(spark, source, SCORE_REQUESTS)
     deliveries = raw.groupBy("endpoint", hour_utc("sent_at").alias("hour")).agg(
         F.count(F.lit(1)).alias("deliveries"))
-    distinct = validate(parse_requests(dedup_requests(read_stream(spark, source, SCORE_REQUESTS))))
+    distinct = validate(parse_requests(
+        read_stream(spark, distinct_request_feed(spark, data_dir, run), SCORE_REQUESTS)))
     volume = distinct.groupBy("endpoint", hour_utc("sent_at").alias("hour")).agg(
         F.count(F.lit(1)).alias("requests"),
         count_if(F.col("reject_reason").isNotNull()).alias("rejected"),

@@ -3,7 +3,10 @@
 import pytest
 
 from oracle import assert_same
-from revlens.plans import configs, label_reports, labelling, logs, overlap, quality, words
+from revlens.plans import (configs, encoding, files, label_reports, labelling, logs, overlap, quality,
+                           requests, words)
+from revlens.sources import vocabulary
+from revlens.streaming import hourly
 
 CASES = [
     (labelling.labelled_pairs, labelling.LABELLED_PAIRS_SQL),
@@ -28,6 +31,12 @@ CASES = [
     (words.top_review_words, words.TOP_REVIEW_WORDS_SQL),
     (words.category_counts, words.CATEGORY_COUNTS_SQL),
     (configs.train_config_check, configs.TRAIN_CONFIG_CHECK_SQL),
+    (requests.request_parsing, requests.REQUEST_PARSING_SQL),
+    (requests.request_validation, requests.REQUEST_VALIDATION_SQL),
+    (hourly.request_volume_hourly, requests.REQUEST_VOLUME_HOURLY_SQL),
+    (encoding.vocabulary_table, vocabulary.VOCABULARY_TABLE_SQL),
+    (files.csv_roundtrip, files.CSV_ROUNDTRIP_SQL),
+    (files.table_directory_load, files.TABLE_DIRECTORY_LOAD_SQL),
 ]
 
 
