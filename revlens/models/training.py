@@ -135,34 +135,53 @@ def stored_features(spark: SparkSession, feats: DataFrame, path: str) -> DataFra
     return spark.read.parquet(path).persist(StorageLevel.MEMORY_AND_DISK)
 
 
-def train_ad(spark: SparkSession, rows: DataFrame, vocabulary: DataFrame, config: TrainConfig,
-             path: str) -> TrainResult:
-    """Fit the ad model on the train split of ``rows``, save its bundle at ``path``
-    and report both splits."""
-    vocab_path = save_vocabulary(vocabulary, path)
-    encoder, feats = ad_features(rows, config, vocab_path)
-    feats = stored_features(spark, feats, f"{path}/training_features")
-    lr_model = fit_soft_target_lr(feats.filter(F.col("split") == "train"), config.epoch, config.reg_param)
+def task_features(spark: SparkSession, task: str, rows: DataFrame, config: TrainConfig,
+                  vocab_path: str, store: str) -> tuple[SequenceEncoder, DataFrame]:
+    """Split, encode and featurize the training rows of ``task`` once, stored at ``store``."""
+    maker = ad_features if task == "ad" else sarcasm_features
+    encoder, feats = maker(rows, config, vocab_path)
+    return encoder, stored_features(spark, feats, store)
+
+
+def fit_task(task: str, feats: DataFrame, rounds: int, reg_param: float) -> LogisticRegressionModel:
+    """Fit the task's model on the train split of featurized rows."""
+    train = feats.filter(F.col("split") == "train")
+    if task == "ad":
+        return fit_soft_target_lr(train, rounds, reg_param)
+    return fit_label_lr(train, rounds, reg_param)
+
+
+def finish(spark: SparkSession, task: str, encoder: SequenceEncoder, lr_model: LogisticRegressionModel,
+           feats: DataFrame, config: TrainConfig, path: str) -> TrainResult:
+    """Assemble, save and evaluate a fitted model as a bundle at ``path``."""
     model = PipelineModel([encoder, terms_stage(), hashing_stage(config.width), lr_model])
-    cfg = {**config.as_dict(), "task": "ad"}
+    cfg = {**config.as_dict(), "task": task}
     save_bundle(spark, model, cfg, path)
     scored = class1_probability(lr_model.transform(feats))
-    return TrainResult(Bundle(model, cfg, path), scored, ad_report(scored))
+    report = ad_report(scored) if task == "ad" else sarcasm_report(scored)
+    return TrainResult(Bundle(model, cfg, path), scored, report)
+
+
+def train(spark: SparkSession, task: str, rows: DataFrame, vocabulary: DataFrame, config: TrainConfig,
+          path: str) -> TrainResult:
+    """Fit ``task``'s model on the train split of ``rows``, save its bundle at ``path``
+    and report (both splits at five cut-offs for ads, the test split for sarcasm)."""
+    vocab_path = save_vocabulary(vocabulary, path)
+    encoder, feats = task_features(spark, task, rows, config, vocab_path, f"{path}/training_features")
+    lr_model = fit_task(task, feats, config.epoch, config.reg_param)
+    return finish(spark, task, encoder, lr_model, feats, config, path)
+
+
+def train_ad(spark: SparkSession, rows: DataFrame, vocabulary: DataFrame, config: TrainConfig,
+             path: str) -> TrainResult:
+    """Fit and save the ad model; ``rows`` are complete labelled pairs with targets."""
+    return train(spark, "ad", rows, vocabulary, config, path)
 
 
 def train_sarcasm(spark: SparkSession, rows: DataFrame, vocabulary: DataFrame, config: TrainConfig,
                   path: str) -> TrainResult:
-    """Fit the sarcasm model on the train split of ``rows``, save its bundle at
-    ``path`` and report the test split."""
-    vocab_path = save_vocabulary(vocabulary, path)
-    encoder, feats = sarcasm_features(rows, config, vocab_path)
-    feats = stored_features(spark, feats, f"{path}/training_features")
-    lr_model = fit_label_lr(feats.filter(F.col("split") == "train"), config.epoch, config.reg_param)
-    model = PipelineModel([encoder, terms_stage(), hashing_stage(config.width), lr_model])
-    cfg = {**config.as_dict(), "task": "sarcasm"}
-    save_bundle(spark, model, cfg, path)
-    scored = class1_probability(lr_model.transform(feats))
-    return TrainResult(Bundle(model, cfg, path), scored, sarcasm_report(scored))
+    """Fit and save the sarcasm model; ``rows`` are complete corpus rows."""
+    return train(spark, "sarcasm", rows, vocabulary, config, path)
 
 
 def history(feats: DataFrame, task: str, rounds: int, reg_param: float) -> DataFrame:

@@ -12,8 +12,10 @@ from ..models import registry
 from ..models.bundle import Bundle, load_bundle
 from ..models.features import featurize
 from ..models.scoring import score
-from ..models.training import (TrainConfig, TrainResult, ad_features, history, sarcasm_features,
-                               stored_features, train_ad, train_sarcasm)
+from ..models.bundle import save_vocabulary
+from ..models.training import (TrainConfig, TrainResult, ad_features, finish, fit_task, history,
+                               sarcasm_features, stored_features, task_features, train)
+from ..operators.encoder import SequenceEncoder
 from ..workspace import new_run_dir
 from ..operators.metrics import class_report, cutoff_sweep
 from ..sources.tables import Tables
@@ -29,11 +31,8 @@ def _vocab(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_task(spark: SparkSession, data_dir: str, config: TrainConfig) -> TrainResult:
     """Train ``config.task`` on the tables of ``data_dir`` and announce its bundle."""
     path = registry.new_bundle_path(spark, data_dir, config.task, config.seq_len, config.epoch)
-    if config.task == "ad":
-        result = train_ad(spark, ad_input_rows(spark, data_dir), _vocab(spark, data_dir), config, path)
-    else:
-        rows = sarcasm_input_rows(spark, data_dir)
-        result = train_sarcasm(spark, rows, _vocab(spark, data_dir), config, path)
+    rows = ad_input_rows(spark, data_dir) if config.task == "ad" else sarcasm_input_rows(spark, data_dir)
+    result = train(spark, config.task, rows, _vocab(spark, data_dir), config, path)
     registry.announce(spark, path)
     return result
 
@@ -120,18 +119,34 @@ def config_grid_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """One model per valid training configuration with its held-out quality.
 
     The configurations are a small control table, so the loop over them runs
-    on the driver; each fit is a distributed job.
+    on the driver; each fit is a distributed job.  Configurations sharing a
+    task and sequence length share one encoded, stored feature table, since
+    encoding the corpus is the costly part; each still gets its own bundle.
     """
-    checked = check_configs(Tables(spark, data_dir).train_configs)
+    checked = check_configs(Tables(spark, data_dir).train_configs).orderBy("config_id").collect()
+    vocab = _vocab(spark, data_dir)
+    shared: dict[tuple[str, int], tuple] = {}
     rows = []
-    for c in checked.orderBy("config_id").collect():
+    for c in checked:
         acc = f1 = None
         status = "trained" if c["status"] == "valid" else c["status"]
         if status == "trained":
-            cfg = TrainConfig(task=c["task"], seq_len=c["seq_len"], epoch=c["epoch"], lr=c["lr"],
+            task = c["task"]
+            cfg = TrainConfig(task=task, seq_len=c["seq_len"], epoch=c["epoch"], lr=c["lr"],
                               batch_size=c["batch_size"])
-            rep = train_task(spark, data_dir, cfg).report
-            if c["task"] == "ad":
+            path = registry.new_bundle_path(spark, data_dir, task, cfg.seq_len, cfg.epoch)
+            vocab_path = save_vocabulary(vocab, path)
+            key = (task, cfg.seq_len)
+            if key not in shared:
+                src = ad_input_rows(spark, data_dir) if task == "ad" else sarcasm_input_rows(spark, data_dir)
+                shared[key] = task_features(spark, task, src, cfg, vocab_path, f"{path}/training_features")
+            encoder, feats = shared[key]
+            encoder = SequenceEncoder(inputCols=encoder.getInputCols(), outputCol="features",
+                                      maxLen=cfg.seq_len, vocabularyPath=vocab_path)
+            lr_model = fit_task(task, feats, cfg.epoch, cfg.reg_param)
+            rep = finish(spark, task, encoder, lr_model, feats, cfg, path).report
+            registry.announce(spark, path)
+            if task == "ad":
                 rep = rep.filter((F.col("split") == "test") & (F.col("cutoff") == 0.4))
             got = {r["report_row"]: r for r in rep.filter(F.col("report_row").isin("micro", "macro")).collect()}
             acc, f1 = float(got["micro"]["accuracy"]), float(got["macro"]["f1"])
