@@ -40,16 +40,17 @@ def score(df: DataFrame, bundle: Bundle, review: str = "review", description: st
     return scored
 
 
-def predict_batch(model_fn, input_cols: list[str], batch_size: int = 128) -> Column:
-    """A column scoring ``input_cols`` with a user model (``indices, segments`` arrays in,
-    one probability out), batched through Arrow with ``predict_batch_udf``.
+def predict_batch(model_fn, input_cols: list[str], seq_len: int, batch_size: int = 128) -> Column:
+    """A column scoring ``input_cols`` (``indices``, ``segments`` arrays of length
+    ``seq_len``) with a user model, batched through Arrow by ``predict_batch_udf``.
 
-    ``model_fn`` is a zero-argument factory returning a callable on NumPy arrays,
-    built once per Python worker; this lets a network trained elsewhere score
-    tables at scale."""
+    ``model_fn`` is a zero-argument factory, called once per Python worker, that
+    returns a function from the two NumPy arrays (batch x ``seq_len``) to one
+    probability per row; so a network trained elsewhere can score whole tables.
+    """
     from pyspark.ml.functions import predict_batch_udf
     udf = predict_batch_udf(model_fn, return_type=T.DoubleType(), batch_size=batch_size,
-                            input_tensor_shapes=[[-1], [-1]])
+                            input_tensor_shapes=[[seq_len] for _ in input_cols])
     return udf(*[F.col(c) for c in input_cols])
 
 
