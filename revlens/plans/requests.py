@@ -114,3 +114,31 @@ SELECT request_id, endpoint, sent_at, received_at, ok AS parse_ok,
             THEN json_extract_string(j, '$.description') END AS description
 FROM p
 """
+
+
+# The model-independent columns of the sarcasm scoring results, in DuckDB SQL:
+# the review as received, the reject reason, whether it is logged and whether
+# it gets a verdict.
+SARCASM_RESULT_FIXED_SQL = _VALIDATED_CTE + """
+SELECT val.request_id, f.review, val.reject_reason, val.reject_reason IS NULL AS logged,
+       coalesce(val.reject_reason, '') NOT IN ('bad_payload', 'missing_review') AS has_verdict
+FROM val JOIN f USING (request_id) WHERE val.endpoint = '/application/srd/'
+"""
+
+# The model-independent columns of the ad scoring results, in DuckDB SQL.
+AD_RESULT_FIXED_SQL = _VALIDATED_CTE + """
+SELECT val.request_id, f.review, f.description, val.reject_reason,
+       val.reject_reason IS NULL AS logged,
+       coalesce(val.reject_reason, '') NOT IN ('bad_payload', 'missing_review', 'missing_description')
+         AS has_verdict
+FROM val JOIN f USING (request_id) WHERE val.endpoint = '/application/fead/'
+"""
+
+# The model-independent counts of the hourly verdict monitor, in DuckDB SQL.
+VERDICT_HOURLY_FIXED_SQL = _VALIDATED_CTE + """
+SELECT endpoint, date_trunc('hour', sent_at AT TIME ZONE 'UTC') AS hour, count(*) AS requests,
+       count(*) FILTER (WHERE reject_reason IS NULL) AS logged,
+       count(*) FILTER (WHERE reject_reason IN ('bad_payload', 'missing_review', 'missing_description'))
+         AS unlabelled
+FROM val GROUP BY 1, 2
+"""
