@@ -63,7 +63,7 @@ def review_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def find_orphans(reviews: DataFrame, businesses: DataFrame, users: DataFrame) -> DataFrame:
-    """Reviews whose non-null business_id or user_id matches no reference row.
+    """Reviews whose non-null business_id or user_id matches no row of the business or user table.
 
     Each check is a left join against the distinct key set, which Spark
     broadcasts when small and otherwise shuffles once by key.
@@ -79,7 +79,7 @@ def find_orphans(reviews: DataFrame, businesses: DataFrame, users: DataFrame) ->
 
 
 def orphan_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reviews pointing to a business or user missing from the reference tables."""
+    """Reviews pointing to a business or user missing from the business or user tables."""
     t = Tables(spark, data_dir)
     return find_orphans(t.reviews, t.businesses, t.users)
 

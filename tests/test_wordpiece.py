@@ -17,7 +17,7 @@ from revlens.sources.vocabulary import broadcast_vocabulary
 TOKENS = ["[PAD]", "[UNK]", "[CLS]", "[SEP]", "good", "tea", "##s", "cafe", ",", "!", "un", "##want",
           "##ed", "shop"]
 
-CASES = [
+CASES = [  # made-up texts; first text, second text, length, expected ids and segments
     ("Good teas!", None, 8, [2, 4, 5, 6, 9, 3, 0, 0], [0] * 8),
     ("Café", None, 4, [2, 7, 3, 0], [0] * 4),
     ("unwanted teas", None, 5, [2, 10, 11, 12, 3], [0] * 5),
