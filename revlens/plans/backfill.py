@@ -28,6 +28,24 @@ def sarcasm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
                          sarcasm_verdict("p1").alias("predict_label"))
 
 
+def sarcasm_by_stars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of reviews flagged sarcastic, and mean sarcasm probability, per star rating.
+
+    Sarcastic praise and sarcastic complaints sit at opposite ends of the
+    scale, so this shows where the model finds sarcasm in the review base.
+    """
+    bundle = trained_bundle(spark, data_dir, "sarcasm")
+    r = distinct_by_key(Tables(spark, data_dir).reviews.select("review_id", "review_stars", "text")
+                        .filter(F.col("text").isNotNull()), "review_id")
+    scored = score(r.withColumn("review", F.lower("text")), bundle)
+    out = scored.groupBy("review_stars").agg(
+        F.count(F.lit(1)).alias("reviews"),
+        count_if(sarcasm_verdict("p1") == SARCASM_CLASSES[1]).alias("sarcastic"),
+        F.avg("p1").alias("mean_p_sarcasm"))
+    return out.select("review_stars", "reviews", "sarcastic", ratio("sarcastic", "reviews").alias("share"),
+                      "mean_p_sarcasm")
+
+
 def review_sarcasm_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score and store every review with the sarcasm bundle."""
     return materialize(spark, sarcasm_scores(spark, data_dir), "review_sarcasm_backfill")
