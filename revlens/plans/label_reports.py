@@ -111,7 +111,7 @@ _COUNTS = """count(*) AS pairs,
 # Label balance of the labelled pairs, in DuckDB SQL over views named after the tables.
 AD_LABEL_BALANCE_SQL = _PAIRS_CTE + """
 SELECT label,
-       CASE label WHEN 'True_Sampling' THEN 0.6 WHEN 'Soft_Negative_Sampling' THEN 0.2 ELSE 0.1 END
+       (CASE label WHEN 'True_Sampling' THEN 0.6 WHEN 'Soft_Negative_Sampling' THEN 0.2 ELSE 0.1 END)::DOUBLE
          AS target,
        count(*) AS pairs, count(*) * 1.0 / sum(count(*)) OVER () AS share
 FROM pairs GROUP BY label

@@ -137,7 +137,7 @@ WITH joined AS (
          len(list_intersect(tw, cw)) * 1.0
            / nullif(len(tw) + len(cw) - len(list_intersect(tw, cw)), 0) AS jaccard
   FROM joined
-), th AS (SELECT unnest([0.0, 0.01, 0.02, 0.05, 0.1, 0.15, 0.2, 0.3]) AS threshold)
+), th AS (SELECT unnest([0.0, 0.01, 0.02, 0.05, 0.1, 0.15, 0.2, 0.3])::DOUBLE AS threshold)
 SELECT threshold, label, count(*) FILTER (WHERE jaccard > threshold) AS pairs
 FROM th, (SELECT DISTINCT label FROM s) l LEFT JOIN s USING (label)
 GROUP BY threshold, label

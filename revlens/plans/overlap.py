@@ -82,7 +82,8 @@ p AS (
   WHERE b.categories IS NOT NULL
 ),
 s AS (
-  SELECT review_id, business_id, categories, len(tw) AS text_words, len(cw) AS category_words,
+  SELECT review_id, business_id, categories, len(tw)::INTEGER AS text_words,
+         len(cw)::INTEGER AS category_words,
          list_sort(list_intersect(tw, cw)) AS shared_words,
          len(list_intersect(tw, cw)) AS shared
   FROM p
