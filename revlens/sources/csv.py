@@ -8,8 +8,8 @@ A multi-line CSV file cannot be split across tasks, so large intermediate
 tables should stay in Parquet; CSV is for exchange.
 
 CSV has no null of its own and Spark's reader cannot tell a quoted empty
-field from a missing one, so null needs a marker: ``\N``, as in common
-database dumps.  A string that is exactly ``\N`` therefore reads back as null.
+field from a missing one, so null needs a marker: ``\\N``, as in common
+database dumps.  A string that is exactly ``\\N`` therefore reads back as null.
 """
 
 from __future__ import annotations
