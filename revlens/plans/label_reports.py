@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..constants import HARD_NEGATIVE, SOFT_NEGATIVE, SOFT_TARGETS, TRUE_SAMPLING, TRUTH_CUTOFF
+from ..constants import HARD_NEGATIVE, SOFT_NEGATIVE, TRUE_SAMPLING, TRUTH_CUTOFF
 from ..functions.labels import soft_target
 from ..functions.text import category_names
 from ..functions.time import month_utc

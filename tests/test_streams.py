@@ -4,7 +4,6 @@ import os
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from revlens.models.training import TrainConfig, train_ad, train_sarcasm
 from revlens.plans.encoding import ad_input_rows, sarcasm_input_rows
