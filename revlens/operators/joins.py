@@ -8,14 +8,34 @@ shuffles, with adaptive execution splitting a hot business or user key.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
-def with_business(reviews: DataFrame, businesses: DataFrame) -> DataFrame:
+def with_business(reviews: DataFrame, businesses: DataFrame, salts: int = 1) -> DataFrame:
     """Left outer join of reviews to businesses on ``business_id``; a relisted
-    business yields one row per listing."""
-    return reviews.join(businesses, "business_id", "left")
+    business yields one row per listing.  ``salts`` > 1 splits hot keys explicitly."""
+    return salted_join(reviews, businesses, "business_id", salts)
 
 
-def with_user(df: DataFrame, users: DataFrame) -> DataFrame:
+def with_user(df: DataFrame, users: DataFrame, salts: int = 1) -> DataFrame:
     """Left outer join of a review table to users on ``user_id``."""
-    return df.join(users, "user_id", "left")
+    return salted_join(df, users, "user_id", salts)
+
+
+def salted_join(large: DataFrame, small: DataFrame, key: str, salts: int, how: str = "left",
+                salt_cols: list[str] | None = None) -> DataFrame:
+    """Equi-join on ``key`` with the large side spread over ``salts`` sub-keys.
+
+    Each large row gets a salt from a hash of its own columns (deterministic,
+    so a replayed task makes the same choice) and the small side is repeated
+    once per salt, so a key holding a large share of the rows is split over
+    ``salts`` tasks.  Use it where adaptive execution cannot split skewed
+    joins, as in streaming micro-batches; batch plans get the same effect
+    from adaptive skew-join handling without repeating the small side.
+    """
+    if salts <= 1:
+        return large.join(small, key, how)
+    cols = salt_cols or large.columns
+    salted = large.withColumn("_salt", F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(salts)).cast("int"))
+    spread_small = small.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    return salted.join(spread_small, [key, "_salt"], how).drop("_salt")

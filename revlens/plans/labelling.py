@@ -28,11 +28,13 @@ _CAT_WORDS = "_category_words"
 
 def build_labelled_pairs(reviews: DataFrame, businesses: DataFrame, users: DataFrame,
                          threshold: float = OVERLAP_THRESHOLD,
-                         keep: Sequence[str] = ()) -> DataFrame:
+                         keep: Sequence[str] = (), salts: int = 1) -> DataFrame:
     """``(text, categories, label)`` for every complete joined review whose overlap
     with its business's categories exceeds ``threshold``; repeats are kept.
 
     ``keep`` names extra review or business columns to carry (e.g. ``business_id``).
+    ``salts`` > 1 splits hot business and user keys explicitly (for plans that
+    adaptive execution does not re-plan, such as streaming micro-batches).
     Category words are computed once per business row, before the join, so a
     hot business is tokenized once rather than once per review.
     """
@@ -43,11 +45,11 @@ def build_labelled_pairs(reviews: DataFrame, businesses: DataFrame, users: DataF
                           word_set("categories").alias(_CAT_WORDS))
     u = users.select("user_id", "average_stars")
 
-    joined = with_business(r, b)
+    joined = with_business(r, b, salts)
     complete = require_columns(joined, [c for c in REQUIRED_FOR_LABEL if c != "average_stars" and c != "user_id"]
                                + ["user_id"])
     overlapping = complete.filter(jaccard_of_sets(word_set("text"), _CAT_WORDS) > threshold)
-    labelled = require_columns(with_user(overlapping, u), ["average_stars"])
+    labelled = require_columns(with_user(overlapping, u, salts), ["average_stars"])
     return labelled.select("text", "categories", weak_label().alias("label"), *keep)
 
 

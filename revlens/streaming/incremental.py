@@ -16,12 +16,20 @@ from ..workspace import new_run_dir
 from .sources import read_stream, run_to_end
 
 
+DEFAULT_SALTS = 8
+
+
 def start_incremental_pairs(spark: SparkSession, reviews_source: str, businesses: DataFrame,
                             users: DataFrame, out: str, checkpoint: str,
-                            max_files_per_trigger: int | None = None):
-    """Start appending labelled pairs of newly arrived reviews to ``out``."""
+                            max_files_per_trigger: int | None = None, salts: int = DEFAULT_SALTS):
+    """Start appending labelled pairs of newly arrived reviews to ``out``.
+
+    Adaptive execution does not re-plan micro-batches, so the joins are
+    salted ``salts`` ways: a business holding a large share of a batch's
+    reviews is split over that many tasks instead of one.
+    """
     reviews = read_stream(spark, reviews_source, REVIEWS, max_files_per_trigger)
-    pairs = build_labelled_pairs(reviews, businesses, users)
+    pairs = build_labelled_pairs(reviews, businesses, users, salts=salts)
     return (pairs.writeStream.format("parquet").option("path", out)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
