@@ -44,3 +44,13 @@ def test_table_folder(spark):
     assert tables["reviews"].count() == len(ROWS)
     assert spark.sql("SELECT count(*) FROM users").first()[0] == 2
     assert table_name("reviews.2019.csv") == "reviews"
+
+
+def test_inferred_types(spark):
+    df = spark.createDataFrame([(1, "a, \"b\"\nc", 2.5), (2, None, None)], "n int, t string, x double")
+    path = new_run_dir(spark, "test-csv") + "/t"
+    write_csv(df, path)
+    back = read_csv(spark, path)
+    types = dict(back.dtypes)
+    assert types["n"] == "int" and types["x"] == "double" and types["t"] == "string"
+    assert sorted(back.collect()) == sorted(df.collect())
