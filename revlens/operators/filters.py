@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..constants import OVERLAP_THRESHOLD
-from ..functions.text import jaccard, jaccard_of_sets
+from ..functions.text import jaccard, jaccard_of_sets, word_set
 
 # Columns a joined review must carry to be labelled.
 REQUIRED_FOR_LABEL = ("text", "categories", "user_id", "business_id",
@@ -39,7 +39,6 @@ def filter_overlap(df: DataFrame, a: str, b: str, threshold: float = OVERLAP_THR
                    b_is_word_set: bool = False) -> DataFrame:
     """Keep rows whose word-set Jaccard overlap of ``a`` and ``b`` is strictly above
     ``threshold``. With ``b_is_word_set`` column ``b`` already holds distinct words."""
-    from ..functions.text import word_set
     score = jaccard_of_sets(word_set(a), F.col(b)) if b_is_word_set else jaccard(a, b)
     return df.filter(score > threshold)
 

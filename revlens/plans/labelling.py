@@ -17,7 +17,7 @@ from ..operators.partitioning import spread
 from ..constants import OVERLAP_THRESHOLD
 from ..functions.labels import weak_label
 from ..functions.text import jaccard_of_sets, word_set
-from ..operators.filters import REQUIRED_FOR_LABEL, require_columns
+from ..operators.filters import REQUIRED_FOR_LABEL, filter_overlap, require_columns, select_pairs
 from ..operators.joins import with_business, with_user
 from ..sources.csv import read_csv, write_csv
 from ..sources.tables import Tables
@@ -46,11 +46,10 @@ def build_labelled_pairs(reviews: DataFrame, businesses: DataFrame, users: DataF
     u = users.select("user_id", "average_stars")
 
     joined = with_business(r, b, salts)
-    complete = require_columns(joined, [c for c in REQUIRED_FOR_LABEL if c != "average_stars" and c != "user_id"]
-                               + ["user_id"])
-    overlapping = complete.filter(jaccard_of_sets(word_set("text"), _CAT_WORDS) > threshold)
+    complete = require_columns(joined, [c for c in REQUIRED_FOR_LABEL if c != "average_stars"])
+    overlapping = filter_overlap(complete, "text", _CAT_WORDS, threshold, b_is_word_set=True)
     labelled = require_columns(with_user(overlapping, u, salts), ["average_stars"])
-    return labelled.select("text", "categories", weak_label().alias("label"), *keep)
+    return select_pairs(labelled.withColumn("label", weak_label()), keep)
 
 
 PAIRS_SCHEMA = T.StructType([T.StructField("text", T.StringType()),
