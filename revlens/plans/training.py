@@ -21,7 +21,7 @@ from ..operators.metrics import class_report, cutoff_sweep
 from ..sources.tables import Tables
 from ..sources.vocabulary import vocabulary_table as build_vocabulary_table
 from .configs import check_configs
-from .encoding import ad_input_rows, sarcasm_input_rows
+from .encoding import ad_input_rows, review_category_rows, sarcasm_input_rows
 
 
 def _vocab(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,14 +159,12 @@ def sequence_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encoded comments and review pairs as hashed feature vectors."""
     bundle_s = trained_bundle(spark, data_dir, "sarcasm")
     t = Tables(spark, data_dir)
-    from .encoding import review_category_rows
     c = (t.forum_comments.filter(F.col("comment").isNotNull())
          .select(F.lit("comment").alias("kind"), F.col("comment_id").cast("string").alias("id"),
                  F.lower("comment").alias("review"), F.lit(None).cast("string").alias("description")))
     p = (review_category_rows(t.reviews, t.businesses)
          .select(F.lit("review_pair").alias("kind"), F.col("review_id").alias("id"),
                  F.lower("text").alias("review"), F.lower("categories").alias("description")))
-    from ..operators.encoder import SequenceEncoder
     vocab_path = bundle_s.path + "/vocabulary"
     single = SequenceEncoder(inputCols=["review"], maxLen=DEFAULT_SEQ_LEN, vocabularyPath=vocab_path)
     pair = SequenceEncoder(inputCols=["review", "description"], maxLen=DEFAULT_SEQ_LEN,
