@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..constants import OVERLAP_THRESHOLD
-from ..functions.text import word_set
+from ..functions.text import category_names, word_set
 from ..operators.dedup import distinct_by_key
 from ..sources.tables import Tables
 
@@ -56,6 +56,22 @@ def overlap_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
                   F.count(F.when(F.col("jaccard") > OVERLAP_THRESHOLD, 1)).alias("passing")))
 
 
+def overlap_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per category name: matched pairs, mean overlap and the share passing the cut.
+
+    Shows which kinds of business descriptions reviews echo, and so where the
+    labelling threshold keeps or starves pairs.  Names are trimmed, non-empty
+    and counted once per pair.
+    """
+    t = Tables(spark, data_dir)
+    p = overlap_pairs(t.reviews, t.businesses).filter(F.col("jaccard").isNotNull())
+    named = p.select("jaccard", F.explode(category_names("categories")).alias("category"))
+    out = named.groupBy("category").agg(
+        F.count(F.lit(1)).alias("pairs"), F.avg("jaccard").alias("mean_jaccard"),
+        F.count(F.when(F.col("jaccard") > OVERLAP_THRESHOLD, 1)).alias("passing"))
+    return out.withColumn("passing_share", F.col("passing") / F.col("pairs"))
+
+
 def approx_overlap_quantiles(spark: SparkSession, data_dir: str,
                              quantiles=QUANTILES, accuracy: int = 10_000) -> DataFrame:
     """Approximate quantiles of the non-null Jaccard values, with the exact count.
@@ -105,3 +121,21 @@ SELECT (shared * 20) // nullif(text_words + category_words - shared, 0) / 20.0 A
          AS passing
 FROM s GROUP BY 1
 """
+
+# Overlap per category name, in DuckDB SQL over views named after the tables.
+OVERLAP_BY_CATEGORY_SQL = _PAIRS_SQL + r""",
+j AS (
+  SELECT row_number() OVER () AS pid, categories,
+         shared * 1.0 / nullif(text_words + category_words - shared, 0) AS jaccard
+  FROM s
+),
+raw AS (SELECT pid, jaccard, unnest(string_split(categories, ',')) AS raw FROM j WHERE jaccard IS NOT NULL),
+named AS (SELECT DISTINCT pid, jaccard, trim(raw, ' 	
+') AS category FROM raw
+          WHERE trim(raw, ' 	
+') <> '')
+SELECT category, count(*) AS pairs, avg(jaccard) AS mean_jaccard,
+       count(*) FILTER (WHERE jaccard > 0.05) AS passing,
+       count(*) FILTER (WHERE jaccard > 0.05) * 1.0 / count(*) AS passing_share
+FROM named GROUP BY category
+"""

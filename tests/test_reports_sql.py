@@ -13,6 +13,7 @@ CASES = [
     (labelling.overlap_threshold_sweep, labelling.OVERLAP_THRESHOLD_SWEEP_SQL),
     (overlap.overlap_scores, overlap.OVERLAP_SCORES_SQL),
     (overlap.overlap_histogram, overlap.OVERLAP_HISTOGRAM_SQL),
+    (overlap.overlap_by_category, overlap.OVERLAP_BY_CATEGORY_SQL),
     (label_reports.ad_label_balance, label_reports.AD_LABEL_BALANCE_SQL),
     (label_reports.ad_constant_baseline, label_reports.AD_CONSTANT_BASELINE_SQL),
     (label_reports.weak_label_by_business, label_reports.WEAK_LABEL_BY_BUSINESS_SQL),
