@@ -8,20 +8,29 @@ crash mid-write never yields a half bundle; the newest announced bundle wins.
 from __future__ import annotations
 
 import hashlib
+import json
 import time
 import uuid
 
 from pyspark.sql import SparkSession
 
+from .. import __version__
 from ..sources.directory import list_entries
 from ..workspace import stable_dir
 from .bundle import Bundle, load_bundle
+from .training import TrainConfig
 
 _CACHE: dict[str, Bundle] = {}
 
 
 def registry_dir(spark: SparkSession, data_dir: str, task: str, seq_len: int, epoch: int) -> str:
-    key = hashlib.sha1(f"{data_dir.rstrip('/')}|{task}|{seq_len}|{epoch}".encode()).hexdigest()[:16]
+    """Folder of the bundles for these options.  The key covers the data folder,
+    the full training configuration and the package version, so a change to
+    any training default leads to a fresh bundle rather than a stale one."""
+    config = TrainConfig(task=task, seq_len=seq_len, epoch=epoch).as_dict()
+    text = json.dumps({"data": data_dir.rstrip("/"), "config": config, "version": __version__},
+                      sort_keys=True)
+    key = hashlib.sha1(text.encode()).hexdigest()[:16]
     return stable_dir(spark, "bundles", task, key)
 
 
