@@ -23,20 +23,22 @@ from .training import TrainConfig
 _CACHE: dict[str, Bundle] = {}
 
 
-def registry_dir(spark: SparkSession, data_dir: str, task: str, seq_len: int, epoch: int) -> str:
+def registry_dir(spark: SparkSession, data_dir: str, task: str, seq_len: int, epoch: int,
+                 config: TrainConfig | None = None) -> str:
     """Folder of the bundles for these options.  The key covers the data folder,
     the full training configuration and the package version, so a change to
     any training default leads to a fresh bundle rather than a stale one."""
-    config = TrainConfig(task=task, seq_len=seq_len, epoch=epoch).as_dict()
-    text = json.dumps({"data": data_dir.rstrip("/"), "config": config, "version": __version__},
+    options = (config or TrainConfig(task=task, seq_len=seq_len, epoch=epoch)).as_dict()
+    text = json.dumps({"data": data_dir.rstrip("/"), "config": options, "version": __version__},
                       sort_keys=True)
     key = hashlib.sha1(text.encode()).hexdigest()[:16]
     return stable_dir(spark, "bundles", task, key)
 
 
-def new_bundle_path(spark: SparkSession, data_dir: str, task: str, seq_len: int, epoch: int) -> str:
+def new_bundle_path(spark: SparkSession, data_dir: str, task: str, seq_len: int, epoch: int,
+                    config: TrainConfig | None = None) -> str:
     name = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-    return f"{registry_dir(spark, data_dir, task, seq_len, epoch)}/{name}"
+    return f"{registry_dir(spark, data_dir, task, seq_len, epoch, config)}/{name}"
 
 
 def announce(spark: SparkSession, bundle_path: str) -> None:

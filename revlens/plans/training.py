@@ -30,7 +30,7 @@ def _vocab(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_task(spark: SparkSession, data_dir: str, config: TrainConfig) -> TrainResult:
     """Train ``config.task`` on the tables of ``data_dir`` and announce its bundle."""
-    path = registry.new_bundle_path(spark, data_dir, config.task, config.seq_len, config.epoch)
+    path = registry.new_bundle_path(spark, data_dir, config.task, config.seq_len, config.epoch, config)
     rows = ad_input_rows(spark, data_dir) if config.task == "ad" else sarcasm_input_rows(spark, data_dir)
     result = train(spark, config.task, rows, _vocab(spark, data_dir), config, path)
     registry.announce(spark, path)
@@ -134,7 +134,7 @@ def config_grid_training(spark: SparkSession, data_dir: str) -> DataFrame:
             task = c["task"]
             cfg = TrainConfig(task=task, seq_len=c["seq_len"], epoch=c["epoch"], lr=c["lr"],
                               batch_size=c["batch_size"])
-            path = registry.new_bundle_path(spark, data_dir, task, cfg.seq_len, cfg.epoch)
+            path = registry.new_bundle_path(spark, data_dir, task, cfg.seq_len, cfg.epoch, cfg)
             vocab_path = save_vocabulary(vocab, path)
             key = (task, cfg.seq_len)
             if key not in shared:
