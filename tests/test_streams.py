@@ -114,3 +114,17 @@ def test_incremental_pairs_restart(spark, folder):
     want = build_labelled_pairs(t.reviews, t.businesses, t.users)
     assert out.count() == want.count()
     assert out.exceptAll(want).count() == 0 and want.exceptAll(out).count() == 0
+
+
+def test_dedup_exact_with_a_tight_watermark(spark, folder):
+    """Copies older than the watermark are dropped as late, never emitted again,
+    and first deliveries (in arrival order) are never late."""
+    run = new_run_dir(spark, "test-dedup-tight")
+    parts = split_feed(table_path(folder, "score_requests"), f"{run}/prepared", 6)
+    os.makedirs(f"{run}/feed")
+    stage(parts, f"{run}/feed")
+    run_to_end(start_request_dedup(spark, f"{run}/feed", f"{run}/out", f"{run}/ckpt",
+                                   watermark="0 seconds", max_files_per_trigger=1))
+    out = spark.read.parquet(f"{run}/out")
+    want = Tables(spark, folder).score_requests.distinct()
+    assert out.count() == out.select("request_id").distinct().count() == want.count()
