@@ -194,6 +194,41 @@ def pieces(text: Column | str, vocab: Broadcast, keep: int) -> Column:
     return _pieces(col)
 
 
+PAIR_PIECES_TYPE = T.StructType([T.StructField("a", PIECES_TYPE), T.StructField("b", PIECES_TYPE)])
+
+
+def pair_pieces(first: Column | str, second: Column | str, vocab: Broadcast, keep: int) -> Column:
+    """Struct ``(a, b)`` of the piece structs of two texts, computed in one Arrow
+    round trip (null members for null texts)."""
+
+    @F.pandas_udf(PAIR_PIECES_TYPE)
+    def _pair(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
+        enc = PieceEncoder(vocab.value)
+        unk = enc.unk
+
+        def one(texts: pd.Series) -> pd.DataFrame:
+            ids, ns, unks = [], [], []
+            for t in texts:
+                if t is None or (isinstance(t, float) and pd.isna(t)):
+                    ids.append(None)
+                    ns.append(None)
+                    unks.append(None)
+                    continue
+                p = enc.pieces(t)
+                ids.append(p[:keep])
+                ns.append(len(p))
+                unks.append(sum(1 for i in p if i == unk))
+            return pd.DataFrame({"ids": ids, "n": pd.array(ns, dtype="Int32"),
+                                 "unknown": pd.array(unks, dtype="Int32")})
+
+        for a, b in batches:
+            yield pd.DataFrame({"a": one(a).to_dict("records"), "b": one(b).to_dict("records")})
+
+    ca = F.col(first) if isinstance(first, str) else first
+    cb = F.col(second) if isinstance(second, str) else second
+    return _pair(ca, cb)
+
+
 def _ints(values) -> Column:
     return F.array(*[F.lit(int(v)) for v in values]).cast("array<int>")
 
@@ -264,9 +299,9 @@ def encode(df: DataFrame, cols: list[str], vocab: Broadcast, specials: Mapping[s
         enc = F.when(F.col("_pa").isNotNull(), pack_single(F.col("_pa"), max_len, cls_id, sep_id))
         return tmp.withColumn(out, enc).drop("_pa")
     if len(cols) == 2:
-        tmp = (df.withColumn("_pa", pieces(cols[0], vocab, max_len))
-                 .withColumn("_pb", pieces(cols[1], vocab, max_len)))
-        enc = F.when(F.col("_pa").isNotNull() & F.col("_pb").isNotNull(),
-                     pack_pair(F.col("_pa"), F.col("_pb"), max_len, cls_id, sep_id))
-        return tmp.withColumn(out, enc).drop("_pa", "_pb")
+        tmp = df.withColumn("_pp", pair_pieces(cols[0], cols[1], vocab, max_len))
+        pa, pb = F.col("_pp.a"), F.col("_pp.b")
+        enc = F.when(pa.isNotNull() & pb.isNotNull() & pa["n"].isNotNull() & pb["n"].isNotNull(),
+                     pack_pair(pa, pb, max_len, cls_id, sep_id))
+        return tmp.withColumn(out, enc).drop("_pp")
     raise ValueError("encode takes one text column or a pair")
