@@ -36,3 +36,20 @@ def test_length_profile_of_comments(spark):
     assert got.texts == len(texts) and got.max_pieces == max(counts)
     assert abs(got.mean_pieces - sum(counts) / len(counts)) < 0.05
     assert abs(got.cut_64 - sum(c > 62 for c in counts)) <= 2
+
+
+def test_unknown_rate_of_reviews(spark):
+    from test_wordpiece import independent_tokenizer
+    from revlens.plans.encoding import wordpiece_unknown_rate
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    got = {r.source: r for r in wordpiece_unknown_rate(spark, folder).collect()}["review"]
+    texts = [r.text for r in Tables(spark, folder).reviews.select("review_id", "text").distinct().collect()
+             if r.text is not None]
+    vocab = vocabulary(spark, folder).mapping.value
+    tok = independent_tokenizer(vocab)
+    ids = [e.ids for e in tok.encode_batch([t.lower() for t in texts], add_special_tokens=False)]
+    unk = vocab["[UNK]"]
+    assert got.texts == len(texts)
+    assert abs(got.pieces - sum(map(len, ids))) <= len(texts) // 100
+    assert abs(got.unknown - sum(i.count(unk) for i in ids)) <= len(texts) // 100
+    assert abs(got.texts_with_unknown - sum(unk in i for i in ids)) <= len(texts) // 100
