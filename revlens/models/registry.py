@@ -27,7 +27,8 @@ def registry_dir(spark: SparkSession, data_dir: str, task: str, seq_len: int, ep
                  config: TrainConfig | None = None) -> str:
     """Folder of the bundles for these options.  The key covers the data folder,
     the full training configuration and the package version, so a change to
-    any training default leads to a fresh bundle rather than a stale one."""
+    any training default leads to a fresh bundle rather than a stale one.  A
+    change to the training or featurizing code should bump the package version."""
     options = (config or TrainConfig(task=task, seq_len=seq_len, epoch=epoch)).as_dict()
     text = json.dumps({"data": data_dir.rstrip("/"), "config": options, "version": __version__},
                       sort_keys=True)
