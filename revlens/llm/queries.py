@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens import workspace
-from revlens.llm import langid, mixing, packing, vector_dedup, vptree, wavelet
+from revlens.llm import (byte_dedup, langid, mixing, packing, passage_dedup, vector_dedup, vptree,
+                         wavelet)
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
@@ -41,6 +42,19 @@ def token_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "start", "n_tokens", F.crc32("tokens").alias("ids_crc32"))
 
 
+def repeated_bytes_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove byte strings of 400 bytes or more that occur twice, and give a digest of the rest."""
+    found = byte_dedup.remove_repeated_bytes(documents(spark, data_dir))
+    return found.select("doc_id", "n_bytes", "n_removed", F.size("starts").cast("long").alias("n_spans"),
+                        F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def repeated_passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove passages of 35 words or more that occur twice, and give a digest of the rest."""
+    found = passage_dedup.remove_repeated_passages(documents(spark, data_dir))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten nearest vectors of every hundredth vector, searched exactly."""
     return vptree.nearest(spark, embeddings(spark, data_dir), F.col("vec_id") % 100 == 0).select(

@@ -20,7 +20,7 @@ os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
 _SPACE = "\t-\r \x85\xa0  -     　"
 _WORD = re.compile(f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 
-MEMO_WORDS = 400_000
+MEMO_WORDS = 1_000_000
 LONGEST_KEPT = 64
 
 

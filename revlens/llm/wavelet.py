@@ -17,6 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from revlens import workspace
 from revlens.llm.tokens import encoder
 
 MAGIC = b"WVM1"
@@ -194,8 +195,10 @@ def read_token_shards(spark: SparkSession, path: str, id_col: str = "doc_id") ->
     kind = dict(shards.dtypes)["ids"][len("array<"):-1]
     total = F.aggregate("lengths", F.lit(0).cast("long"), lambda a, b: a + b)
     earlier = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
-    starts = shards.select("shard", total.alias("n")).select(
-        F.col("shard").alias("place"), F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("first"))
+    # Written first, so that Spark knows this side's size when it plans the join.
+    starts = workspace.materialize(spark, shards.select("shard", total.alias("n")).select(
+        F.col("shard").alias("place"), F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("first")),
+        "shard_starts")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
