@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens import workspace
-from revlens.llm import (byte_dedup, langid, mixing, packing, passage_dedup, vector_dedup, vptree,
-                         wavelet)
+from revlens.llm import (byte_dedup, langid, mixing, near_dedup, packing, passage_dedup, secret_scan,
+                         vector_dedup, vptree, wavelet)
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
@@ -85,3 +85,16 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
         "held_out", F.crc32(F.col("doc_id").cast("string")) % 3 == 1)
     model = langid.fit_language_model(docs.where("not held_out"))
     return langid.identify(docs, model).select("doc_id", "held_out", "lang_pred", "score", "ambiguous")
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group documents with a weighted shingle similarity of 0.8 or more and keep one of each group."""
+    return near_dedup.near_duplicates(spark, documents(spark, data_dir))
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judge every possible credential in the documents; values are given as digests."""
+    forest = secret_scan.fit_forest(secret_scan.starter_findings(spark))
+    return secret_scan.scan_secrets(documents(spark, data_dir), forest).select(
+        "doc_id", "start", F.length("value").alias("length"), F.sha2("value", 256).alias("value_sha256"),
+        "score", "is_secret")
