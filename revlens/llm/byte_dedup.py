@@ -38,15 +38,15 @@ class ByteStrings(Windows):
             low[:len(grams)] = (grams * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(40) < (1 << 24) // ONE_IN
         return with_reach(low, REACH)
 
-    def sampled(self, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        return np.flatnonzero(self.selected(symbols))
+    def sampled(self, offsets: np.ndarray, selected: np.ndarray) -> np.ndarray:
+        return np.flatnonzero(selected)
 
     def possible(self, size: int, sampled: np.ndarray, marked: np.ndarray) -> np.ndarray:
-        # A repeated string's next sampled place is sampled in its copy as well.
-        out = np.zeros(size, bool)
-        if len(sampled):
-            out[:sampled[-1] + 1] = np.repeat(marked, np.diff(sampled, prepend=-1))
-        return out
+        # All short strings inside a repeated one repeat too, so one that doesn't rules out the start.
+        single = np.zeros(size + REACH + 2, np.int32)
+        single[sampled[~marked] + 1] = 1
+        counts = np.cumsum(single)
+        return counts[REACH + 1:REACH + 1 + size] == counts[:size]
 
 
 def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

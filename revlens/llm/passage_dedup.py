@@ -30,8 +30,8 @@ class Passages(Windows):
         starts, ends, first = word_bounds(data, offsets)
         return Fingerprints(data).windows(starts, ends), first
 
-    def sampled(self, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        place = np.arange(len(symbols)) - np.repeat(offsets[:-1], np.diff(offsets))
+    def sampled(self, offsets: np.ndarray, selected: np.ndarray) -> np.ndarray:
+        place = np.arange(len(selected)) - np.repeat(offsets[:-1], np.diff(offsets))
         return np.flatnonzero(np.isin(np.arange(PERIOD), COVER)[place % PERIOD])
 
     def possible(self, size: int, sampled: np.ndarray, marked: np.ndarray) -> np.ndarray:

@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from revlens.llm.text import Fingerprints, blocks, text_bytes
 
 BUCKET_BYTES = 8 << 20
+COMPARING = 4  # buckets of text to one that compares fingerprints
 ASKED, KNOWN, WITNESS = range(3)
 SHORT, SELECTED, GAP, REST = range(4)
 ENTRIES = pa.schema([("bucket", pa.int64()), ("kind", pa.int64()), ("state", pa.int64()),
@@ -43,6 +44,20 @@ def covered(size: int, starts: np.ndarray, length) -> np.ndarray:
     return np.cumsum(steps[:-1]) > 0
 
 
+def squeezed(values: np.ndarray) -> bytes:
+    """An array of integers in few bytes if neighbours are alike: compressed differences, byte by byte."""
+    steps = np.diff(values, prepend=values.dtype.type(0))
+    raw = steps.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+    return len(raw).to_bytes(8, "little") + pa.compress(raw, "zstd", asbytes=True)
+
+
+def expanded(data: bytes, dtype) -> np.ndarray:
+    """The array that was squeezed."""
+    raw = pa.decompress(data[8:], int.from_bytes(data[:8], "little"), "zstd")
+    steps = np.frombuffer(raw, np.uint8).reshape(np.dtype(dtype).itemsize, -1).T
+    return np.cumsum(np.ascontiguousarray(steps).view(dtype).ravel(), dtype=dtype)
+
+
 class Windows:
     """What counts as a symbol and a window, and where short windows are sampled."""
 
@@ -53,8 +68,8 @@ class Windows:
         """The symbols of a block of texts, and the offsets of the texts among them."""
         raise NotImplementedError
 
-    def sampled(self, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """Places where short windows start."""
+    def sampled(self, offsets: np.ndarray, selected: np.ndarray) -> np.ndarray:
+        """Places where short windows start, of all texts of a block."""
         raise NotImplementedError
 
     def possible(self, size: int, sampled: np.ndarray, marked: np.ndarray) -> np.ndarray:
@@ -78,8 +93,8 @@ def with_reach(chosen: np.ndarray, reach: int) -> np.ndarray:
 
 
 def entries(kind: int, prints: np.ndarray, seconds: np.ndarray, texts: np.ndarray,
-            places: np.ndarray, buckets: int) -> Iterator[dict]:
-    """Rows that ask about windows, one per bucket and state.
+            places: np.ndarray, silent: np.ndarray, buckets: int) -> Iterator[dict]:
+    """Rows that ask about windows, one per bucket and state; silent ones only bear witness.
 
     A window met twice here is known to repeat.  Its places go straight to the
     buckets of their texts, and one witness goes to the bucket that compares, so
@@ -91,12 +106,12 @@ def entries(kind: int, prints: np.ndarray, seconds: np.ndarray, texts: np.ndarra
     again, more = np.append(False, same), np.append(same, False)
     known, witness = np.zeros(len(a), bool), np.zeros(len(a), bool)
     known[order], witness[order] = again | more, more & ~again
-    target = (seconds % np.uint64(buckets)).astype(np.int64)
+    target = (seconds % np.uint64(buckets // COMPARING + 1)).astype(np.int64)
     if kind == SHORT:  # a chance match only costs a test in the next round
         prints = prints.astype(np.uint32)
-    yield from rows(target, kind, ASKED, ~known, prints, texts, places)
-    yield from rows(target, kind, WITNESS, witness, prints, texts[:0], places[:0])
-    yield from rows(texts % buckets, kind, KNOWN, known, prints[:0], texts, places)
+    yield from rows(target, kind, ASKED, ~known & ~silent, prints, texts, places)
+    yield from rows(target, kind, WITNESS, witness | silent & ~known, prints, texts[:0], places[:0])
+    yield from rows(texts % buckets, kind, KNOWN, known & ~silent, prints[:0], texts, places)
 
 
 def rows(bucket: np.ndarray, kind: int, state: int, which: np.ndarray, prints: np.ndarray,
@@ -109,7 +124,7 @@ def rows(bucket: np.ndarray, kind: int, state: int, which: np.ndarray, prints: n
     cuts = np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1])) if len(which) else []
     for lo, hi in zip(cuts, [*cuts[1:], len(which)]):
         yield {"bucket": int(bucket[lo]), "kind": kind, "state": state, "prints": prints[lo:hi].tobytes(),
-               "texts": texts[lo:hi].tobytes(), "places": places[lo:hi].tobytes()}
+               "texts": squeezed(texts[lo:hi]), "places": squeezed(places[lo:hi])}
 
 
 def joined(table: pa.Table, column: str, dtype, **where: int) -> np.ndarray:
@@ -117,7 +132,10 @@ def joined(table: pa.Table, column: str, dtype, **where: int) -> np.ndarray:
     keep = np.ones(len(table), bool)
     for name, value in where.items():
         keep &= table.column(name).to_numpy() == value
-    return np.frombuffer(b"".join(table.column(column).filter(pa.array(keep)).to_pylist()), dtype)
+    found = table.column(column).filter(pa.array(keep)).to_pylist()
+    if column == "prints":
+        return np.frombuffer(b"".join(found), dtype)
+    return np.concatenate([np.zeros(0, dtype), *(expanded(data, dtype) for data in found)])
 
 
 def answer(buckets: int) -> Callable[[pa.Table], pa.Table]:
@@ -140,7 +158,9 @@ def answer(buckets: int) -> Callable[[pa.Table], pa.Table]:
                 joined(group, name, width, kind=kind, state=ASKED)[repeated],
                 joined(group, name, width, kind=kind, state=KNOWN)])
                 for name, width in (("texts", np.int64), ("places", np.int32)))
-            out += rows(texts % buckets, kind, KNOWN, np.ones(len(texts), bool), prints[:0], texts, places)
+            order = np.lexsort((places, texts))  # runs of one text compress well
+            out += rows(texts[order] % buckets, kind, KNOWN, np.ones(len(texts), bool), prints[:0],
+                        texts[order], places[order])
         return pa.Table.from_pylist(out, ENTRIES)
     return mark
 
@@ -183,13 +203,15 @@ def repeated_windows(docs: DataFrame, windows: Windows, finish: Callable[..., li
                         F.col(id_col).alias("id"), F.col(text_col).alias("text"))
 
     def ask(kind: int, length: int, places: np.ndarray, symbols: np.ndarray, offsets: np.ndarray,
-            keys: np.ndarray) -> Iterator[dict]:
+            keys: np.ndarray, silent: np.ndarray | None = None) -> Iterator[dict]:
         text = np.searchsorted(offsets, places, "right") - 1
         inside = places + length <= offsets[text + 1]
+        silent = np.zeros(inside.sum(), bool) if silent is None else silent[inside]
         places, text = places[inside], text[inside]
         prints = Fingerprints(symbols).windows(places, places + length)
-        seconds = Fingerprints(symbols, 1).windows(places, places + length)
-        yield from entries(kind, prints, seconds, keys[text], places - offsets[text], buckets)
+        seconds = (prints >> np.uint64(32) if kind == SHORT
+                   else Fingerprints(symbols, 1).windows(places, places + length))
+        yield from entries(kind, prints, seconds, keys[text], places - offsets[text], silent, buckets)
 
     def keep(kind: int, places: np.ndarray, offsets: np.ndarray, keys: np.ndarray) -> Iterator[dict]:
         text = np.searchsorted(offsets, places, "right") - 1
@@ -205,15 +227,15 @@ def repeated_windows(docs: DataFrame, windows: Windows, finish: Callable[..., li
         for batch in batches:
             for data, offsets, keys in parts(batch.column(3), batch.column(1).to_numpy()):
                 symbols, offsets = windows.symbols(data, offsets)
-                places = windows.sampled(symbols, offsets)
+                places = windows.sampled(offsets, windows.selected(symbols))
                 yield pa.RecordBatch.from_pylist(
                     list(ask(SHORT, windows.short, places, symbols, offsets, keys)), ENTRIES)
 
-    def possible(symbols: np.ndarray, offsets: np.ndarray, short: np.ndarray) -> np.ndarray:
-        sampled = windows.sampled(symbols, offsets)
-        marked = np.zeros(len(symbols) + 1, bool)
+    def possible(offsets: np.ndarray, selected: np.ndarray, short: np.ndarray) -> np.ndarray:
+        sampled = windows.sampled(offsets, selected)
+        marked = np.zeros(len(selected) + 1, bool)
         marked[short] = True
-        return windows.possible(len(symbols), sampled, marked[sampled])
+        return windows.possible(len(selected), sampled, marked[sampled])
 
     def narrowed(step: Callable[..., Iterator[dict]]) -> Callable[[pa.Table, pa.Table], pa.Table]:
         """A round over the texts of a bucket that have marks."""
@@ -224,8 +246,8 @@ def repeated_windows(docs: DataFrame, windows: Windows, finish: Callable[..., li
                 short = known.places(SHORT, keys, offsets)
                 if len(short):
                     out += keep(SHORT, short, offsets, keys)
-                    out += step(known, symbols, offsets, keys, possible(symbols, offsets, short),
-                                windows.selected(symbols))
+                    selected = windows.selected(symbols)
+                    out += step(known, symbols, offsets, keys, possible(offsets, selected, short), selected)
             return pa.Table.from_pylist(out, ENTRIES)
         return run
 
@@ -251,7 +273,7 @@ def repeated_windows(docs: DataFrame, windows: Windows, finish: Callable[..., li
         useful &= ends + windows.short <= offsets[text + 1]
         ends, is_open, text = ends[useful], is_open[useful], text[useful]
         prints = Fingerprints(symbols).windows(ends, ends + windows.short)
-        bucket = (prints % np.uint64(buckets)).astype(np.int64)
+        bucket = (prints % np.uint64(buckets // COMPARING + 1)).astype(np.int64)
         witness, opened = np.zeros(len(ends), bool), np.flatnonzero(is_open)
         witness[opened[np.unique(prints[opened], return_index=True)[1]]] = True
         none = np.zeros(0, np.int64)
@@ -261,13 +283,14 @@ def repeated_windows(docs: DataFrame, windows: Windows, finish: Callable[..., li
     def fourth(known: Marks, symbols, offsets, keys, possible, selected) -> Iterator[dict]:
         marked = known.places(SELECTED, keys, offsets)
         yield from keep(SELECTED, marked, offsets, keys)
-        ends, tested = open_gaps(marked, selected)
-        tested |= np.isin(ends, known.places(GAP, keys, offsets))
-        inside = np.zeros(len(symbols), bool)
+        ends, is_open = open_gaps(marked, selected)
+        use = is_open + 2 * (~is_open & np.isin(ends, known.places(GAP, keys, offsets)))
+        inside = np.zeros(len(symbols), np.int8)
         if len(ends):
-            inside[:ends[-1] + 1] = np.repeat(tested, np.diff(ends, prepend=-1))
-        yield from ask(REST, windows.length, np.flatnonzero(possible & ~selected & inside),
-                       symbols, offsets, keys)
+            inside[:ends[-1] + 1] = np.repeat(use, np.diff(ends, prepend=-1))
+        starts = np.flatnonzero(possible & ~selected & (inside > 0))
+        # What starts in a closed gap is covered already; it only bears witness for the open ones.
+        yield from ask(REST, windows.length, starts, symbols, offsets, keys, inside[starts] == 2)
 
     def conclude(texts: pa.Table, marks: pa.Table) -> pa.Table:
         known, out, at = Marks(marks), [], 0
