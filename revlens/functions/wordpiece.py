@@ -60,7 +60,7 @@ def _is_cjk(cp: int) -> bool:
 
 
 def _is_space(ch: str) -> bool:
-    return ch in " \t\n\r" or unicodedata.category(ch) == "Zs"
+    return ch in " \t\n\r" or unicodedata.category(ch) in ("Zs", "Zl", "Zp")
 
 
 def _is_control(ch: str) -> bool:
@@ -83,8 +83,8 @@ def basic_words(text: str) -> list[str]:
 
 
 # White space that separates words: tab, newline, carriage return and the
-# space separators (Unicode category Zs).
-_SPACE_SPLIT = re.compile("[ \t\n\r\u00a0\u1680\u2000-\u200a\u202f\u205f\u3000]+")
+# space, line and paragraph separators (Unicode categories Zs, Zl, Zp).
+_SPACE_SPLIT = re.compile("[ \t\n\r\u00a0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
 
 
 def _basic_words_unicode(text: str) -> list[str]:
@@ -238,11 +238,12 @@ def _zeros(n: Column) -> Column:
 
 
 def pack_single(p: Column, max_len: int, cls_id: int, sep_id: int) -> Column:
-    """``[CLS]`` + first ``max_len - 2`` pieces + ``[SEP]``, zero-padded; segments all 0."""
-    if max_len < 2:
-        raise ValueError("max_len must be at least 2")
-    body = F.slice(p["ids"], 1, max_len - 2)
-    ids = F.concat(_ints([cls_id]), body, _ints([sep_id]))
+    """``[CLS]`` + first ``max_len - 2`` pieces + ``[SEP]``, zero-padded; segments all 0.
+
+    A ``max_len`` of 1 holds ``[CLS]`` alone.
+    """
+    body = F.slice(p["ids"], 1, max(max_len - 2, 0))
+    ids = F.slice(F.concat(_ints([cls_id]), body, _ints([sep_id])), 1, max_len)
     indices = F.concat(ids, _zeros(F.lit(max_len) - F.size(ids)))
     segments = F.array_repeat(F.lit(0), max_len).cast("array<int>")
     return F.struct(indices.alias("indices"), segments.alias("segments"))
@@ -255,10 +256,9 @@ def pack_pair(pa: Column, pb: Column, max_len: int, cls_id: int, sep_id: int) ->
     first text keeps ``ka = min(a, max(n - b, ceil(n / 2)))`` pieces and the
     second ``kb = min(b, n - ka)``: the longer side loses pieces from its end,
     the second side on a tie.  Segment 1 marks the second text and its ``[SEP]``.
+    A ``max_len`` below 3 holds the first of the three control tokens.
     """
-    if max_len < 3:
-        raise ValueError("max_len must be at least 3")
-    n = max_len - 3
+    n = max(max_len - 3, 0)
     half = (n + 1) // 2
     a, b = pa["n"], pb["n"]
     ka = F.least(a, F.greatest(F.lit(n) - b, F.lit(half)))
@@ -267,9 +267,9 @@ def pack_pair(pa: Column, pb: Column, max_len: int, cls_id: int, sep_id: int) ->
     def body(ka: Column, kb: Column) -> Column:
         ids = F.concat(_ints([cls_id]), F.slice(pa["ids"], 1, ka), _ints([sep_id]),
                        F.slice(pb["ids"], 1, kb), _ints([sep_id]))
-        indices = F.concat(ids, _zeros(F.lit(max_len) - F.size(ids)))
-        segments = F.concat(_zeros(ka + 2), F.array_repeat(F.lit(1), kb + 1).cast("array<int>"),
-                            _zeros(F.lit(max_len) - ka - kb - 3))
+        indices = F.slice(F.concat(ids, _zeros(F.lit(max_len) - F.size(ids))), 1, max_len)
+        segments = F.slice(F.concat(_zeros(ka + 2), F.array_repeat(F.lit(1), kb + 1).cast("array<int>"),
+                                    _zeros(F.lit(max_len) - ka - kb - 3)), 1, max_len)
         return F.struct(indices.alias("indices"), segments.alias("segments"))
 
     return let([ka, kb], body)
@@ -296,7 +296,7 @@ def encode(df: DataFrame, cols: list[str], vocab: Broadcast, specials: Mapping[s
     if len(cols) == 1:
         p = pieces(cols[0], vocab, max_len)
         tmp = df.withColumn("_pa", p)
-        enc = F.when(F.col("_pa").isNotNull(), pack_single(F.col("_pa"), max_len, cls_id, sep_id))
+        enc = F.when(F.col("_pa").isNotNull() & F.col("_pa.n").isNotNull(), pack_single(F.col("_pa"), max_len, cls_id, sep_id))
         return tmp.withColumn(out, enc).drop("_pa")
     if len(cols) == 2:
         tmp = df.withColumn("_pp", pair_pieces(cols[0], cols[1], vocab, max_len))

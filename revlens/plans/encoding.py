@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.partitioning import spread
 from ..constants import DEFAULT_SEQ_LEN
 from ..functions.labels import soft_target
 from ..functions.wordpiece import encode, pack, pieces
@@ -53,7 +52,7 @@ def encode_pairs(df: DataFrame, first: str, second: str, vocab: Vocabulary, max_
 def encode_comments(spark: SparkSession, data_dir: str, max_len: int = DEFAULT_SEQ_LEN) -> DataFrame:
     """Every non-null corpus comment as fixed-length piece ids."""
     t = Tables(spark, data_dir)
-    c = spread(t.forum_comments.select("comment_id", "comment").filter(F.col("comment").isNotNull()))
+    c = t.forum_comments.select("comment_id", "comment").filter(F.col("comment").isNotNull())
     return encode_single(c, "comment", vocabulary(spark, data_dir), max_len) \
         .select("comment_id", "indices", "segments")
 
@@ -81,7 +80,7 @@ def encoded_length_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Piece counts of comments and review pairs, and how many 64 or 128 would cut."""
     t = Tables(spark, data_dir)
     vocab = vocabulary(spark, data_dir)
-    c = (spread(t.forum_comments.select("comment").filter(F.col("comment").isNotNull()))
+    c = (t.forum_comments.select("comment").filter(F.col("comment").isNotNull())
          .select(F.lit("comment").alias("kind"), pieces("comment", vocab.mapping, 0)["n"].alias("n"),
                  F.lit(2).alias("framing")))
     rows = review_category_rows(t.reviews, t.businesses)
@@ -101,7 +100,7 @@ def wordpiece_unknown_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of pieces the vocabulary cannot represent, for comments and reviews."""
     t = Tables(spark, data_dir)
     vocab = vocabulary(spark, data_dir)
-    c = spread(t.forum_comments.select("comment").filter(F.col("comment").isNotNull())) \
+    c = t.forum_comments.select("comment").filter(F.col("comment").isNotNull()) \
         .select(F.lit("comment").alias("source"), pieces("comment", vocab.mapping, 0).alias("p"))
     r = distinct_by_key(t.reviews.select("review_id", "text").filter(F.col("text").isNotNull()),
                         "review_id")
@@ -126,7 +125,7 @@ def ad_input_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sarcasm_input_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Corpus rows with no null in any column."""
-    return spread(drop_incomplete(Tables(spark, data_dir).forum_comments))
+    return drop_incomplete(Tables(spark, data_dir).forum_comments)
 
 
 def ad_model_inputs(spark: SparkSession, data_dir: str, max_len: int = DEFAULT_SEQ_LEN) -> DataFrame:

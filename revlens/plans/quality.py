@@ -91,9 +91,7 @@ def duplicate_businesses(spark: SparkSession, data_dir: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("listings"),
                  F.countDistinct("business_stars").alias("star_values"))
             .filter(F.col("listings") >= 2))
-    counts = (t.reviews.select("business_id")
-              .join(dups.select("business_id"), "business_id", "left_semi")
-              .groupBy("business_id").agg(F.count(F.lit(1)).alias("review_rows")))
+    counts = t.reviews.groupBy("business_id").agg(F.count(F.lit(1)).alias("review_rows"))
     out = dups.join(counts, "business_id", "left").fillna(0, ["review_rows"])
     return out.select("business_id", "listings", "star_values", "review_rows",
                       (F.col("review_rows") * (F.col("listings") - 1)).alias("extra_rows"))

@@ -149,7 +149,8 @@ def config_grid_training(spark: SparkSession, data_dir: str) -> DataFrame:
             if task == "ad":
                 rep = rep.filter((F.col("split") == "test") & (F.col("cutoff") == 0.4))
             got = {r["report_row"]: r for r in rep.filter(F.col("report_row").isin("micro", "macro")).collect()}
-            acc, f1 = float(got["micro"]["accuracy"]), float(got["macro"]["f1"])
+            if "micro" in got and got["micro"]["accuracy"] is not None:  # else the test split is empty
+                acc, f1 = float(got["micro"]["accuracy"]), float(got["macro"]["f1"])
         rows.append((c["config_id"], c["task"], c["seq_len"], c["epoch"], status, acc, f1))
     return spark.createDataFrame(rows, "config_id long, task string, seq_len int, epoch int, "
                                        "status string, test_accuracy double, test_macro_f1 double")

@@ -24,15 +24,16 @@ def review_words(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_words(reviews: DataFrame, k: int = 300) -> DataFrame:
     """The ``k`` most frequent words with occurrences and reviews containing them.
 
-    Counting happens first per (review, word), then per word, both with
-    map-side partial aggregation, so a very common word does not pile up in
-    one task; the top-k is taken per partition before the final merge.
+    Each review yields its words and, marked apart, its distinct words, so one
+    aggregation with map-side sums gives both counts and no (review, word) pair
+    is shuffled; the top-k is taken per partition before the final merge.
     """
-    per_review = (_texts(reviews)
-                  .select("review_id", F.explode(words("text")).alias("word"))
-                  .groupBy("review_id", "word").agg(F.count(F.lit(1)).alias("n")))
-    per_word = per_review.groupBy("word").agg(F.sum("n").alias("occurrences"),
-                                              F.count(F.lit(1)).alias("reviews"))
+    split = _texts(reviews).select(words("text").alias("words"))
+    marked = split.select(F.explode(F.concat(
+        F.transform("words", lambda w: F.struct(w.alias("word"), F.lit(1).alias("n"), F.lit(0).alias("first"))),
+        F.transform(F.array_distinct("words"), lambda w: F.struct(
+            w.alias("word"), F.lit(0).alias("n"), F.lit(1).alias("first"))))).alias("w")).select("w.*")
+    per_word = marked.groupBy("word").agg(F.sum("n").alias("occurrences"), F.sum("first").alias("reviews"))
     top = per_word.orderBy(F.desc("occurrences"), F.asc("word")).limit(k)
     rank = F.row_number().over(Window.orderBy(F.desc("occurrences"), F.asc("word")))
     return top.select(rank.cast("int").alias("rank"), "word", "occurrences", "reviews")

@@ -9,12 +9,16 @@ tables should stay in Parquet; CSV is for exchange.
 
 CSV has no null of its own and Spark's reader cannot tell a quoted empty
 field from a missing one, so null needs a marker: ``\\N``, as in common
-database dumps.  A string that is exactly ``\\N`` therefore reads back as null.
+database dumps.  A text made of backslashes and a final ``N`` gets one more
+backslash when written and loses it when read, so every text comes back.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 NULL_TOKEN = "\\N"
@@ -30,9 +34,23 @@ _COMMON = {
 }
 
 
+def _texts(df: DataFrame, change: Callable[[Column], Column]) -> DataFrame:
+    """``df`` with every string column changed."""
+    return df.select(*[change(df[f"`{f.name}`"]).alias(f.name) if isinstance(f.dataType, T.StringType)
+                       else df[f"`{f.name}`"] for f in df.schema])
+
+
+def _escaped(text: Column) -> Column:
+    return F.when(text.rlike(r"\A\\+N\z"), F.concat(F.lit("\\"), text)).otherwise(text)
+
+
+def _unescaped(text: Column) -> Column:
+    return F.when(text.rlike(r"\A\\{2,}N\z"), F.substring(text, 2, 2 ** 31 - 1)).otherwise(text)
+
+
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write ``df`` as a headed CSV folder; by default fail if ``path`` exists."""
-    (df.write.mode(mode)
+    (_texts(df, _escaped).write.mode(mode)
        .options(**_COMMON)
        .option("emptyValue", '""')
        .option("quoteAll", "true")
@@ -51,4 +69,4 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None)
         reader = reader.schema(schema).option("enforceSchema", "false")
     else:
         reader = reader.option("inferSchema", "true")
-    return reader.csv(path)
+    return _texts(reader.csv(path), _unescaped)

@@ -10,12 +10,27 @@ from pyspark.sql import types as T
 from .csv import read_csv
 
 
+def _location(spark: SparkSession, path: str):
+    """The file system and path object of ``path``."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), found
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    fs, found = _location(spark, path)
+    return fs.exists(found)
+
+
+def file_states(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
+    """Name, size and time of change of ``path``, or of each file in that folder."""
+    fs, found = _location(spark, path)
+    return sorted((s.getPath().getName(), s.getLen(), s.getModificationTime()) for s in fs.listStatus(found))
+
+
 def list_entries(spark: SparkSession, folder: str) -> list[str]:
     """Names of the files and folders directly inside ``folder`` (any Hadoop file system)."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    path = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = path.getFileSystem(conf)
+    fs, path = _location(spark, folder)
     names = [s.getPath().getName() for s in fs.listStatus(path)]
     return sorted(n for n in names if not n.startswith((".", "_")))
 

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..constants import AD_ENDPOINT
+from .directory import exists
 from .tables import AD_LOG, SARCASM_LOG
 
 LOG_SCHEMAS = {"sarcasm": SARCASM_LOG, "ad": AD_LOG}
@@ -38,12 +39,14 @@ def read_log(spark: SparkSession, target: str, task: str) -> DataFrame:
 
 
 def next_log_id(spark: SparkSession, target: str, task: str) -> int:
-    """One more than the largest id in the log (1 for an empty log)."""
-    try:
-        m = read_log(spark, target, task).agg(F.max("id")).first()[0]
-    except Exception:
-        m = None
-    return int(m or 0) + 1
+    """One more than the largest id in the log (1 if there is no log yet).
+
+    A log that exists but cannot be read is an error: starting again at 1 would
+    repeat ids.
+    """
+    if not exists(spark, target):
+        return 1
+    return int(read_log(spark, target, task).agg(F.max("id")).first()[0] or 0) + 1
 
 
 def response_body(endpoint: str = "endpoint") -> Column:

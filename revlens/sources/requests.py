@@ -8,13 +8,10 @@ from pyspark.sql import types as T
 
 from ..constants import AD_ENDPOINT, SARCASM_ENDPOINT
 
-CORRUPT = "_corrupt_record"
-
 # Fields a payload may carry; any others are ignored.
 PAYLOAD_SCHEMA = T.StructType([
     T.StructField("review", T.StringType()),
     T.StructField("description", T.StringType()),
-    T.StructField(CORRUPT, T.StringType()),
 ])
 
 # Text fields each endpoint needs, in checking order.
@@ -24,14 +21,16 @@ REQUIRED_FIELDS = {SARCASM_ENDPOINT: ("review",), AD_ENDPOINT: ("review", "descr
 def parse_payload(payload: Column | str) -> Column:
     """Struct ``(parse_ok, review, description)`` of a JSON payload text.
 
-    ``from_json`` with a declared schema runs in the JVM; a body that is not
-    a JSON object fills the corrupt-record field and gives ``parse_ok`` false
-    and null fields.  Values are decoded (escapes resolved) and not trimmed.
+    ``from_json`` ignores what follows a complete value, so the body is parsed
+    as the only element of an array: it is a JSON object exactly if that gives
+    one element that is not null.  Any other body gives ``parse_ok`` false and
+    null fields.  Values are decoded (escapes resolved) and not trimmed.
     """
     p = F.col(payload) if isinstance(payload, str) else payload
-    parsed = F.from_json(p, PAYLOAD_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
-    is_object = F.ltrim(p).startswith("{")
-    ok = parsed.isNotNull() & parsed[CORRUPT].isNull() & F.coalesce(is_object, F.lit(False))
+    elements = F.from_json(F.concat(F.lit("["), p, F.lit("]")), T.ArrayType(PAYLOAD_SCHEMA),
+                           {"allowSingleQuotes": "false"})
+    parsed = F.get(elements, 0)
+    ok = F.coalesce((F.size(elements) == 1) & parsed.isNotNull(), F.lit(False))
     return F.struct(ok.alias("parse_ok"),
                     F.when(ok, parsed["review"]).alias("review"),
                     F.when(ok, parsed["description"]).alias("description"))

@@ -1,12 +1,10 @@
 """An exactly-once request stream from an at-least-once feed.
 
-Retried deliveries are identical copies of a request, including its
-``received_at``, and first deliveries arrive in ``received_at`` order.
-Deduplicating on ``(request_id, received_at)`` under a watermark on
-``received_at`` therefore keeps state only for the watermark's span: a copy
-arriving within it is caught by state, a later one is older than the
-watermark and dropped as late.  The file sink records each micro-batch in
-its log, so a restart neither repeats nor loses requests.
+A request is emitted the first time its id arrives, whatever its timestamps
+say: requests may arrive in any order, and no watermark discards late ones.
+State holds one key per request id, so a large feed should keep it in RocksDB
+(``spark.sql.streaming.stateStore.providerClass``).  The file sink records each
+micro-batch in its log, so a restart neither repeats nor loses requests.
 """
 
 from __future__ import annotations
@@ -17,19 +15,17 @@ from ..sources.tables import SCORE_REQUESTS, table_path
 from ..workspace import new_run_dir
 from .sources import read_stream, run_to_end
 
-DEFAULT_WATERMARK = "1 day"
 
-
-def dedup_requests(stream: DataFrame, watermark: str = DEFAULT_WATERMARK) -> DataFrame:
+def dedup_requests(stream: DataFrame) -> DataFrame:
     """Each request id once, the first time it arrives."""
-    return stream.withWatermark("received_at", watermark).dropDuplicates(["request_id", "received_at"])
+    return stream.dropDuplicates(["request_id"])
 
 
 def start_request_dedup(spark: SparkSession, source: str, out: str, checkpoint: str,
-                        watermark: str = DEFAULT_WATERMARK, max_files_per_trigger: int | None = None):
+                        max_files_per_trigger: int | None = None):
     """Start the dedup stream from ``source`` into the Parquet table ``out``."""
     stream = read_stream(spark, source, SCORE_REQUESTS, max_files_per_trigger)
-    return (dedup_requests(stream, watermark).writeStream.format("parquet")
+    return (dedup_requests(stream).writeStream.format("parquet")
             .option("path", out).option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start())
 

@@ -18,17 +18,18 @@ from ..models.bundle import Bundle
 from ..models.scoring import score
 from ..plans.training import trained_bundle
 from ..operators.validation import label_fits, validate
-from ..sources.logs import BATCH_COL, LOG_SCHEMAS, append_log, log_rows, next_log_id
+from ..sources.logs import (BATCH_COL, LOG_SCHEMAS, append_log, log_rows, next_log_id,
+                            response_body)
 from ..sources.requests import parse_requests
 from ..sources.tables import SCORE_REQUESTS, Tables, table_path
 from ..workspace import new_run_dir
-from .dedup import DEFAULT_WATERMARK, dedup_requests
+from .dedup import dedup_requests
 from .sources import read_stream, run_to_end
 
 ENDPOINTS = {"sarcasm": SARCASM_ENDPOINT, "ad": AD_ENDPOINT}
 RESULT_COLUMNS = ("request_id", "endpoint", "sent_at", "received_at", "review", "description",
                   "review_stored", "description_stored", "p1", "predict_label", "reject_reason",
-                  "logged", "log_id")
+                  "logged", "log_id", "response")
 
 
 def score_requests(requests: DataFrame, bundle: Bundle, task: str, id_base: int = 1) -> DataFrame:
@@ -36,7 +37,8 @@ def score_requests(requests: DataFrame, bundle: Bundle, task: str, id_base: int
 
     A request missing a required text (or with a malformed body) gets no
     verdict; blank and NUL-bearing texts are still scored but not logged.
-    ``log_id = id_base + request_id`` is the id a logged row receives.
+    ``log_id = id_base + request_id`` is the id a logged row receives, and
+    ``response`` is the reply body.
     """
     df = validate(parse_requests(requests.filter(F.col("endpoint") == ENDPOINTS[task])))
     if task == "ad":
@@ -57,11 +59,11 @@ def score_requests(requests: DataFrame, bundle: Bundle, task: str, id_base: int
     scored = scored.withColumn("reject_reason", reason)
     scored = scored.withColumn("logged", F.col("reject_reason").isNull())
     scored = scored.withColumn("log_id", F.when(F.col("logged"), F.lit(id_base) + F.col("request_id")))
-    return scored.select(*RESULT_COLUMNS)
+    return scored.withColumn("response", response_body()).select(*RESULT_COLUMNS)
 
 
 def start_scoring_stream(spark: SparkSession, source: str, bundle: Bundle, task: str, results: str,
-                         log: str, checkpoint: str, watermark: str = DEFAULT_WATERMARK,
+                         log: str, checkpoint: str,
                          max_files_per_trigger: int | None = None):
     """Start the scoring stream of ``task`` over the request feed at ``source``.
 
@@ -70,8 +72,8 @@ def start_scoring_stream(spark: SparkSession, source: str, bundle: Bundle, task:
     New log ids start above the largest id already in ``log``.
     """
     id_base = next_log_id(spark, log, task)
-    stream = dedup_requests(read_stream(spark, source, SCORE_REQUESTS, max_files_per_trigger), watermark)
-    stream = stream.filter(F.col("endpoint") == ENDPOINTS[task])
+    requests = read_stream(spark, source, SCORE_REQUESTS, max_files_per_trigger)
+    stream = dedup_requests(requests.filter(F.col("endpoint") == ENDPOINTS[task]))
 
     def process(batch: DataFrame, batch_id: int) -> None:
         out = f"{results}/{BATCH_COL}={batch_id}"

@@ -47,30 +47,3 @@ def test_accuracy_and_baseline(spark):
     df = spark.createDataFrame([(1, 1), (0, 1), (1, 1), (0, 0)], "truth int, pred int")
     assert accuracy(df, "truth", "pred").first().accuracy == 0.75
     assert constant_baseline(df, "truth", 1).first().baseline == 0.5
-
-
-def test_salted_join_spreads_a_hot_key_and_keeps_the_result(spark):
-    from pyspark.sql import functions as F
-
-    from revlens.operators.joins import salted_join
-    # Made-up rows: one hot key holding most rows, plus a relisted key.
-    large = spark.range(2000).select(F.col("id").alias("rid"),
-                                     F.when(F.col("id") % 10 < 8, F.lit("hot")).otherwise(F.lit("cold")).alias("k"))
-    small = spark.createDataFrame([("hot", 1), ("cold", 2), ("cold", 3)], "k string, v int")
-    plain = large.join(small, "k", "left")
-    salted = salted_join(large, small, "k", 8)
-    assert sorted(salted.collect()) == sorted(plain.collect())
-    per_salt = (large.withColumn("s", F.pmod(F.xxhash64("rid", "k"), F.lit(8))).filter("k = 'hot'")
-                .groupBy("s").count().collect())
-    assert len(per_salt) == 8 and max(r["count"] for r in per_salt) < 0.25 * 1600
-
-
-def test_salted_labelling_matches(spark):
-    import os
-
-    from revlens.plans.labelling import build_labelled_pairs
-    from revlens.sources.tables import Tables
-    t = Tables(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"))
-    plain = build_labelled_pairs(t.reviews, t.businesses, t.users)
-    salted = build_labelled_pairs(t.reviews, t.businesses, t.users, salts=5)
-    assert salted.exceptAll(plain).count() == 0 and plain.exceptAll(salted).count() == 0

@@ -116,15 +116,16 @@ def test_incremental_pairs_restart(spark, folder):
     assert out.exceptAll(want).count() == 0 and want.exceptAll(out).count() == 0
 
 
-def test_dedup_exact_with_a_tight_watermark(spark, folder):
-    """Copies older than the watermark are dropped as late, never emitted again,
-    and first deliveries (in arrival order) are never late."""
-    run = new_run_dir(spark, "test-dedup-tight")
-    parts = split_feed(table_path(folder, "score_requests"), f"{run}/prepared", 6)
+def test_dedup_keeps_requests_that_arrive_out_of_order(spark):
+    """Every request once, though arrival times step back by months between files."""
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    run = new_run_dir(spark, "test-dedup-order")
+    parts = split_feed(table_path(folder, "score_requests"), f"{run}/prepared", 5)
     os.makedirs(f"{run}/feed")
-    stage(parts, f"{run}/feed")
-    run_to_end(start_request_dedup(spark, f"{run}/feed", f"{run}/out", f"{run}/ckpt",
-                                   watermark="0 seconds", max_files_per_trigger=1))
+    for some in (parts[:2], parts[2:]):
+        stage(some, f"{run}/feed")
+        run_to_end(start_request_dedup(spark, f"{run}/feed", f"{run}/out", f"{run}/ckpt",
+                                       max_files_per_trigger=1))
     out = spark.read.parquet(f"{run}/out")
-    want = Tables(spark, folder).score_requests.distinct()
+    want = Tables(spark, folder).score_requests.select("request_id").distinct()
     assert out.count() == out.select("request_id").distinct().count() == want.count()
