@@ -154,7 +154,8 @@ def identify(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> D
     if not model.languages:
         return docs.withColumns({"lang_pred": F.lit(UNKNOWN), "score": F.lit(0.0),
                                  "ambiguous": F.lit(True)})
-    udf = F.arrow_udf(predict, "lang string, score double")
+    # Marked so that a filter on the result doesn't run the model a second time.
+    udf = F.arrow_udf(predict, "lang string, score double").asNondeterministic()
     known = has_letter(F.col(text_col))
     guess = "_language_guess"
     return (docs.withColumn(guess, udf(F.lower(text_col)))
