@@ -26,6 +26,7 @@ BANDS = 12
 BAND_ROWS = 4
 RAREST = 1_000  # a word in fewer than one text in so many counts as being in one in so many
 PAIR_ROWS = 256
+SAMPLE_BYTES = 1 << 18  # texts sampled at once, few enough for a processor's cache
 
 
 def word_prints(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -92,24 +93,28 @@ def shingles(data: np.ndarray, offsets: np.ndarray, common: tuple[np.ndarray, np
 
 
 @lru_cache(maxsize=1)
-def _gamma() -> tuple[np.ndarray, np.ndarray]:
-    """A table of draws from the Gamma(2, 1) distribution, and their logarithms."""
+def _gamma() -> tuple[np.ndarray, ...]:
+    """A table of draws from the Gamma(2, 1) distribution, with inverses and logarithms."""
     draws = np.random.default_rng(29).gamma(2.0, 1.0, 1 << 16)
-    return draws, np.log(draws)
+    return tuple(x.astype(np.float32) for x in (draws, 1 / draws, np.log(draws)))
 
 
 def samples(text: np.ndarray, prints: np.ndarray, weights: np.ndarray, seeds: range) -> np.ndarray:
     """One consistent weighted sample of each text per seed; rows follow the texts that occur."""
     starts = np.flatnonzero(np.append(True, text[1:] != text[:-1])[:len(text)])
     sizes = np.diff(np.append(starts, len(text)))
-    gamma, log_gamma = _gamma()
-    logs, out = np.log(weights), np.empty((len(starts), len(seeds)), np.uint64)
+    gamma, inverse, log_gamma = _gamma()
+    logs, out = np.log(weights).astype(np.float32), np.empty((len(starts), len(seeds)), np.uint64)
     for column, seed in enumerate(seeds):
-        bits = mix(prints + np.uint64(0x9E3779B97F4A7C15 * (seed + 1) & (1 << 64) - 1))
-        r = gamma[bits & np.uint64(0xFFFF)]
-        shift = (bits >> np.uint64(32)) * 2.0 ** -32
-        level = np.floor(logs / r + shift)
-        order = log_gamma[(bits >> np.uint64(16)) & np.uint64(0xFFFF)] - r * (level - shift + 1)
+        bits = (prints ^ np.uint64(0x9E3779B97F4A7C15 * (seed + 1) & (1 << 64) - 1)) * np.uint64(0xBF58476D1CE4E5B9)
+        bits ^= bits >> np.uint64(32)
+        bits *= np.uint64(0x94D049BB133111EB)
+        rate = (bits >> np.uint64(48)).view(np.int64)
+        shift = (bits >> np.uint64(8) & np.uint64(0xFFFFFF)).astype(np.float32)
+        shift *= np.float32(2.0 ** -24)
+        level = np.floor(logs * inverse[rate] + shift)
+        order = log_gamma[(bits >> np.uint64(32) & np.uint64(0xFFFF)).view(np.int64)]
+        order -= gamma[rate] * (level - shift + np.float32(1))
         best = np.flatnonzero(order == np.repeat(np.minimum.reduceat(order, starts), sizes))
         best = best[np.searchsorted(best, starts)]
         out[:, column] = mix(prints[best] ^ level[best].astype(np.int64).view(np.uint64))
@@ -159,7 +164,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, threshold: float = 0.8
     def sign(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for column in batches:
             data, offsets = text_bytes(column)
-            yield pa.array([keys for lo, hi in blocks(offsets) for keys in band_keys(
+            yield pa.array([keys for lo, hi in blocks(offsets, SAMPLE_BYTES) for keys in band_keys(
                 data[offsets[lo]:offsets[hi]], offsets[lo:hi + 1] - offsets[lo], shared.value)],
                 pa.list_(pa.int64()))
 
