@@ -1,15 +1,17 @@
 """Encoding whole texts with a tokenizer file, at the speed of the distinct words.
 
 The tokenizers library spends most of its time on words it has met before.
-Byte-pair tokenizers never join pieces across the start of a word, so a text is
-cut there, each distinct word is encoded once by the library, and the ids are
-put together again.  The result equals encoding the whole text.
+Byte-pair tokenizers never join pieces across the start of a word, or a letter
+and the punctuation after it, so a text is cut there, each distinct word is
+encoded once by the library, and the ids are put together again.  The result
+equals encoding the whole text.
 """
 
 from __future__ import annotations
 
 import os
 import re
+from bisect import bisect_right
 from functools import lru_cache
 
 import numpy as np
@@ -18,7 +20,11 @@ os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
 
 # The characters with the Unicode property White_Space.
 _SPACE = "\t-\r \x85\xa0  -     　"
-_WORD = re.compile(f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
+_MARKS = r"!-/:-@\[-`{-~"
+_LATIN = "0-9A-Za-zÀ-ÖØ-öø-ɏ"
+# Words, cut once where punctuation follows a letter or digit, so that "word" and "word," share a piece.
+_WORD = re.compile(f" ?[^{_SPACE}{_MARKS}]++(?:(?<=[{_LATIN}])|(?![^{_SPACE}]))"
+                   f"| ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 
 MEMO_WORDS = 400_000
 LONGEST_KEPT = 64
@@ -32,23 +38,30 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_file(path)
         self.size = self._tokenizer.get_vocab_size(with_added_tokens=True)
         self.dtype = np.dtype("<u2" if self.size <= 1 << 16 else "<u4")
+        self._added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         self._memo: dict[str, bytes] = {}
 
+    def _words(self, text: str | None) -> list[str]:
+        """The pieces to encode by themselves; a text with an added token in it stays whole."""
+        if not text:
+            return []
+        return [text] if any(token in text for token in self._added) else _WORD.findall(text)
+
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text, packed; null counts as empty."""
-        words = [_WORD.findall(text) if text else [] for text in texts]
+        words = [self._words(text) for text in texts]
         memo = self._memo
-        new = [w for w in set().union(*words) if w not in memo]
-        extra: dict[str, bytes] = {}
+        new = sorted(set().union(*words).difference(memo), key=len)
+        kept = min(max(MEMO_WORDS - len(memo), 0), bisect_right(new, LONGEST_KEPT, key=len))
         for lo in range(0, len(new), 50_000):
             part = new[lo:lo + 50_000]
             for word, found in zip(part, self._tokenizer.encode_batch_fast(
                     part, add_special_tokens=False)):
-                ids = np.array(found.ids, self.dtype).tobytes()
-                (memo if len(memo) < MEMO_WORDS and len(word) <= LONGEST_KEPT else extra)[word] = ids
-        if extra:
-            return [b"".join([memo.get(w) or extra.get(w, b"") for w in text]) for text in words]
-        return [b"".join([memo[w] for w in text]) for text in words]
+                memo[word] = np.array(found.ids, self.dtype).tobytes()
+        out = [b"".join([memo[word] for word in text]) for text in words]
+        for word in new[kept:]:
+            del memo[word]
+        return out
 
 
 @lru_cache(maxsize=2)

@@ -1,6 +1,7 @@
 """Token shards and packed sequences against encoding whole texts."""
 
 import os
+import random
 
 import numpy as np
 import pytest
@@ -23,6 +24,17 @@ def test_words_encode_like_whole_texts(tokenizers_dir, name):
         assert np.frombuffer(ids, encoder.dtype).tolist() == whole.encode(text or "", add_special_tokens=False).ids
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_random_texts_encode_like_whole_texts(tokenizers_dir, name):
+    path, draw = os.path.join(tokenizers_dir, name), random.Random(5)
+    parts = [*"abZé,.'’…²½5_-<|>×中ⅷ \u0301\u2028\u3000\x1c\x85\n\t  ", "'s", "'ll", "<|endoftext|>"]
+    texts = ["".join(draw.choices(parts, k=draw.randint(1, 25))) for _ in range(5000)]
+    encoder, whole = TextEncoder(path), Tokenizer.from_file(path)
+    expected = [np.array(found.ids, encoder.dtype).tobytes()
+                for found in whole.encode_batch(texts, add_special_tokens=False)]
+    assert encoder.encode(texts) == expected
+
+
 def test_wavelet_matrix():
     ids = np.random.default_rng(1).integers(0, 300, 3000).astype(np.uint16)
     stored = WaveletMatrix.from_bytes(WaveletMatrix.build(ids).to_bytes())
