@@ -61,10 +61,15 @@ def jaccard(a_text: Column | str, b_text: Column | str) -> Column:
     return jaccard_of_sets(word_set(a_text), word_set(b_text))
 
 
+# Unicode white space as Python's str.strip() sees it: Java's \s, the Z
+# categories, the separators U+001C to U+001F and NEL (U+0085).
+_OUTER_SPACE = r"[\s\p{Z}\x{1C}-\x{1F}\x{85}]"
+
+
 def strip_space(text: Column | str) -> Column:
     """``text`` without leading and trailing Unicode white space (tabs and
     newlines included); plain ``trim`` removes only the space character."""
-    return F.regexp_replace(_col(text), r"^[\s\p{Z}]+|[\s\p{Z}]+$", "")
+    return F.regexp_replace(_col(text), f"^{_OUTER_SPACE}+|{_OUTER_SPACE}+$", "")
 
 
 def category_names(categories: Column | str) -> Column:

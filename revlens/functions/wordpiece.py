@@ -167,6 +167,20 @@ class PieceEncoder:
         return ids
 
 
+def _split_texts(texts: pd.Series, enc: PieceEncoder, keep: int) -> tuple[list, pd.Series, pd.Series]:
+    """First ``keep`` piece ids, piece count and ``[UNK]`` count of each text; nulls stay null.
+
+    A text that occurs again in the batch, such as a description joined to many
+    reviews, is split once.
+    """
+    place, distinct = pd.factorize(texts)
+    found = [enc.pieces(text) for text in distinct]
+    ids = [None if i < 0 else found[i][:keep] for i in place]
+    n = [None if i < 0 else len(found[i]) for i in place]
+    unknown = [p.count(enc.unk) for p in found]
+    return ids, pd.array(n, dtype="Int32"), pd.array([None if i < 0 else unknown[i] for i in place], dtype="Int32")
+
+
 def pieces(text: Column | str, vocab: Broadcast, keep: int) -> Column:
     """Struct ``(ids, n, unknown)``: the first ``keep`` piece ids of ``text``,
     the number of pieces and the number of ``[UNK]`` pieces (null for null text)."""
@@ -174,59 +188,25 @@ def pieces(text: Column | str, vocab: Broadcast, keep: int) -> Column:
     @F.pandas_udf(PIECES_TYPE)
     def _pieces(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         enc = PieceEncoder(vocab.value)
-        unk = enc.unk
         for texts in batches:
-            ids, ns, unks = [], [], []
-            for t in texts:
-                if t is None or (isinstance(t, float) and pd.isna(t)):
-                    ids.append(None)
-                    ns.append(None)
-                    unks.append(None)
-                    continue
-                p = enc.pieces(t)
-                ids.append(p[:keep])
-                ns.append(len(p))
-                unks.append(sum(1 for i in p if i == unk))
-            yield pd.DataFrame({"ids": ids, "n": pd.array(ns, dtype="Int32"),
-                                "unknown": pd.array(unks, dtype="Int32")})
+            ids, n, unknown = _split_texts(texts, enc, keep)
+            yield pd.DataFrame({"ids": ids, "n": n, "unknown": unknown})
 
-    col = F.col(text) if isinstance(text, str) else text
-    return _pieces(col)
-
-
-PAIR_PIECES_TYPE = T.StructType([T.StructField("a", PIECES_TYPE), T.StructField("b", PIECES_TYPE)])
+    return _pieces(F.col(text) if isinstance(text, str) else text)
 
 
 def pair_pieces(first: Column | str, second: Column | str, vocab: Broadcast, keep: int) -> Column:
-    """Struct ``(a, b)`` of the piece structs of two texts, computed in one Arrow
-    round trip (null members for null texts)."""
+    """Struct ``(ids_a, n_a, ids_b, n_b)`` of the pieces of two texts, computed in one
+    Arrow round trip (null members for null texts)."""
 
-    @F.pandas_udf(PAIR_PIECES_TYPE)
+    @F.pandas_udf("ids_a array<int>, n_a int, ids_b array<int>, n_b int")
     def _pair(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
         enc = PieceEncoder(vocab.value)
-        unk = enc.unk
-
-        def one(texts: pd.Series) -> pd.DataFrame:
-            ids, ns, unks = [], [], []
-            for t in texts:
-                if t is None or (isinstance(t, float) and pd.isna(t)):
-                    ids.append(None)
-                    ns.append(None)
-                    unks.append(None)
-                    continue
-                p = enc.pieces(t)
-                ids.append(p[:keep])
-                ns.append(len(p))
-                unks.append(sum(1 for i in p if i == unk))
-            return pd.DataFrame({"ids": ids, "n": pd.array(ns, dtype="Int32"),
-                                 "unknown": pd.array(unks, dtype="Int32")})
-
         for a, b in batches:
-            yield pd.DataFrame({"a": one(a).to_dict("records"), "b": one(b).to_dict("records")})
+            (ids_a, n_a, _), (ids_b, n_b, _) = _split_texts(a, enc, keep), _split_texts(b, enc, keep)
+            yield pd.DataFrame({"ids_a": ids_a, "n_a": n_a, "ids_b": ids_b, "n_b": n_b})
 
-    ca = F.col(first) if isinstance(first, str) else first
-    cb = F.col(second) if isinstance(second, str) else second
-    return _pair(ca, cb)
+    return _pair(*(F.col(c) if isinstance(c, str) else c for c in (first, second)))
 
 
 def _ints(values) -> Column:
@@ -249,7 +229,7 @@ def pack_single(p: Column, max_len: int, cls_id: int, sep_id: int) -> Column:
     return F.struct(indices.alias("indices"), segments.alias("segments"))
 
 
-def pack_pair(pa: Column, pb: Column, max_len: int, cls_id: int, sep_id: int) -> Column:
+def pack_pair(pa: Column | Mapping[str, Column], pb: Column | Mapping[str, Column], max_len: int, cls_id: int, sep_id: int) -> Column:
     """``[CLS] a [SEP] b [SEP]`` zero-padded to ``max_len``.
 
     With ``n = max_len - 3`` free places and piece counts ``a`` and ``b``, the
@@ -300,8 +280,8 @@ def encode(df: DataFrame, cols: list[str], vocab: Broadcast, specials: Mapping[s
         return tmp.withColumn(out, enc).drop("_pa")
     if len(cols) == 2:
         tmp = df.withColumn("_pp", pair_pieces(cols[0], cols[1], vocab, max_len))
-        pa, pb = F.col("_pp.a"), F.col("_pp.b")
-        enc = F.when(pa.isNotNull() & pb.isNotNull() & pa["n"].isNotNull() & pb["n"].isNotNull(),
+        pa, pb = ({"ids": F.col(f"_pp.ids_{side}"), "n": F.col(f"_pp.n_{side}")} for side in "ab")
+        enc = F.when(pa["n"].isNotNull() & pb["n"].isNotNull(),
                      pack_pair(pa, pb, max_len, cls_id, sep_id))
         return tmp.withColumn(out, enc).drop("_pp")
     raise ValueError("encode takes one text column or a pair")

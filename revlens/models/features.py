@@ -24,8 +24,8 @@ SELECT *, concat(
                   (i, s) -> CASE WHEN i <> 0 THEN concat(CAST(s AS STRING), ':', CAST(i AS STRING)) END),
          t -> t IS NOT NULL),
   filter(transform(sequence(1, greatest(size(features.indices) - 1, 1)),
-                   k -> CASE WHEN features.indices[k] <> 0 AND features.indices[k - 1] <> 0
-                              AND features.segments[k] = features.segments[k - 1]
+                   k -> CASE WHEN get(features.indices, k) <> 0 AND features.indices[k - 1] <> 0
+                              AND get(features.segments, k) = features.segments[k - 1]
                              THEN concat(CAST(features.segments[k] AS STRING), ':',
                                          CAST(features.indices[k - 1] AS STRING), '_',
                                          CAST(features.indices[k] AS STRING)) END),

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.decisions import ad_verdict, sarcasm_verdict
 from .bundle import Bundle
 from .training import class1_probability
 
@@ -52,9 +51,3 @@ def predict_batch(model_fn, input_cols: list[str], seq_len: int, batch_size: int
     udf = predict_batch_udf(model_fn, return_type=T.DoubleType(), batch_size=batch_size,
                             input_tensor_shapes=[[seq_len] for _ in input_cols])
     return udf(*[F.col(c) for c in input_cols])
-
-
-def with_verdict(scored: DataFrame, task: str, p1: str = "p1", out: str = "predict_label") -> DataFrame:
-    """Add the verdict: the more probable class for sarcasm, the 0.4 cut for ads."""
-    v = sarcasm_verdict(p1) if task == "sarcasm" else ad_verdict(p1)
-    return scored.withColumn(out, v)

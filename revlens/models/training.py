@@ -10,9 +10,9 @@ cross-entropy.  Only coefficients and metric rows reach the driver.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field
 
-from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import vector_to_array
@@ -114,25 +114,26 @@ def sarcasm_features(rows: DataFrame, config: TrainConfig, vocab_path: str) -> t
     return encoder, _features(src, encoder, config.width, ["comment_id", "split", "label"])
 
 
-def ad_report(scored: DataFrame) -> DataFrame:
-    """Report of the ad model on both splits at the five cut-offs."""
-    return cutoff_sweep(scored, "target", "p1", SCORE_CUTOFFS, TRUTH_CUTOFF, AD_CLASSES, by=["split"])
+def ad_report(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Report of the ad model on both splits at the five cut-offs, per group of ``by``."""
+    return cutoff_sweep(scored, "target", "p1", SCORE_CUTOFFS, TRUTH_CUTOFF, AD_CLASSES, by=[*by, "split"])
 
 
-def sarcasm_report(scored: DataFrame) -> DataFrame:
-    """Report of the sarcasm model on its test split."""
+def sarcasm_report(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Report of the sarcasm model on its test split, per group of ``by``."""
     test = scored.filter(F.col("split") == "test")
-    return class_report(test, "label", "p1", SARCASM_CLASSES)
+    return class_report(test, "label", "p1", SARCASM_CLASSES, by=by)
 
 
 def stored_features(spark: SparkSession, feats: DataFrame, path: str) -> DataFrame:
-    """Write featurized rows once below ``path`` and read them back, cached.
+    """Write featurized rows once below ``path`` and read them back.
 
-    Every training round scans the features again; reading a written table
-    means a lost executor costs a re-read, not a re-run of the encoder.
+    Every fit and report scans the features again; reading a written table
+    means a lost executor costs a re-read, not a re-run of the encoder.  MLlib
+    caches its own copy for the length of a fit.
     """
     feats.write.parquet(path)
-    return spark.read.parquet(path).persist(StorageLevel.MEMORY_AND_DISK)
+    return spark.read.parquet(path)
 
 
 def task_features(spark: SparkSession, task: str, rows: DataFrame, config: TrainConfig,
@@ -185,23 +186,25 @@ def train_sarcasm(spark: SparkSession, rows: DataFrame, vocabulary: DataFrame, c
 
 
 def history(feats: DataFrame, task: str, rounds: int, reg_param: float) -> DataFrame:
-    """Metrics after each of ``rounds`` training rounds, refitting on cached features.
+    """Metrics after each of ``rounds`` training rounds.
 
     MLlib has no per-iteration callback, so round ``r`` is a fit with
     ``maxIter = r``; this costs one fit per round and is meant for choosing
-    the number of rounds, not for routine training.
+    the number of rounds, not for routine training.  All fitted models score
+    the rows in one pass.
     """
-    out = None
-    train = feats.filter(F.col("split") == "train")
+    scored = feats
     for r in range(1, rounds + 1):
-        if task == "ad":
-            m = fit_soft_target_lr(train, r, reg_param)
-            rep = ad_report(class1_probability(m.transform(feats)))
-        else:
-            m = fit_label_lr(train, r, reg_param)
-            rep = sarcasm_report(class1_probability(m.transform(feats))) \
-                .withColumn("split", F.lit("test")).withColumn("cutoff", F.lit(None).cast("double"))
-        rep = rep.select(F.lit(task).alias("task"), F.lit(r).cast("int").alias("round"), "split", "cutoff",
-                         "report_row", "precision", "recall", "f1", "support", "accuracy", "log_loss")
-        out = rep if out is None else out.unionByName(rep)
-    return out
+        model = fit_task(task, feats, r, reg_param)
+        scored = class1_probability(model.transform(scored), f"_p{r}").drop(
+            "rawPrediction", "probability", "prediction")
+    each = F.explode(F.array(*[F.struct(F.lit(r).alias("round"), F.col(f"_p{r}").alias("p1"))
+                               for r in range(1, rounds + 1)])).alias("_scored")
+    scored = scored.select("split", "target" if task == "ad" else "label", each).select("*", "_scored.*")
+    if task == "ad":
+        report = ad_report(scored, by=["round"])
+    else:
+        report = sarcasm_report(scored, by=["round"]).withColumns(
+            {"split": F.lit("test"), "cutoff": F.lit(None).cast("double")})
+    return report.select(F.lit(task).alias("task"), "round", "split", "cutoff", "report_row", "precision",
+                         "recall", "f1", "support", "accuracy", "log_loss")

@@ -1,4 +1,4 @@
-"""The encoding pipeline stage and model-input projections."""
+"""The encoding pipeline stage."""
 
 from __future__ import annotations
 
@@ -59,13 +59,3 @@ class SequenceEncoder(Transformer, HasInputCols, HasOutputCol,
             tmp = tmp.withColumn(lc, F.lower(F.col(c)))
         out = encode(tmp, lowered, vocab.mapping, vocab.specials, self.getMaxLen(), self.getOutputCol())
         return out.drop(*lowered)
-
-
-def model_inputs(df: DataFrame, features: str = "features", label: str | None = "label",
-                 keep: tuple[str, ...] = ()) -> DataFrame:
-    """Unpack an encoding into ``indices`` and ``segments`` (plus ``label``)."""
-    cols = [*keep, F.col(f"{features}.indices").alias("indices"),
-            F.col(f"{features}.segments").alias("segments")]
-    if label:
-        cols.append(F.col(label))
-    return df.select(*cols)

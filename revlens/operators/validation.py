@@ -12,24 +12,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..constants import AD_ENDPOINT, SARCASM_ENDPOINT
+from ..functions.text import strip_space
 from ..sources.requests import REQUIRED_FIELDS
 
-# Unicode white space as Python's str.strip() sees it: Java's \s, the Z
-# categories, the separators U+001C to U+001F and NEL (U+0085).
-_SPACE = r"[\s\p{Z}\x{1C}-\x{1F}\x{85}]"
 MAX_LABEL_CHARS = 100
 
 
-def strip(text: Column | str) -> Column:
-    """``text`` without leading and trailing Unicode white space."""
-    c = F.col(text) if isinstance(text, str) else text
-    return F.regexp_replace(c, f"^{_SPACE}+|{_SPACE}+$", "")
-
-
 def _field_checks(field: str) -> list[tuple[Column, str]]:
     c = F.col(field)
     return [(c.isNull(), f"missing_{field}"),
-            (strip(c) == F.lit(""), f"blank_{field}"),
+            (strip_space(c) == F.lit(""), f"blank_{field}"),
             (F.instr(c, "\u0000") > 0, f"nul_in_{field}")]
 
 
@@ -52,9 +44,9 @@ def reject_reason(endpoint: str = "endpoint") -> Column:
 def validate(df: DataFrame, endpoint: str = "endpoint") -> DataFrame:
     """Add ``reject_reason``, ``review_stored`` and ``description_stored``."""
     return (df.withColumn("reject_reason", reject_reason(endpoint))
-              .withColumn("review_stored", strip("review"))
+              .withColumn("review_stored", strip_space("review"))
               .withColumn("description_stored",
-                          F.when(F.col(endpoint) == AD_ENDPOINT, strip("description"))))
+                          F.when(F.col(endpoint) == AD_ENDPOINT, strip_space("description"))))
 
 
 def label_fits(label: Column | str) -> Column:

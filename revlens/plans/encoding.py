@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..constants import DEFAULT_SEQ_LEN
@@ -26,13 +26,17 @@ def vocabulary_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_vocabulary_table(Tables(spark, data_dir).vocab_lines)
 
 
-def review_category_rows(reviews: DataFrame, businesses: DataFrame) -> DataFrame:
-    """Distinct reviews with text joined to business rows with categories."""
+def review_category_rows(reviews: DataFrame, businesses: DataFrame, **per_business: Column) -> DataFrame:
+    """Distinct reviews with text joined to business rows with categories.
+
+    ``per_business`` columns are computed on the business rows before the join,
+    so once for each business and not once for each review.
+    """
     r = distinct_by_key(reviews.select("review_id", "business_id", "text")
                         .filter(F.col("text").isNotNull() & F.col("business_id").isNotNull()),
                         "review_id")
     b = businesses.select("business_id", "categories").filter(F.col("categories").isNotNull())
-    return r.join(b, "business_id")
+    return r.join(b.withColumns(per_business) if per_business else b, "business_id")
 
 
 def encode_single(df: DataFrame, col: str, vocab: Vocabulary, max_len: int) -> DataFrame:
@@ -58,20 +62,11 @@ def encode_comments(spark: SparkSession, data_dir: str, max_len: int = DEFAULT_S
 
 
 def encode_review_pairs(spark: SparkSession, data_dir: str, max_len: int = DEFAULT_SEQ_LEN) -> DataFrame:
-    """Every review with its business categories as one fixed-length piece pair.
-
-    Category pieces are computed on the business rows before the join, so a
-    business's description is split once, not once per review.
-    """
+    """Every review with its business categories as one fixed-length piece pair."""
     t = Tables(spark, data_dir)
     vocab = vocabulary(spark, data_dir)
-    r = distinct_by_key(t.reviews.select("review_id", "business_id", "text")
-                        .filter(F.col("text").isNotNull() & F.col("business_id").isNotNull()),
-                        "review_id")
-    b = (t.businesses.select("business_id", "categories").filter(F.col("categories").isNotNull())
-         .withColumn("_pb", pieces("categories", vocab.mapping, max_len)))
-    j = r.join(b, "business_id").withColumn("_pa", pieces("text", vocab.mapping, max_len))
-    out = pack(j, ["_pa", "_pb"], vocab.specials, max_len, "_enc")
+    rows = review_category_rows(t.reviews, t.businesses, _pb=pieces("categories", vocab.mapping, max_len))
+    out = pack(rows.withColumn("_pa", pieces("text", vocab.mapping, max_len)), ["_pa", "_pb"], vocab.specials, max_len, "_enc")
     return out.select("review_id", "business_id", "categories", F.col("_enc.indices").alias("indices"),
                       F.col("_enc.segments").alias("segments"))
 
@@ -83,10 +78,9 @@ def encoded_length_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     c = (t.forum_comments.select("comment").filter(F.col("comment").isNotNull())
          .select(F.lit("comment").alias("kind"), pieces("comment", vocab.mapping, 0)["n"].alias("n"),
                  F.lit(2).alias("framing")))
-    rows = review_category_rows(t.reviews, t.businesses)
+    rows = review_category_rows(t.reviews, t.businesses, _nb=pieces("categories", vocab.mapping, 0)["n"])
     p = rows.select(F.lit("review_pair").alias("kind"),
-                    (pieces("text", vocab.mapping, 0)["n"] + pieces("categories", vocab.mapping, 0)["n"])
-                    .alias("n"), F.lit(3).alias("framing"))
+                    (pieces("text", vocab.mapping, 0)["n"] + F.col("_nb")).alias("n"), F.lit(3).alias("framing"))
     both = c.unionByName(p)
     return both.groupBy("kind").agg(
         F.count(F.lit(1)).alias("texts"),

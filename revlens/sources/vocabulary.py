@@ -63,7 +63,7 @@ _LOADED: dict[str, Vocabulary] = {}
 
 def load_vocabulary(spark: SparkSession, path: str) -> Vocabulary:
     """The broadcast vocabulary stored as a ``(token, token_id)`` Parquet table at ``path``."""
-    key = f"{id(spark.sparkContext)}:{path}"
+    key = f"{spark.sparkContext.applicationId}:{path}"
     if key not in _LOADED:
         _LOADED[key] = broadcast_vocabulary(spark, spark.read.parquet(path))
     return _LOADED[key]
