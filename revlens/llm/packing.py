@@ -1,6 +1,6 @@
 """Packing documents into training sequences along a space-filling curve.
 
-Documents with similar words get nearby keys on a Hilbert curve.  Laying all
+Documents with similar tokens get nearby keys on a Hilbert curve.  Laying all
 texts end to end in that order and cutting at the sequence length puts related
 documents side by side and leaves padding only where a partition ends.
 """
@@ -8,6 +8,7 @@ documents side by side and leaves padding only where a partition ends.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from revlens.llm.text import Fingerprints, blocks, text_bytes, word_bounds
+from revlens import workspace
 from revlens.llm.tokens import encoder
 
 AXES = 3
@@ -48,32 +49,23 @@ def hilbert_keys(points: np.ndarray, bits: int) -> np.ndarray:
     return key
 
 
-def curve_keys(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Hilbert key of each text: its hashed words projected at random to a few axes."""
-    starts, ends, first = word_bounds(data, offsets)
-    words = Fingerprints(data).windows(starts, ends)
-    counts = np.diff(first)
-    points = np.empty((len(counts), AXES))
-    for axis in range(AXES):
-        part = (words >> np.uint64(21 * axis)).astype(np.int64) & 0xFFFF
-        sums = np.concatenate([[0], np.cumsum(part - 32768)])
-        points[:, axis] = (sums[first[1:]] - sums[first[:-1]]) / np.sqrt(np.maximum(counts, 1))
-    # The sums are close to normal; a logistic curve spreads them over the whole axis.
-    scaled = 1 / (1 + np.exp(-1.7 * points / (65536 / np.sqrt(12))))
-    return hilbert_keys(np.minimum(scaled * (1 << AXIS_BITS), (1 << AXIS_BITS) - 1), AXIS_BITS)
+@lru_cache(maxsize=1)
+def _directions() -> np.ndarray:
+    """A random number between -32768 and 32767 for each axis and hashed token id."""
+    return np.random.default_rng(41).integers(-32768, 32768, (AXES, 1 << 16), np.int32)
 
 
-def add_curve_key(docs: DataFrame, text_col: str, key_col: str) -> DataFrame:
-    """Add the Hilbert key of each text; null texts count as empty."""
-    def keys(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for column in batches:
-            data, offsets = text_bytes(column)
-            yield pa.array(np.concatenate([np.zeros(0, np.int64)] + [
-                curve_keys(data[offsets[lo]:offsets[hi]], offsets[lo:hi + 1] - offsets[lo])
-                for lo, hi in blocks(offsets)]))
+def curve_keys(ids: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Hilbert key of each text: its hashed token ids projected at random to a few axes.
 
-    keys.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
-    return docs.withColumn(key_col, F.arrow_udf(keys, "long")(F.col(text_col)))
+    The texts lie end to end in ``ids``, and none is without a token.
+    """
+    counts = np.diff(np.append(starts, len(ids)))
+    hashed = ids & ids.dtype.type(0xFFFF)
+    points = np.stack([np.add.reduceat(axis[hashed], starts, dtype=np.int64) for axis in _directions()], axis=1)
+    # The sums are close to normal; a logistic curve spreads them over the whole axis.
+    scaled = 1 / (1 + np.exp(-1.7 * points / np.sqrt(counts)[:, None] / (65536 / np.sqrt(12))))
+    return hilbert_keys(np.minimum(scaled * (1 << AXIS_BITS), (1 << AXIS_BITS) - 1), AXIS_BITS)
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, length: int = 2048, end_id: int = 1,
@@ -85,21 +77,33 @@ def pack_documents(docs: DataFrame, tokenizer: str, length: int = 2048, end_id:
     32-bit integers.  Every document ends with ``end_id``, so null and empty
     texts are one token.  Repeated rows are packed as often as they occur, and an
     empty table gives an empty result.  Only the last sequence of a partition is
-    shorter than ``length``.
+    shorter than ``length``.  Texts are encoded once, before they are sorted:
+    their ids take less room than the texts.
     """
     kind = dict(docs.dtypes)[id_col]
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def encode_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(tokenizer)
         end = np.array([end_id], encode.dtype).tobytes()
+        for batch in batches:
+            for lo in range(0, len(batch), ENCODE_ROWS):
+                part = batch.slice(lo, ENCODE_ROWS)
+                packed = [ids + end for ids in encode.encode(part.column(1).to_pylist())]
+                sizes = np.array([len(ids) for ids in packed]) // encode.dtype.itemsize
+                keys = curve_keys(np.frombuffer(b"".join(packed), encode.dtype), np.cumsum(sizes) - sizes)
+                yield pa.RecordBatch.from_arrays(
+                    [part.column(0), pa.array(keys), pa.array(sizes), pa.array(packed, pa.binary())],
+                    ["id", "curve_key", "n", "tokens"])
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sequence, filled = TaskContext.get().partitionId() << 32, 0
         for batch in batches:
             for lo in range(0, len(batch), ENCODE_ROWS):
                 part = batch.slice(lo, ENCODE_ROWS)
                 rows = []
-                for row, packed in enumerate(encode.encode(part.column(1).to_pylist())):
-                    ids = np.frombuffer(packed + end, encode.dtype).astype("<u4").tobytes()
-                    total, start = len(ids) // 4, 0
+                for row, (total, packed) in enumerate(zip(part.column(1).to_pylist(), part.column(2).to_pylist())):
+                    ids = np.frombuffer(packed, f"<u{len(packed) // total}").astype("<u4").tobytes()
+                    start = 0
                     while start < total:
                         size = min(length - filled, total - start)
                         rows.append((row, start, size, ids[4 * start:4 * (start + size)], total,
@@ -112,9 +116,9 @@ def pack_documents(docs: DataFrame, tokenizer: str, length: int = 2048, end_id:
                     [part.column(0).take(pa.array(row)), *map(pa.array, rest)],
                     [id_col, "start", "length", "tokens", "doc_tokens", "sequence_id", "offset"])
 
-    key = "_curve_key"
-    return (add_curve_key(docs.select(id_col, text_col), text_col, key)
-            .repartitionByRange(key, id_col).sortWithinPartitions(key, id_col)
-            .select(id_col, text_col)
+    encoded = workspace.materialize(docs.sparkSession, docs.select(id_col, text_col).mapInArrow(
+        encode_texts, f"id {kind}, curve_key long, n long, tokens binary"), "encoded_texts")
+    return (encoded.repartitionByRange("curve_key", "id").sortWithinPartitions("curve_key", "id")
+            .select("id", "n", "tokens")
             .mapInArrow(pack, f"{id_col} {kind}, start long, length long, tokens binary,"
                               " doc_tokens long, sequence_id long, offset long"))
