@@ -3,8 +3,8 @@
 A text is its set of five-word shingles, each weighted by how often it occurs in
 the text and how rare its words are in the corpus.  A consistent weighted sample
 of two texts agrees with the probability of their weighted Jaccard similarity.
-Texts that agree on a whole band of samples are candidates, and each candidate
-pair is verified by its exact similarity.
+Texts that agree on a whole band of samples are candidates.  Every candidate pair
+that is not yet linked by way of others is judged by its exact similarity.
 """
 
 from __future__ import annotations
@@ -20,12 +20,16 @@ from pyspark.sql import functions as F
 from revlens import workspace
 from revlens.llm.components import connected_components
 from revlens.llm.text import Fingerprints, blocks, mix, text_bytes, word_bounds
+from revlens.llm.vector_dedup import local_hubs
 
 SHINGLE = 5
 BANDS = 12
 BAND_ROWS = 4
 RAREST = 1_000  # a word in fewer than one text in so many counts as being in one in so many
 PAIR_ROWS = 256
+BLOCK_BYTES = 1 << 21  # texts compared with each other at once
+ROW_BYTES = 1 << 11  # what a text counts in a block besides its length
+COLUMNS = 1 << 11
 SAMPLE_BYTES = 1 << 18  # texts sampled at once, few enough for a processor's cache
 
 
@@ -147,6 +151,82 @@ def similarity(a, b, common: tuple) -> np.ndarray:
     return shared / np.maximum(totals[0] + totals[1] - shared, 1e-12)
 
 
+def similarities(a, b, common: tuple) -> np.ndarray:
+    """Weighted Jaccard similarity of each text of ``a`` (rows) with each of ``b`` (columns).
+
+    A shingle's weights are cut into steps, so that the smaller of two weights is
+    the sum of the steps both texts reach, and a matrix product adds these up.
+    """
+    sides = [shingles(*text_bytes(column), common) for column in (a, b)]
+    totals = [np.bincount(text, weights, len(column)) for (text, _, weights), column in zip(sides, (a, b))]
+    second = np.repeat([False, True], [len(side[0]) for side in sides])
+    text, prints, weights = (np.concatenate(x) for x in zip(*sides))
+    order = np.lexsort((weights, prints))
+    text, prints, weights, second = text[order], prints[order], weights[order], second[order]
+    new = np.append(True, prints[1:] != prints[:-1])[:len(prints)]
+    step = new | np.append(True, weights[1:] != weights[:-1])[:len(prints)]
+    heights = np.where(new, weights, weights - np.append(0, weights[:-1]))[step]
+    last = np.cumsum(step) - 1
+    first = last[new][np.cumsum(new) - 1]
+    reached = last - first + 1
+    entry = np.repeat(np.arange(len(text)), reached)
+    column = np.arange(len(entry)) - np.repeat(np.cumsum(reached) - reached - first, reached)
+    text, second = text[entry], second[entry]
+    both = np.isin(np.arange(len(heights)), column[second]) & np.isin(np.arange(len(heights)), column[~second])
+    shared = np.zeros((len(a), len(b)))
+    order = np.argsort(column, kind="stable")
+    order = order[both[column[order]]]
+    text, second, column, heights = text[order], second[order], (np.cumsum(both) - 1)[column[order]], heights[both]
+    for lo in range(0, len(heights), COLUMNS):
+        part = slice(*np.searchsorted(column, (lo, lo + COLUMNS)))
+        left, right = (np.zeros((n, COLUMNS)) for n in shared.shape)
+        row, at, other = text[part], column[part] - lo, second[part]
+        left[row[~other], at[~other]] = heights[lo + at[~other]]
+        right[row[other], at[other]] = 1
+        shared += left @ right.T
+    return shared / np.maximum(totals[0][:, None] + totals[1] - shared, 1e-12)
+
+
+def links_between(spark: SparkSession, members: DataFrame, text: DataFrame, common, threshold: float) -> DataFrame:
+    """Links (a, b) that join the groups of texts which agree on a band and are near.
+
+    ``members`` has rows (band, key, rep, size, group), ``text`` the texts by id, and
+    ``common`` is a broadcast of the common words.  Texts of one group are not
+    compared: a group larger than a block has blocks of its own, which meet only
+    other groups.  Each pair of blocks gives at most one link per text.
+    """
+    bucket = ["band", "key"]
+    mixed = members.groupBy(*bucket).agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low <> high")
+    members = workspace.materialize(spark, members.join(mixed.select(*bucket), bucket), "unlinked_texts")
+    sizes = members.groupBy(*bucket, "group").agg(F.sum(F.col("size") + ROW_BYTES).alias("bytes"))
+    large = F.col("bytes") > BLOCK_BYTES
+    shared_blocks = sizes.where(~large).groupBy(*bucket).agg(F.ceil(F.sum("bytes") / BLOCK_BYTES).alias("n"))
+    block = F.when(large, F.xxhash64("group", F.pmod(F.xxhash64("rep"), F.ceil(F.col("bytes") / BLOCK_BYTES)))
+                   ).otherwise(F.pmod(F.xxhash64("group"), F.col("n")))
+    packed = workspace.materialize(
+        spark, members.join(sizes, [*bucket, "group"]).join(shared_blocks, bucket, "left")
+        .select(*bucket, "rep", "group", F.when(large, F.col("group")).alias("sole"), block.alias("block"))
+        .join(text, F.col("rep") == F.col("id"))
+        .groupBy(*bucket, "sole", "block").agg(F.collect_list(F.struct("group", "text")).alias("texts")), "text_blocks")
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for left, right in zip(batch.column("texts"), batch.column("texts2")):
+                groups = pa.concat_arrays([side.values.field("group") for side in (left, right)]).dictionary_encode()
+                codes = groups.indices.to_numpy().astype(np.int64)
+                a, b = codes[:len(left)], codes[len(left):]
+                close = similarities(left.values.field("text"), right.values.field("text"), common.value) >= threshold
+                hubs = np.concatenate(local_hubs(close & (a[:, None] != b), a, b))
+                ends = np.unique(np.stack([codes, hubs])[:, codes != hubs], axis=1)
+                yield pa.RecordBatch.from_arrays([groups.dictionary.take(pa.array(end)) for end in ends], ["a", "b"])
+
+    kind = dict(members.dtypes)["group"]
+    other = packed.select(*bucket, *[F.col(c).alias(c + "2") for c in ("sole", "block", "texts")])
+    return (packed.join(other, bucket).where("block <= block2 and coalesce(sole <> sole2, true)")
+            .repartition(F.xxhash64(*bucket, "block", "block2")).select("texts", "texts2")
+            .mapInArrow(compare, f"a {kind}, b {kind}"))
+
+
 def near_duplicates(spark: SparkSession, docs: DataFrame, threshold: float = 0.8,
                     id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Group texts whose weighted Jaccard similarity is at least ``threshold``.
@@ -154,9 +234,10 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, threshold: float = 0.8
     Returns one row per input row: (``id_col``, group_id, kept), where group_id is
     the smallest id reachable by links and kept marks that row.  Equal texts are
     grouped without comparison.  Null, empty and blank texts stay alone, and rows
-    with a null id are left out.  Members of a band are paired with two leaders
-    picked anew in each band, so a group's pairs grow with its size and not with
-    its square, and links missed in one band are found in others.
+    with a null id are left out.  Texts that agree on a band are first paired with
+    two leaders picked anew in each band, which joins most groups by few pairs.
+    Then all other pairs of a band whose texts are still in different groups are
+    compared in blocks.
     """
     common = common_words(docs, text_col)
     shared = spark.sparkContext.broadcast(common)
@@ -171,13 +252,15 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, threshold: float = 0.8
     sign.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
     signed = workspace.materialize(spark, docs.where(F.col(id_col).isNotNull()).select(
         F.col(id_col).alias("id"), F.md5(text_col).alias("digest"),
+        F.octet_length(text_col).cast("long").alias("size"),
         F.arrow_udf(sign, "array<bigint>")(F.col(text_col)).alias("bands")), "signatures")
     texts = (signed.where("bands is not null").groupBy("digest")
-             .agg(F.min("id").alias("rep"), F.first("bands").alias("bands")))
-    banded = texts.select("rep", F.posexplode("bands").alias("band", "key"))
+             .agg(F.min("id").alias("rep"), F.first("bands").alias("bands"), F.first("size").alias("size")))
+    banded = texts.select("rep", "size", F.posexplode("bands").alias("band", "key"))
     draw = F.xxhash64("rep", "band")
     leaders = (banded.groupBy("band", "key")
-               .agg(F.min_by("rep", draw).alias("one"), F.max_by("rep", draw).alias("two"))
+               .agg(F.min_by("rep", draw).alias("one"), F.max_by("rep", draw).alias("two"),
+                    F.count("*").alias("n"))
                .where("one <> two"))
     pairs = (banded.join(leaders, ["band", "key"])
              .select("rep", F.explode(F.array("one", "two")).alias("leader")).where("rep <> leader")
@@ -197,8 +280,14 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, threshold: float = 0.8
              .join(text.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
              .select("a", "b", "text_a", "text_b").mapInArrow(verify, f"a {kind}, b {kind}"))
     groups = connected_components(spark, links)
-    members = texts.select("digest", "rep").join(
-        groups, F.col("rep") == F.col("id"), "left").select("digest", F.coalesce("component", "rep").alias("group"))
+    unled = (banded.join(leaders.where("n > 3"), ["band", "key"]).where("rep <> one and rep <> two")
+             .join(groups, F.col("rep") == F.col("id"), "left")
+             .select("band", "key", "rep", "size", F.coalesce("component", "rep").alias("group")))
+    joined = connected_components(spark, links_between(spark, unled, text, shared, threshold))
+    joined = joined.select(F.col("id").alias("component"), F.col("component").alias("joined"))
+    members = (texts.select("digest", "rep").join(groups, F.col("rep") == F.col("id"), "left")
+               .select("digest", F.coalesce("component", "rep").alias("component"))
+               .join(joined, "component", "left").select("digest", F.coalesce("joined", "component").alias("group")))
     group = F.when(F.col("bands").isNull(), F.col("id")).otherwise(F.coalesce("group", "id"))
     return (signed.join(members, "digest", "left")
             .select(F.col("id").alias(id_col), group.alias("group_id"), (group == F.col("id")).alias("kept")))

@@ -3,10 +3,11 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from revlens.llm.components import connected_components
-from revlens.llm.near_dedup import near_duplicates
+from revlens.llm.near_dedup import common_words, near_duplicates, similarities, similarity
 from revlens.llm.vector_dedup import near_duplicate_vectors
 from revlens.llm.vptree import nearest
 
@@ -77,3 +78,26 @@ def test_near_duplicate_texts(spark):
     groups = {r["doc_id"]: r["group_id"] for r in found.collect()}
     want = {i: i for i, _ in rows} | {100 + i: i for i in range(10)} | {300: 0, 305: 304}
     assert groups == want
+
+
+def test_close_pairs_among_texts_of_one_template(spark):
+    rng = random.Random(6)
+
+    def changed(words, places):
+        return [f"n{rng.randrange(10**9)}" if i in places else word for i, word in enumerate(words)]
+
+    template = [f"t{i}" for i in range(300)]
+    rows = []
+    for pair in range(200):  # forms filled in differently, each sent twice with two small changes
+        places = rng.sample(range(0, 300, 6), 6)
+        form = changed(template, places[:4])
+        rows += [(2 * pair + i, " ".join(changed(form, places[4 + i:5 + i]))) for i in range(2)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    texts = pa.array([text for _, text in rows])
+    near = similarities(texts, texts, common_words(docs, "text"))
+    i, j = np.triu_indices(len(rows), 1)
+    assert np.abs(near[i, j] - similarity(texts.take(pa.array(i)), texts.take(pa.array(j)),
+                                          common_words(docs, "text"))).max() < 1e-9
+    want = components(range(len(rows)), [(a, b) for a, b in zip(i.tolist(), j.tolist()) if near[a, b] >= 0.8])
+    assert len(set(want.values())) > 150
+    assert {r["doc_id"]: r["group_id"] for r in near_duplicates(spark, docs).collect()} == want
