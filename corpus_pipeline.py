@@ -15,8 +15,15 @@ from revlens.llm import langid, mixing, near_dedup, packing, queries, secret_sca
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop texts in no recognisable language, and fill in missing languages."""
-    found = langid.identify(docs, langid.fit_language_model(docs))
+    """Drop texts in no recognisable language, and fill in missing languages.
+
+    If no document names its language, there is none to recognise, and only
+    texts without a letter are dropped.
+    """
+    model = langid.fit_language_model(docs)
+    if not model.languages:
+        return docs.where(langid.has_letter(F.col("text")))
+    found = langid.identify(docs, model)
     return (found.where(F.col("lang_pred") != langid.UNKNOWN)
             .withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns))
 
