@@ -14,10 +14,17 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Sixteen or more key characters with a digit among them, or what is assigned to a password.
+# What precedes a value given to a name that speaks of credentials, as in DB_PASS= or "api_key": .
+NAMED = (r"""(?i:pass|pwd|secret|token|key|credential)[\w.-]{0,30}["']?\]?[ \t]{0,3}(?:=>|[:=]{1,2}|>)[ \t]{0,3}""")
+# What precedes the password of a URL.
+IN_URL = r"""://[^\s/:@"']{0,100}:"""
 _KEY = "[A-Za-z0-9+/_-]"
-CANDIDATE = (rf"(?<!{_KEY})(?=[A-Za-z+/_-]*[0-9]){_KEY}{{16,}}={{0,2}}"
-             r"""|(?<=(?i:password|passwd)["']?[ \t]{0,2}[:=][ \t]{0,2}["']?)[^\s"':=]{6,}""")
+# The password of a URL, a quoted or bare value given to such a name, or sixteen or more key characters.
+# The short look behind comes first because it rules out most places at little cost.
+CANDIDATE = (rf"""(?<=:)(?<={IN_URL})[^\s/"']+(?=@)"""
+             rf"""|(?<=[:=> \t]")(?<={NAMED}")[^"\r\n]+|(?<=[:=> \t]')(?<={NAMED}')[^'\r\n]+"""
+             rf"""|(?<=[:=>][ \t]{{0,3}})(?<={NAMED})(?:(?!</)[^\s"'])*(?!</)[^\s"',;:=]"""
+             rf"""|(?<!{_KEY})(?=[+/_-]*[A-Za-z0-9]){_KEY}{{16,}}(?:={{1,2}}(?![\w"'=]))?""")
 
 # Words that names, paths and placeholders are made of.
 DICTIONARY = ("access", "account", "admin", "api", "build", "change", "client", "config", "data", "demo",
@@ -30,8 +37,10 @@ HARMLESS_WORDS = "commit|revision|checksum|digest|sha1|sha256|md5|hash|uuid|orde
 NEAR = 40
 # How keys of well-known services begin.
 ISSUED_PREFIXES = "^(AKIA|ASIA|AIza|gh[opsu]_|glpat-|xox[abp]-|sk[-_])"
-FEATURES = ["length", "transitions", "kinds", "distinct", "digits", "dictionary", "path", "assigned",
-            "credential_near", "harmless_near", "issued"]
+# Code, references and settings that stand where a credential could.
+PLACEHOLDER = r"^[<$%{\[(*]|[(\[{]|^(?i:true|false|null|none|nil|undefined|required|optional|changeme|x+)$"
+FEATURES = ["length", "transitions", "kinds", "distinct", "digits", "vowels", "dictionary", "path", "placeholder",
+            "assigned", "named", "spaced", "in_url", "credential_near", "harmless_near", "issued"]
 MASK = "[secret]"
 
 
@@ -46,7 +55,8 @@ def find_candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
              .select(F.col(id_col).alias("id"), F.regexp_extract_all(text, pattern, F.lit(0)).alias("values"),
                      F.split(text, CANDIDATE, -1).alias("between")))
     rows = found.select("id", F.posexplode(F.transform("values", lambda value, i: F.struct(
-        value.alias("value"), F.get("between", i).alias("before"),
+        value.alias("value"),
+        F.concat(F.when(i > 0, F.get("values", i - 1)).otherwise(""), F.get("between", i)).alias("before"),
         F.substring(F.get("between", i + 1), 1, NEAR).alias("after"),
         (F.aggregate(F.slice("between", 1, i + 1), F.lit(0), lambda n, x: n + F.length(x))
          + F.aggregate(F.slice("values", 1, i), F.lit(0), lambda n, x: n + F.length(x))).alias("start"))))
@@ -71,9 +81,14 @@ def add_features(findings: DataFrame) -> DataFrame:
         "kinds": kinds.cast("double"),
         "distinct": F.size(F.array_distinct(F.split(value, ""))) / length,
         "digits": share("[0-9]", value),
+        "vowels": share("[aeiouAEIOU]", value),
         "dictionary": share("|".join(DICTIONARY), F.lower(value)),
         "path": value.rlike(r"^[\w.-]*(/[\w.-]+){2,}/?$").cast("double"),
+        "placeholder": value.rlike(PLACEHOLDER).cast("double"),
         "assigned": before.rlike(r"""[:=]\s*["']?$""").cast("double"),
+        "named": before.rlike(rf"""{NAMED}["']?$""").cast("double"),
+        "spaced": before.rlike(r"[ \t]$").cast("double"),
+        "in_url": before.rlike(f"{IN_URL}$").cast("double"),
         "credential_near": before.rlike(CREDENTIAL_WORDS).cast("double"),
         "harmless_near": F.concat_ws(" ", before, F.lower("after")).rlike(HARMLESS_WORDS).cast("double"),
         "issued": value.rlike(ISSUED_PREFIXES).cast("double")}
@@ -88,25 +103,51 @@ def starter_findings(spark: SparkSession, each: int = 150) -> DataFrame:
     it, or replace it, as they come in.
     """
     hexed, coded = "sha2(id, 256)", "regexp_replace(base64(unhex(sha2(id, 512))), '[=]', '')"
-    kinds = [
-        (f"left({hexed}, 40)", "token = \"", "\"", 1), (f"upper(left({hexed}, 40))", "TOKEN = \"", "\"!!", 1),
-        (f"left({hexed}, 32)", "the api_key: ", "", 1), (f"left({coded}, 40)", "secret_access_key = ", "", 1),
-        (f"left({coded}, 24)", "auth bearer ", "", 1), (f"left({coded}, 12)", "password = \"", "\"", 1),
-        (f"concat('key-', left({hexed}, 28))", "credentials: ", "", 1),
-        (f"concat('AKIA', upper(left({hexed}, 16)))", "of the and ", " with", 1),
-        (f"left({hexed}, 18)", "and password=", " with", 1),
-        (f"left({hexed}, 40)", "fixed in commit ", " last week", 0), (hexed, "sha256 checksum ", "", 0),
-        (f"translate(left({hexed}, 16), 'abcdef', '012345')", "the order of ", " came", 0),
-        (f"translate(left({hexed}, 16), 'abcdef', '987654')", "of the and ", " with", 0),
-        (f"concat('static/image/page', left({hexed}, 2), '/index')", "see ", "", 0),
-        ("concat('your-token-here-', length(id))", "token = \"", "\"", 0),
-        ("'example-password-123'", "password: ", "", 0),
-        (f"concat('version-main-build-', ascii({hexed}))", "name = ", "", 0)]
+    letters = f"regexp_replace({coded}, '[^A-Za-z]', '')"
+    digits = f"translate({hexed}, 'abcdef', '987654')"
+
+    def one_of(*options: str) -> str:
+        chosen = ", ".join("'" + option.replace("'", "\\'") + "'" for option in options)
+        return f"element_at(array({chosen}), 1 + cast(pmod(xxhash64(id, {len(options)}), {len(options)}) as int))"
+
+    word = one_of("winter", "Dragon", "monkey", "Falcon", "coffee", "Purple", "rocket", "Berlin", "tiger", "Maple", "soccer")
+    plain = one_of("the", "to", "is", "a", "required", "you", "important", "never", "success", "that", "for", "people",
+                   "patience", "location", "we", "hard", "it", "what", "string", "practice", "and", "der", "les")
+    quoted = one_of('password = "', 'db_passwd: "', '"client_secret": "', '"pwd": "', 'API_TOKEN="', "api_key = '",
+                    "secret => '", "'access_key': '")
+    bare = one_of("PGPASSWORD=", "export APP_PASS=", "pwd=", "auth_token=", "secret_key=", "password=", "api.key=",
+                  "<password>", "SMTP_PASS=", "client_secret=")
+    spaced = one_of("password: ", "api_key: ", "token = ", "secret: ", "admin_pwd: ", "access_key = ", "passwd = ")
+    url = one_of("mysql://app:", "see https://bob:", "redis://:", "amqp://svc:", "mongodb://root:")
+    prose = one_of("", "we saw ", "and then the ", "it was called ", "nach dem ", "about ", "with a very ")
+    harmless = one_of("fixed in commit ", "sha256 checksum ", "md5 of the file: ", "revision ", "digest=", "uuid: ",
+                      "order ", "invoice no. ")
+    length = "12 + cast(pmod(xxhash64(id), 37) as int)"
+    short = f"concat({word}, left({digits}, 1 + cast(pmod(xxhash64(id), 4) as int)), {one_of('', '!', '', '#x', '$')})"
+    kinds = [(value, before, 1) for before in (quoted, bare, spaced, url) for value in (
+        f"left({hexed}, {length})", f"left({coded}, {length})", f"left({letters}, {length})", short,
+        f"left({coded}, 8)")]
+    kinds += [(word, before, 1) for before in (quoted, bare, url)]
+    kinds += [(f"concat('AKIA', upper(left({hexed}, 16)))", prose, 1), (f"concat('ghp_', left({letters}, 36))", prose, 1),
+              (f"left({coded}, 40)", one_of("auth bearer ", "credentials ", "my private key is ", "the token "), 1)]
+    long_words = one_of("internationalization", "Geschwindigkeitsbegrenzung", "state-of-the-art-design", "----------a",
+                        "responsibilities/duties", "counterrevolutionaries", "Bundesverfassungsgericht", "once-in-a-lifetime",
+                        "incomprehensibilities", "anticonstitutionnellement", "get_user_by_name_or_id")
+    kinds += [(f"left({hexed}, 40)", harmless, 0), (hexed, harmless, 0), (f"left({digits}, 16)", harmless, 0),
+              (f"left({digits}, 16)", prose, 0), (f"left({digits}, 18)", prose, 0), (long_words, prose, 0),
+              (long_words, prose, 0), (f"concat('static/image/page', left({hexed}, 2), '/index')", prose, 0),
+              (f"concat('version-main-build-', ascii({hexed}))", "'name = '", 0),
+              (plain, one_of("the key: ", "the secret: ", "password: ", "a token: ", "passage: ", "monkey: "), 0),
+              (plain, one_of("the key: ", "one secret: ", "key = ", "keyword: ", "compass: "), 0),
+              (f"left({digits}, 1 + cast(pmod(xxhash64(id), 4) as int))", one_of("max_tokens=", "tokens: ", "key: ", "passes = "), 0)]
+    kinds += [(one_of("your-token-here-1", "example-password-123", "<your-key>", "${SECRET}", "os.environ[", "getpass()",
+                      "None", "true", "changeme", "xxxxxxxx", "{{ password }}", "insert-key-here", "test-value"), before, 0)
+              for before in (quoted, bare, spaced)]
     rows = spark.range(each).withColumn("id", F.col("id").cast("string"))
-    options = F.array(*[F.struct(F.expr(value.replace("id", f"concat(id, '/{i}')")).alias("value"),
-                                 F.lit(before).alias("before"), F.lit(after).alias("after"),
-                                 F.lit(float(label)).alias("is_secret"))
-                        for i, (value, before, after, label) in enumerate(kinds)])
+    options = F.array(*[F.struct(F.expr(value.replace("(id", f"(concat(id, '/{i}')")).alias("value"),
+                                 F.expr(before.replace("(id", f"(concat(id, '/{i}')")).alias("before"),
+                                 F.lit(" ").alias("after"), F.lit(float(label)).alias("is_secret"))
+                        for i, (value, before, label) in enumerate(kinds)])
     return rows.select(F.inline(options))
 
 
