@@ -173,10 +173,16 @@ def scan_secrets(docs: DataFrame, forest: RandomForestClassificationModel, id_co
 
 def mask_secrets(docs: DataFrame, forest: RandomForestClassificationModel, id_col: str = "doc_id",
                  text_col: str = "text") -> DataFrame:
-    """Replace every secret in the texts by ``MASK``; all rows and other text stay."""
-    secrets = (scan_secrets(docs, forest, id_col, text_col).where("is_secret")
-               .groupBy(F.col(id_col).alias("_secret_of")).agg(F.collect_set("value").alias("_secrets")))
-    masked = F.aggregate("_secrets", F.col(text_col), lambda text, secret: F.replace(text, secret, F.lit(MASK)))
-    return (docs.join(secrets, docs[id_col].eqNullSafe(F.col("_secret_of")), "left")
+    """Replace every secret in the texts by ``MASK`` where it was found; all rows and other text stay."""
+    # The text's hash tells apart rows that share an id.
+    keyed = docs.withColumn("_row", F.struct(F.col(id_col), F.md5(text_col)))
+    secrets = (scan_secrets(keyed, forest, "_row", text_col).where("is_secret")
+               .groupBy(F.col("_row").alias("_secret_of"))
+               .agg(F.sort_array(F.collect_set(F.struct("start", F.length("value").alias("length"))), False)
+                    .alias("_secrets")))
+    # From the last to the first, so that the places of those still to come stay right.
+    masked = F.aggregate("_secrets", F.col(text_col), lambda text, secret: F.overlay(
+        text, F.lit(MASK), secret["start"] + 1, secret["length"]))
+    return (keyed.join(secrets, F.col("_row") == F.col("_secret_of"), "left")
             .withColumn(text_col, F.when(F.col("_secrets").isNull(), F.col(text_col)).otherwise(masked))
             .select(*docs.columns))
