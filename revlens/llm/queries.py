@@ -6,17 +6,19 @@ digests of its operator's output, so that large results can be compared.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens import workspace
-from revlens.llm import (byte_dedup, langid, mixing, near_dedup, packing, passage_dedup, secret_scan,
-                         vector_dedup, vptree, wavelet)
+from revlens.llm import (byte_dedup, langid, mixing, near_dedup, packing, passage_dedup, resampling,
+                         secret_scan, sentence_pieces, vector_codes, vector_dedup, vptree, wavelet)
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
+PIECE_TOKENIZER = "piece_bpe_32k.model"
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,3 +100,26 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     return secret_scan.scan_secrets(documents(spark, data_dir), forest).select(
         "doc_id", "start", F.length("value").alias("length"), F.sha2("value", 256).alias("value_sha256"),
         "score", "is_secret")
+
+
+def piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode all documents as sentencepiece ids, decode them again, and give a digest of both."""
+    found = sentence_pieces.encode_texts(documents(spark, data_dir), tokenizer_file(PIECE_TOKENIZER))
+    return found.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+                        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def compressed_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Code all vectors in 16 bytes each, with the error of every vector and of all with its label."""
+    coded = vector_codes.encode_vectors(embeddings(spark, data_dir), keep=("label",))
+    digest = hashlib.sha256(",".join(map(str, coded.codebooks.ravel().tolist())).encode()).hexdigest()
+    by_label = coded.rows.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    return coded.rows.join(by_label, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error",
+        F.lit(digest).alias("codebooks_sha256"))
+
+
+def benchmark_like_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weigh all documents by their likeness to the benchmark texts, and draw a quarter of the longer ones."""
+    return resampling.resample(documents(spark, data_dir), spark.read.parquet(f"{data_dir}/benchmark.parquet"))
