@@ -96,22 +96,24 @@ def fit_label_lr(train: DataFrame, rounds: int, reg_param: float, features: str
     return lr.fit(train.withColumn("_y", F.col(label).cast("double")))
 
 
-def ad_features(rows: DataFrame, config: TrainConfig, vocab_path: str) -> tuple[SequenceEncoder, DataFrame]:
-    """Split and featurize complete labelled pairs (``text, categories, target``)."""
+def ad_features(rows: DataFrame, config: TrainConfig, vocab_path: str,
+                keep: Sequence[str] = ()) -> tuple[SequenceEncoder, DataFrame]:
+    """Split and featurize complete labelled pairs (``text, categories, target``), with any ``keep`` columns."""
     keyed = rows.withColumn("_key", row_key(["text", "categories", "label"]))
     split = assign_split(keyed, AD_SPLIT, config.seed, key="_key")
     src = split.withColumnRenamed("text", "review").withColumnRenamed("categories", "description")
     encoder = _encoder(["review", "description"], config, vocab_path)
-    return encoder, _features(src, encoder, config.width, ["split", "target"])
+    return encoder, _features(src, encoder, config.width, ["split", "target", *keep])
 
 
-def sarcasm_features(rows: DataFrame, config: TrainConfig, vocab_path: str) -> tuple[SequenceEncoder, DataFrame]:
-    """Split and featurize complete corpus rows (``comment_id, comment, label``)."""
-    split = assign_split(rows.select("comment_id", "comment", "label"), SARCASM_SPLIT, config.seed,
+def sarcasm_features(rows: DataFrame, config: TrainConfig, vocab_path: str,
+                     keep: Sequence[str] = ()) -> tuple[SequenceEncoder, DataFrame]:
+    """Split and featurize complete corpus rows (``comment_id, comment, label``), with any ``keep`` columns."""
+    split = assign_split(rows.select("comment_id", "comment", "label", *keep), SARCASM_SPLIT, config.seed,
                          key="comment_id")
     src = split.withColumnRenamed("comment", "review")
     encoder = _encoder(["review"], config, vocab_path)
-    return encoder, _features(src, encoder, config.width, ["comment_id", "split", "label"])
+    return encoder, _features(src, encoder, config.width, ["comment_id", "split", "label", *keep])
 
 
 def ad_report(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -137,10 +139,10 @@ def stored_features(spark: SparkSession, feats: DataFrame, path: str) -> DataFra
 
 
 def task_features(spark: SparkSession, task: str, rows: DataFrame, config: TrainConfig,
-                  vocab_path: str, store: str) -> tuple[SequenceEncoder, DataFrame]:
+                  vocab_path: str, store: str, keep: Sequence[str] = ()) -> tuple[SequenceEncoder, DataFrame]:
     """Split, encode and featurize the training rows of ``task`` once, stored at ``store``."""
     maker = ad_features if task == "ad" else sarcasm_features
-    encoder, feats = maker(rows, config, vocab_path)
+    encoder, feats = maker(rows, config, vocab_path, keep)
     return encoder, stored_features(spark, feats, store)
 
 

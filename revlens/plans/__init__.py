@@ -7,6 +7,9 @@ quality         null reports, dedup, orphans, relisted businesses, corpus balanc
 words           review words, top words, category counts, distinct words per business
 encoding        vocabulary, word-piece encodings, length profile, unknown rate, model inputs
 training        split, training, history, reload, config grid, bundle evaluation, features
+validation      models judged on unseen sources, ad training without sarcastic reviews
+claims          advertised categories that reviews mention
+drift           users' stars over the years, the ad bundle's scores per month
 backfill        scoring the review base, shares by business, category and stars, rescoring logs
 requests        request parsing, validation, delay quantiles, reply bodies
 logs            verdict shares and repeated entries of the prediction logs

@@ -69,9 +69,9 @@ def labelled_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # The same labelled pairs in DuckDB SQL over views named after the tables, used
 # as an independent check of the Spark plan.
-LABELLED_PAIRS_SQL = r"""
+LABELLED_PAIRS_CTE = r"""
 WITH joined AS (
-  SELECT r.text, b.categories, r.review_stars, b.business_stars, u.average_stars,
+  SELECT r.text, b.categories, r.review_stars, b.business_stars, u.average_stars, r.user_id, r.review_date,
          list_distinct(regexp_extract_all(lower(regexp_replace(replace(r.text, 'İ', 'i' || chr(775)), '(\pL)Σ(\PL|$)', '\1ς\2', 'g')), '[\p{L}\p{N}_]+')) AS tw,
          list_distinct(regexp_extract_all(lower(regexp_replace(replace(b.categories, 'İ', 'i' || chr(775)), '(\pL)Σ(\PL|$)', '\1ς\2', 'g')), '[\p{L}\p{N}_]+')) AS cw
   FROM reviews r
@@ -80,16 +80,18 @@ WITH joined AS (
   WHERE r.text IS NOT NULL AND b.categories IS NOT NULL AND r.user_id IS NOT NULL
     AND r.business_id IS NOT NULL AND r.review_stars IS NOT NULL
     AND b.business_stars IS NOT NULL AND u.average_stars IS NOT NULL
+), labelled AS (
+  SELECT *, CASE WHEN review_stars > business_stars THEN 'True_Sampling'
+                 WHEN review_stars < average_stars THEN 'Hard_Negative_Sampling'
+                 ELSE 'Soft_Negative_Sampling' END AS label
+  FROM joined
+  WHERE len(list_intersect(tw, cw)) * 1.0
+        / nullif(len(tw) + len(cw) - len(list_intersect(tw, cw)), 0) > 0.05
 )
-SELECT text, categories,
-       CASE WHEN review_stars > business_stars THEN 'True_Sampling'
-            WHEN review_stars < average_stars THEN 'Hard_Negative_Sampling'
-            ELSE 'Soft_Negative_Sampling' END AS label
-FROM joined
-WHERE len(list_intersect(tw, cw)) * 1.0
-      / nullif(len(tw) + len(cw) - len(list_intersect(tw, cw)), 0) > 0.05
 """
 
+LABELLED_PAIRS_SQL = LABELLED_PAIRS_CTE + "SELECT text, categories, label FROM labelled"
+
 
 SWEEP_THRESHOLDS = (0.0, 0.01, 0.02, 0.05, 0.1, 0.15, 0.2, 0.3)
 

@@ -24,7 +24,8 @@ from .configs import check_configs
 from .encoding import ad_input_rows, review_category_rows, sarcasm_input_rows
 
 
-def _vocab(spark: SparkSession, data_dir: str) -> DataFrame:
+def vocabulary_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The vocabulary of ``data_dir`` as a table of tokens and ids."""
     return build_vocabulary_table(Tables(spark, data_dir).vocab_lines)
 
 
@@ -32,7 +33,7 @@ def train_task(spark: SparkSession, data_dir: str, config: TrainConfig) -> Train
     """Train ``config.task`` on the tables of ``data_dir`` and announce its bundle."""
     path = registry.new_bundle_path(spark, data_dir, config.task, config.seq_len, config.epoch, config)
     rows = ad_input_rows(spark, data_dir) if config.task == "ad" else sarcasm_input_rows(spark, data_dir)
-    result = train(spark, config.task, rows, _vocab(spark, data_dir), config, path)
+    result = train(spark, config.task, rows, vocabulary_rows(spark, data_dir), config, path)
     registry.announce(spark, path)
     return result
 
@@ -124,7 +125,7 @@ def config_grid_training(spark: SparkSession, data_dir: str) -> DataFrame:
     encoding the corpus is the costly part; each still gets its own bundle.
     """
     checked = check_configs(Tables(spark, data_dir).train_configs).orderBy("config_id").collect()
-    vocab = _vocab(spark, data_dir)
+    vocab = vocabulary_rows(spark, data_dir)
     shared: dict[tuple[str, int], tuple] = {}
     rows = []
     for c in checked:

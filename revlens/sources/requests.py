@@ -22,15 +22,21 @@ def parse_payload(payload: Column | str) -> Column:
     """Struct ``(parse_ok, review, description)`` of a JSON payload text.
 
     ``from_json`` ignores what follows a complete value, so the body is parsed
-    as the only element of an array: it is a JSON object exactly if that gives
-    one element that is not null.  Any other body gives ``parse_ok`` false and
-    null fields.  Values are decoded (escapes resolved) and not trimmed.
+    as the only element of an array, and again with one more element after it.
+    It is a JSON object exactly if the first gives one element that is not null
+    and the second gives two: a body that closes the array itself hides what
+    follows it.  Any other body gives ``parse_ok`` false and null fields.  Values
+    are decoded (escapes resolved) and not trimmed.
     """
     p = F.col(payload) if isinstance(payload, str) else payload
-    elements = F.from_json(F.concat(F.lit("["), p, F.lit("]")), T.ArrayType(PAYLOAD_SCHEMA),
-                           {"allowSingleQuotes": "false"})
-    parsed = F.get(elements, 0)
-    ok = F.coalesce((F.size(elements) == 1) & parsed.isNotNull(), F.lit(False))
+
+    def elements(after: str) -> Column:
+        return F.from_json(F.concat(F.lit("["), p, F.lit(after)), T.ArrayType(PAYLOAD_SCHEMA),
+                           {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+
+    alone = elements("]")
+    parsed = F.get(alone, 0)
+    ok = F.coalesce((F.size(alone) == 1) & parsed.isNotNull() & (F.size(elements(",{}]")) == 2), F.lit(False))
     return F.struct(ok.alias("parse_ok"),
                     F.when(ok, parsed["review"]).alias("review"),
                     F.when(ok, parsed["description"]).alias("description"))

@@ -12,6 +12,8 @@ from revlens.workspace import new_run_dir
 PAYLOADS = {
     '{"review": "a"}': True, ' {"review": "a"} ': True, '\n{"review": "a"}': True, '\t{"review": "a"}': True,
     '{}': True, '{"review": "a"} trailing': False, "{'review': 'a'}": False, '{"review": "a"': False,
+    '{"review": "a"}]': False, '{"review": "a"}] junk': False, '{"review": "a"},{}]': False,
+    '{"review": "a"}, ': False, '{"review": "]"}': True, '{"review": NaN}': False, '{}, {}] [{}': False,
     'null': False, '': False, '{"review": "a"}, {"review": "b"}': False, '[{"review": "a"}]': False, '5': False}
 
 

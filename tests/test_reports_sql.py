@@ -3,8 +3,8 @@
 import pytest
 
 from oracle import assert_same
-from revlens.plans import (configs, encoding, files, label_reports, labelling, logs, overlap, quality,
-                           requests, words)
+from revlens.plans import (claims, configs, drift, encoding, files, label_reports, labelling, logs, overlap,
+                           quality, requests, words)
 from revlens.sources import vocabulary
 from revlens.streaming import hourly
 
@@ -31,6 +31,8 @@ CASES = [
     (words.review_words, words.REVIEW_WORDS_SQL),
     (words.top_review_words, words.TOP_REVIEW_WORDS_SQL),
     (words.category_counts, words.CATEGORY_COUNTS_SQL),
+    (claims.description_claim_support, claims.DESCRIPTION_CLAIM_SUPPORT_SQL),
+    (drift.user_star_drift, drift.USER_STAR_DRIFT_SQL),
     (configs.train_config_check, configs.TRAIN_CONFIG_CHECK_SQL),
     (requests.request_parsing, requests.REQUEST_PARSING_SQL),
     (requests.request_validation, requests.REQUEST_VALIDATION_SQL),

@@ -7,7 +7,7 @@ import os
 import pytest
 
 from oracle import assert_same
-from revlens.plans import label_reports, labelling, overlap, words
+from revlens.plans import claims, drift, label_reports, labelling, overlap, words
 
 SETTINGS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -15,6 +15,7 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
 }
 
 
@@ -36,6 +37,8 @@ def no_broadcast(spark):
     (overlap.overlap_scores, overlap.OVERLAP_SCORES_SQL),
     (label_reports.weak_label_by_business, label_reports.WEAK_LABEL_BY_BUSINESS_SQL),
     (words.category_counts, words.CATEGORY_COUNTS_SQL),
+    (claims.description_claim_support, claims.DESCRIPTION_CLAIM_SUPPORT_SQL),
+    (drift.user_star_drift, drift.USER_STAR_DRIFT_SQL),
 ], ids=lambda x: getattr(x, "__name__", "sql"))
 def test_shuffle_joins(no_broadcast, job, sql):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
@@ -51,3 +54,36 @@ def test_plan_uses_sort_merge_join(no_broadcast):
     df.collect()
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+
+
+def split_join(df):
+    """Whether adaptive execution split a join of this executed query."""
+    return "SortMergeJoin(skew=true)" in df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_join_of_a_busy_business_is_split(no_broadcast):
+    texts = [(f"r{i}", "hot" if i % 5 else f"b{i}", f"fine tea {i} " * 50) for i in range(4000)]
+    reviews = no_broadcast.createDataFrame(texts, "review_id string, business_id string, text string").repartition(8)
+    businesses = no_broadcast.createDataFrame(
+        [("hot", "Tea, Coffee 77"), ("b5", "Tea"), ("b5", " Tea ,Bars"), ("none", "Bars")],
+        "business_id string, categories string")
+    found = claims.claim_support(reviews, businesses)
+    got = {(r.business_id, r.category): (r.reviews, r.mentions, r.share) for r in found.collect()}
+    assert got == {("hot", "Tea"): (3200, 3200, 1.0), ("hot", "Coffee 77"): (3200, 1, 1 / 3200),
+                   ("b5", "Tea"): (1, 1, 1.0), ("b5", "Bars"): (1, 0, 0.0), ("none", "Bars"): (0, 0, None)}
+    assert split_join(found)
+
+
+def test_join_of_a_busy_user_is_split(no_broadcast):
+    no_broadcast.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")  # texts are gone by then
+    rows = [(f"r{i}", "hot" if i % 5 else f"u{i}", f"b{i % 900}", 3.0, f"tea {i * 7919 ** 9}", i) for i in range(4000)]
+    reviews = no_broadcast.createDataFrame(
+        rows, "review_id string, user_id string, business_id string, review_stars double, text string, n int") \
+        .selectExpr("*", "timestamp_seconds(n * 100000) review_date").repartition(8)
+    businesses = no_broadcast.createDataFrame([(f"b{i}", "Tea", 4.0) for i in range(900)],
+                                              "business_id string, categories string, business_stars double")
+    users = no_broadcast.createDataFrame([("hot", 4.0), ("u5", 2.0)], "user_id string, average_stars double")
+    found = drift.user_stars_by_year(reviews, businesses, users)
+    got = found.collect()
+    assert sum(r.pairs for r in got) == sum(r.reviews for r in got) == 3201
+    assert sum(r.hard_negatives for r in got) == 3200 and split_join(found)
