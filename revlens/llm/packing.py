@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revlens import workspace
-from revlens.llm.tokens import encoder
+from revlens.llm.tokens import TextEncoder
 
 AXES = 3
 AXIS_BITS = 20
@@ -83,7 +83,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, length: int = 2048, end_id:
     kind = dict(docs.dtypes)[id_col]
 
     def encode_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(tokenizer)
+        encode = TextEncoder(tokenizer)
         end = np.array([end_id], encode.dtype).tobytes()
         for batch in batches:
             for lo in range(0, len(batch), ENCODE_ROWS):

@@ -30,12 +30,22 @@ MEMO_WORDS = 400_000
 LONGEST_KEPT = 64
 
 
+@lru_cache(maxsize=2)
+def _tokenizer(path: str):
+    """The tokenizer of a file, kept for the life of the Python worker."""
+    from tokenizers import Tokenizer
+    return Tokenizer.from_file(path)
+
+
 class TextEncoder:
-    """Token ids of texts, as little-endian unsigned integers of ``dtype``."""
+    """Token ids of texts, as little-endian unsigned integers of ``dtype``.
+
+    An encoder remembers the words it has met, so a task makes its own and drops
+    them when it ends; later tasks of the same Python worker need the room.
+    """
 
     def __init__(self, path: str):
-        from tokenizers import Tokenizer
-        self._tokenizer = Tokenizer.from_file(path)
+        self._tokenizer = _tokenizer(path)
         self.size = self._tokenizer.get_vocab_size(with_added_tokens=True)
         self.dtype = np.dtype("<u2" if self.size <= 1 << 16 else "<u4")
         self._added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
@@ -62,9 +72,3 @@ class TextEncoder:
         for word in new[kept:]:
             del memo[word]
         return out
-
-
-@lru_cache(maxsize=2)
-def encoder(path: str) -> TextEncoder:
-    """The encoder of a tokenizer file, kept for the life of the Python worker."""
-    return TextEncoder(path)
