@@ -8,6 +8,8 @@ words           review words, top words, category counts, distinct words per bus
 encoding        vocabulary, word-piece encodings, length profile, unknown rate, model inputs
 training        split, training, history, reload, config grid, bundle evaluation, features
 validation      models judged on unseen sources, ad training without sarcastic reviews
+release         choosing, judging and publishing a model and cut-off per task
+cases           reviews that speak against a description, words behind a verdict
 claims          advertised categories that reviews mention
 drift           users' stars over the years, the ad bundle's scores per month
 backfill        scoring the review base, shares by business, category and stars, rescoring logs
