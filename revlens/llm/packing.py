@@ -21,6 +21,7 @@ from revlens.llm.tokens import TextEncoder
 
 AXES = 3
 AXIS_BITS = 20
+LEVELS = 257  # quantiles of each axis
 ENCODE_ROWS = 256
 
 
@@ -55,17 +56,31 @@ def _directions() -> np.ndarray:
     return np.random.default_rng(41).integers(-32768, 32768, (AXES, 1 << 16), np.int32)
 
 
-def curve_keys(ids: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """Hilbert key of each text: its hashed token ids projected at random to a few axes.
+def token_directions(ids: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Mean direction of each text's hashed token ids along a few random axes.
 
-    The texts lie end to end in ``ids``, and none is without a token.
+    The texts lie end to end in ``ids``, each with an end token.  That token counts
+    only in texts without another, or it would draw all short texts together.
     """
-    counts = np.diff(np.append(starts, len(ids)))
+    ends = np.append(starts[1:], len(ids)) - 1
     hashed = ids & ids.dtype.type(0xFFFF)
-    points = np.stack([np.add.reduceat(axis[hashed], starts, dtype=np.int64) for axis in _directions()], axis=1)
-    # The sums are close to normal; a logistic curve spreads them over the whole axis.
-    scaled = 1 / (1 + np.exp(-1.7 * points / np.sqrt(counts)[:, None] / (65536 / np.sqrt(12))))
-    return hilbert_keys(np.minimum(scaled * (1 << AXIS_BITS), (1 << AXIS_BITS) - 1), AXIS_BITS)
+    means = []
+    for axis in _directions():
+        steps = axis[hashed]
+        steps[ends[ends > starts]] = 0
+        means.append(np.add.reduceat(steps, starts, dtype=np.int64) / np.maximum(ends - starts, 1))
+    return np.stack(means, axis=1)
+
+
+def curve_keys(points: np.ndarray, levels: np.ndarray) -> np.ndarray:
+    """Hilbert key of each point, with every axis spread evenly by its quantiles ``levels``.
+
+    Long texts have means near the centre and short ones far from it; by rank,
+    both fill the curve's cube, and texts sort by content more than by length.
+    """
+    spread = np.linspace(0, (1 << AXIS_BITS) - 1, levels.shape[1])
+    return hilbert_keys(np.stack([np.interp(axis, level, spread) for axis, level in zip(points.T, levels)], axis=1),
+                        AXIS_BITS)
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, length: int = 2048, end_id: int = 1,
@@ -81,6 +96,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, length: int = 2048, end_id:
     their ids take less room than the texts.
     """
     kind = dict(docs.dtypes)[id_col]
+    axes = [f"axis{i}" for i in range(AXES)]
 
     def encode_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = TextEncoder(tokenizer)
@@ -90,10 +106,10 @@ def pack_documents(docs: DataFrame, tokenizer: str, length: int = 2048, end_id:
                 part = batch.slice(lo, ENCODE_ROWS)
                 packed = [ids + end for ids in encode.encode(part.column(1).to_pylist())]
                 sizes = np.array([len(ids) for ids in packed]) // encode.dtype.itemsize
-                keys = curve_keys(np.frombuffer(b"".join(packed), encode.dtype), np.cumsum(sizes) - sizes)
+                points = token_directions(np.frombuffer(b"".join(packed), encode.dtype), np.cumsum(sizes) - sizes)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.array(keys), pa.array(sizes), pa.array(packed, pa.binary())],
-                    ["id", "curve_key", "n", "tokens"])
+                    [part.column(0), *map(pa.array, points.T), pa.array(sizes), pa.array(packed, pa.binary())],
+                    ["id", *axes, "n", "tokens"])
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sequence, filled = TaskContext.get().partitionId() << 32, 0
@@ -117,8 +133,15 @@ def pack_documents(docs: DataFrame, tokenizer: str, length: int = 2048, end_id:
                     [id_col, "start", "length", "tokens", "doc_tokens", "sequence_id", "offset"])
 
     encoded = workspace.materialize(docs.sparkSession, docs.select(id_col, text_col).mapInArrow(
-        encode_texts, f"id {kind}, curve_key long, n long, tokens binary"), "encoded_texts")
-    return (encoded.repartitionByRange("curve_key", "id").sortWithinPartitions("curve_key", "id")
+        encode_texts, f"id {kind}, {' double, '.join(axes)} double, n long, tokens binary"), "encoded_texts")
+    levels = np.array(encoded.approxQuantile(axes, np.linspace(0, 1, LEVELS).tolist(), 0.5 / LEVELS))
+
+    def place(*columns: pa.Array) -> pa.Array:
+        return pa.array(curve_keys(np.stack([column.to_numpy() for column in columns], axis=1), levels))
+
+    place.__annotations__ = {"columns": pa.Array, "return": pa.Array}
+    encoded = encoded.withColumn("curve_key", F.arrow_udf(place, "long")(*axes))
+    return (encoded.select("curve_key", "id", "n", "tokens").repartitionByRange("curve_key", "id").sortWithinPartitions("curve_key", "id")
             .select("id", "n", "tokens")
             .mapInArrow(pack, f"{id_col} {kind}, start long, length long, tokens binary,"
                               " doc_tokens long, sequence_id long, offset long"))

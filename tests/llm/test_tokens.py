@@ -89,3 +89,20 @@ def test_hilbert_curve_visits_neighbours():
     points = np.array([(x, y, z) for x in range(8) for y in range(8) for z in range(8)])
     order = np.argsort(hilbert_keys(points, 3))
     assert (np.abs(np.diff(points[order], axis=0)).sum(axis=1) == 1).all()
+
+
+def test_neighbours_share_content_more_than_length(spark, tokenizers_dir):
+    """Made-up texts on 20 topics with lengths from 5 to 1,000 words: ranges of the curve stay even."""
+    draw = random.Random(12)
+    topics = [[f"{a}{b}" for a in "bdfgklmn" for b in draw.sample(["ar", "eto", "ilu", "osa", "umi", "yx"], 3)] for _ in range(20)]
+    topic = [draw.randrange(20) for _ in range(3000)]
+    rows = [(i, " ".join(draw.choices(topics[t], k=int(5 * 200 ** draw.random())))) for i, t in enumerate(topic)]
+    packed = pack_documents(spark.createDataFrame(rows, "doc_id long, text string"),
+                            os.path.join(tokenizers_dir, "byte_bpe_50k.json"))
+    first = packed.where("start = 0").orderBy("sequence_id", "offset").collect()
+    sizes = np.array([r.doc_tokens for r in first])
+    assert abs(np.corrcoef(np.log(sizes[1:]), np.log(sizes[:-1]))[0, 1]) < 0.5
+    ranges = np.add.reduceat(sizes, np.arange(0, 3000, 75))
+    assert ranges.max() < 2.2 * ranges.mean()
+    same = np.mean([topic[a.doc_id] == topic[b.doc_id] for a, b in zip(first, first[1:])])
+    assert same > 0.25  # 0.05 by chance
