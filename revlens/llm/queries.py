@@ -96,8 +96,9 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge every possible credential in the documents; values are given as digests."""
-    forest = secret_scan.fit_forest(secret_scan.starter_findings(spark))
-    return secret_scan.scan_secrets(documents(spark, data_dir), forest).select(
+    docs = documents(spark, data_dir)
+    model = secret_scan.fit_forest(secret_scan.starter_findings(spark), secret_scan.common_words(docs))
+    return secret_scan.scan_secrets(docs, model).select(
         "doc_id", "start", F.length("value").alias("length"), F.sha2("value", 256).alias("value_sha256"),
         "score", "is_secret")
 

@@ -8,65 +8,117 @@ Everything runs as DataFrame expressions and MLlib.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import dataclass
+
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# What precedes a value given to a name that speaks of credentials, as in DB_PASS= or "api_key": .
-NAMED = (r"""(?i:pass|pwd|secret|token|key|credential)[\w.-]{0,30}["']?\]?[ \t]{0,3}(?:=>|[:=]{1,2}|>)[ \t]{0,3}""")
+from revlens.functions.text import let
+
+# Parts of names that speak of credentials: long ones anywhere, short ones only as a whole part,
+# so that "monkey" and "tokenizer" are no keys or tokens.
+CREDENTIAL_NAME = (r"(?:(?i:passw|passphrase|passcode|secret|credential|api_?key|access_?key)"
+                   r"|(?<![A-Za-z])(?:pass|pwd?|key|token)s?(?![a-z])"
+                   r"|(?<![A-Za-z])(?:PASS|PWD?|KEY|TOKEN)S?(?![A-Za-z])|(?:Pass|Pwd?|Key|Token)s?(?![a-z]))")
+# What precedes a value given to such a name, as in DB_PASS= or "api_key": .
+NAMED = rf"""{CREDENTIAL_NAME}[\w.-]{{0,30}}["']?\]?[ \t]{{0,3}}(?:=>|[:=]{{1,2}}|>)[ \t]{{0,3}}"""
 # What precedes the password of a URL.
 IN_URL = r"""://[^\s/:@"']{0,100}:"""
+# What precedes the password of a command's user option, as in curl -u name:password.
+IN_COMMAND = r"""[ \t](?:-u|--user)[ \t=]{1,2}["']?[^\s:@/"']{1,60}:"""
 _KEY = "[A-Za-z0-9+/_-]"
 # The password of a URL, a quoted or bare value given to such a name, or sixteen or more key characters.
 # The short look behind comes first because it rules out most places at little cost.
-CANDIDATE = (rf"""(?<=:)(?<={IN_URL})[^\s/"']+(?=@)"""
+CANDIDATE = (rf"""(?<=:)(?<={IN_URL})[^\s/"']+(?=@)|(?<=:)(?<={IN_COMMAND})[^\s"']+"""
              rf"""|(?<=[:=> \t]")(?<={NAMED}")[^"\r\n]+|(?<=[:=> \t]')(?<={NAMED}')[^'\r\n]+"""
              rf"""|(?<=[:=>][ \t]{{0,3}})(?<={NAMED})(?:(?!</)[^\s"'])*(?!</)[^\s"',;:=]"""
              rf"""|(?<!{_KEY})(?=[+/_-]*[A-Za-z0-9]){_KEY}{{16,}}(?:={{1,2}}(?![\w"'=]))?""")
 
-# Words that names, paths and placeholders are made of.
+# Words that names, paths and placeholders are made of, known besides those of the texts themselves.
 DICTIONARY = ("access", "account", "admin", "api", "build", "change", "client", "config", "data", "demo",
               "default", "dummy", "example", "fake", "file", "foo", "bar", "here", "home", "image", "index",
               "insert", "key", "main", "model", "name", "none", "null", "page", "password", "path", "public",
               "replace", "sample", "secret", "server", "service", "site", "source", "static", "test", "this",
               "token", "user", "value", "version", "with", "your")
 CREDENTIAL_WORDS = "token|secret|passw|api.?key|access.?key|auth|credential|bearer|private"
-HARMLESS_WORDS = "commit|revision|checksum|digest|sha1|sha256|md5|hash|uuid|order|invoice|card|phone|serial|example"
+HARMLESS_WORDS = ("commit|revision|checksum|digest|sha1|sha256|md5|hash|uuid|etag|guid|fingerprint|order|invoice|card"
+                  "|phone|serial|example")
+# Keys of tables and caches, which are names or numbers.
+RECORD_KEY = "(?:primary|foreign|sort|partition|cache|public|row|unique|index|shard|composite)[ _-]?keys?"
+UUID = "^[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$"
 NEAR = 40
 # How keys of well-known services begin.
 ISSUED_PREFIXES = "^(AKIA|ASIA|AIza|gh[opsu]_|glpat-|xox[abp]-|sk[-_])"
 # Code, references and settings that stand where a credential could.
 PLACEHOLDER = r"^[<$%{\[(*]|[(\[{]|^(?i:true|false|null|none|nil|undefined|required|optional|changeme|x+)$"
 FEATURES = ["length", "transitions", "kinds", "distinct", "digits", "vowels", "dictionary", "path", "placeholder",
-            "assigned", "named", "spaced", "in_url", "credential_near", "harmless_near", "issued"]
+            "identifier", "uuid", "assigned", "named", "spaced", "in_url", "inline", "record_key", "credential_near",
+            "harmless_near", "issued"]
 MASK = "[secret]"
 
 
+@dataclass
+class SecretModel:
+    """A forest that judges candidates, and the dictionary it was trained with."""
+
+    forest: RandomForestClassificationModel
+    words: tuple[str, ...]
+
+
+def common_words(docs: DataFrame, most: int = 5000, least_texts: int = 5, text_col: str = "text") -> tuple[str, ...]:
+    """The ``most`` words of three or more letters found in most texts, and in ``least_texts`` at least."""
+    words = F.array_distinct(F.regexp_extract_all(F.lower(text_col), F.lit(r"\p{L}{3,}"), 0))
+    found = (docs.select(F.explode(words).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+             .where(F.col("n") >= least_texts).orderBy(F.desc("n"), "word").limit(most))
+    return tuple(row.word for row in found.collect())
+
+
+def _sums_before(lengths: Column, step: int = 256) -> Column:
+    """The sum of all earlier elements for each element, adding up whole steps first."""
+    def add(part: Column) -> Column:
+        return F.aggregate(part, F.lit(0), lambda n, x: n + x)
+
+    def positions(values: Column) -> Column:
+        steps = F.transform(F.sequence(F.lit(0), F.floor(F.size(values) / step).cast("int")),
+                            lambda i: add(F.slice(values, i * step + 1, F.lit(step))))
+        return let([steps], lambda whole: F.transform(values, lambda _, i: (
+            add(F.slice(whole, F.lit(1), F.floor(i / step).cast("int")))
+            + add(F.slice(values, i - i % step + 1, i % step)))))
+
+    return let([lengths], positions)
+
+
 def find_candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Every candidate in every text: (``id_col``, start, value, before, after).
+    """Every candidate in every text: (``id_col``, number, start, value, before, after).
 
-    ``start`` counts characters from 0; ``before`` and ``after`` hold up to
-    ``NEAR`` characters around the value.  Null and empty texts have none.
+    ``number`` and ``start`` count candidates and characters from 0; ``before`` and
+    ``after`` hold up to ``NEAR`` characters around the value.  Null and empty texts
+    have none.
     """
     text, pattern = F.col(text_col), F.lit(CANDIDATE)
     found = (docs.where(text.rlike(CANDIDATE))
              .select(F.col(id_col).alias("id"), F.regexp_extract_all(text, pattern, F.lit(0)).alias("values"),
                      F.split(text, CANDIDATE, -1).alias("between")))
-    rows = found.select("id", F.posexplode(F.transform("values", lambda value, i: F.struct(
+    lengths = F.zip_with("between", "values", lambda a, b: F.length(a) + F.coalesce(F.length(b), F.lit(0)))
+    rows = found.withColumn("sums", _sums_before(lengths)).select("id", F.posexplode(F.transform("values", lambda value, i: F.struct(
         value.alias("value"),
         F.concat(F.when(i > 0, F.get("values", i - 1)).otherwise(""), F.get("between", i)).alias("before"),
         F.substring(F.get("between", i + 1), 1, NEAR).alias("after"),
-        (F.aggregate(F.slice("between", 1, i + 1), F.lit(0), lambda n, x: n + F.length(x))
-         + F.aggregate(F.slice("values", 1, i), F.lit(0), lambda n, x: n + F.length(x))).alias("start"))))
-        .alias("n", "one"))
-    return rows.select(F.col("id").alias(id_col), F.col("one.start"), F.col("one.value"),
+        (F.get("sums", i) + F.length(F.get("between", i))).alias("start")))).alias("number", "one"))
+    return rows.select(F.col("id").alias(id_col), "number", F.col("one.start"), F.col("one.value"),
                        F.expr(f"right(one.before, {NEAR})").alias("before"), F.col("one.after"))
 
 
-def add_features(findings: DataFrame) -> DataFrame:
-    """Add the vector ``features`` to rows with value, before and after."""
+def add_features(findings: DataFrame, words: Sequence[str]) -> DataFrame:
+    """Add the vector ``features`` to rows with value, before and after.
+
+    ``words`` are the dictionary, besides ``DICTIONARY``: the share of a value made
+    of whole words tells names and prose from credentials.
+    """
     value, before = F.col("value"), F.lower("before")
     length = F.greatest(F.length(value), F.lit(1))
 
@@ -74,6 +126,9 @@ def add_features(findings: DataFrame) -> DataFrame:
         return (F.length(of) - F.length(F.regexp_replace(of, pattern, ""))) / length
 
     runs = F.regexp_count(value, F.lit("[a-z]+|[A-Z]+|[0-9]+|[^A-Za-z0-9]+"))
+    known = ", ".join(f"'{word}'" for word in sorted({*DICTIONARY, *words}))
+    in_words = F.expr(rf"""aggregate(filter(regexp_extract_all(value, r'\p{{Lu}}?\p{{Ll}}+|\p{{Lu}}+', 0),
+                                          w -> lower(w) in ({known})), 0, (n, w) -> n + length(w))""")
     kinds = sum(value.rlike(kind).cast("int") for kind in ("[a-z]", "[A-Z]", "[0-9]", "[^A-Za-z0-9]"))
     columns = {
         "length": length.cast("double"),
@@ -82,13 +137,17 @@ def add_features(findings: DataFrame) -> DataFrame:
         "distinct": F.size(F.array_distinct(F.split(value, ""))) / length,
         "digits": share("[0-9]", value),
         "vowels": share("[aeiouAEIOU]", value),
-        "dictionary": share("|".join(DICTIONARY), F.lower(value)),
+        "dictionary": in_words / length,
         "path": value.rlike(r"^[\w.-]*(/[\w.-]+){2,}/?$").cast("double"),
         "placeholder": value.rlike(PLACEHOLDER).cast("double"),
+        "identifier": value.rlike("^[a-z]+(?:_[a-z0-9]+)+$").cast("double"),
+        "uuid": value.rlike(UUID).cast("double"),
         "assigned": before.rlike(r"""[:=]\s*["']?$""").cast("double"),
-        "named": before.rlike(rf"""{NAMED}["']?$""").cast("double"),
+        "named": F.col("before").rlike(rf"""{NAMED}["']?$""").cast("double"),
         "spaced": before.rlike(r"[ \t]$").cast("double"),
-        "in_url": before.rlike(f"{IN_URL}$").cast("double"),
+        "in_url": before.rlike(f"(?:{IN_URL}|{IN_COMMAND})$").cast("double"),
+        "inline": before.rlike(r"base64,\s*$").cast("double"),
+        "record_key": before.rlike(RECORD_KEY).cast("double"),
         "credential_near": before.rlike(CREDENTIAL_WORDS).cast("double"),
         "harmless_near": F.concat_ws(" ", before, F.lower("after")).rlike(HARMLESS_WORDS).cast("double"),
         "issued": value.rlike(ISSUED_PREFIXES).cast("double")}
@@ -140,6 +199,16 @@ def starter_findings(spark: SparkSession, each: int = 150) -> DataFrame:
               (plain, one_of("the key: ", "the secret: ", "password: ", "a token: ", "passage: ", "monkey: "), 0),
               (plain, one_of("the key: ", "one secret: ", "key = ", "keyword: ", "compass: "), 0),
               (f"left({digits}, 1 + cast(pmod(xxhash64(id), 4) as int))", one_of("max_tokens=", "tokens: ", "key: ", "passes = "), 0)]
+    uuid = f"regexp_replace({hexed}, '^(.{{8}})(....)(....)(....)(.{{12}}).*', '$1-$2-$3-$4-$5')"
+    names = one_of("user_id", "account_number", "created_at", "region_code", "item_name_2", "event_date", "parent_id", "email")
+    kinds += [(short, one_of("pw: ", "PW=", "curl -u admin:", "wget --user joe:", "userPass = "), 1),
+              (f"concat_ws(' ', {word}, left({letters}, 5), {plain}, {word})", one_of('passphrase = "', 'Passphrase: "', "passcode='"), 1),
+              (uuid, prose, 0), (uuid, one_of("request_id=", "session ", "id: ", 'trace="'), 0),
+              (f"left({hexed}, 40)", one_of("merged ", "at ", "see ", "", "tree ", "parent "), 0),
+              (f"left({hexed}, 32)", one_of('ETag: "', "If-None-Match: ", "fingerprint "), 0),
+              (f"left({coded}, 60)", one_of("src=data:image/gif;base64,", "url(data:font/woff;base64,"), 0),
+              (f"left({coded}, {length})", prose, 0),
+              (names, one_of("partition key: ", "sort_key=", "unique key = ", "row_key: ", "cache-key: ", "shard_key="), 0)]
     kinds += [(one_of("your-token-here-1", "example-password-123", "<your-key>", "${SECRET}", "os.environ[", "getpass()",
                       "None", "true", "changeme", "xxxxxxxx", "{{ password }}", "insert-key-here", "test-value"), before, 0)
               for before in (quoted, bare, spaced)]
@@ -151,38 +220,43 @@ def starter_findings(spark: SparkSession, each: int = 150) -> DataFrame:
     return rows.select(F.inline(options))
 
 
-def fit_forest(labelled: DataFrame, most_rows: int = 100_000, seed: int = 7) -> RandomForestClassificationModel:
-    """Train on labelled findings (value, before, after, is_secret as 0 or 1).
+def fit_forest(labelled: DataFrame, words: Sequence[str] = (), most_rows: int = 100_000, seed: int = 7) -> SecretModel:
+    """Train on labelled findings (value, before, after, is_secret as 0 or 1), with a dictionary of ``words``.
 
     More than ``most_rows`` rows are cut to that many, chosen by hash.
     """
     chosen = labelled.where("value is not null and is_secret is not null").orderBy(
         F.xxhash64("value", "before")).limit(most_rows)
-    return RandomForestClassifier(labelCol="is_secret", numTrees=30, maxDepth=6, seed=seed).fit(
-        add_features(chosen))
+    forest = RandomForestClassifier(labelCol="is_secret", numTrees=40, maxDepth=8, seed=seed)
+    return SecretModel(forest.fit(add_features(chosen, words)), tuple(words))
 
 
-def scan_secrets(docs: DataFrame, forest: RandomForestClassificationModel, id_col: str = "doc_id",
+def scan_secrets(docs: DataFrame, model: SecretModel, id_col: str = "doc_id",
                  text_col: str = "text", threshold: float = 0.5) -> DataFrame:
-    """Judge every candidate: (``id_col``, start, value, score, is_secret)."""
-    judged = forest.transform(add_features(find_candidates(docs, id_col, text_col)))
+    """Judge every candidate: (``id_col``, number, start, value, score, is_secret).
+
+    Null and empty texts and empty tables give no rows; the candidates of repeated
+    rows appear as often as the rows do, and other columns are not read.
+    """
+    judged = model.forest.transform(add_features(find_candidates(docs, id_col, text_col), model.words))
     score = vector_to_array("probability")[1]
-    return judged.select(id_col, "start", "value", score.alias("score"),
+    return judged.select(id_col, "number", "start", "value", score.alias("score"),
                          (score >= threshold).alias("is_secret"))
 
 
-def mask_secrets(docs: DataFrame, forest: RandomForestClassificationModel, id_col: str = "doc_id",
+def mask_secrets(docs: DataFrame, model: SecretModel, id_col: str = "doc_id",
                  text_col: str = "text") -> DataFrame:
     """Replace every secret in the texts by ``MASK`` where it was found; all rows and other text stay."""
     # The text's hash tells apart rows that share an id.
     keyed = docs.withColumn("_row", F.struct(F.col(id_col), F.md5(text_col)))
-    secrets = (scan_secrets(keyed, forest, "_row", text_col).where("is_secret")
-               .groupBy(F.col("_row").alias("_secret_of"))
-               .agg(F.sort_array(F.collect_set(F.struct("start", F.length("value").alias("length"))), False)
-                    .alias("_secrets")))
-    # From the last to the first, so that the places of those still to come stay right.
-    masked = F.aggregate("_secrets", F.col(text_col), lambda text, secret: F.overlay(
-        text, F.lit(MASK), secret["start"] + 1, secret["length"]))
-    return (keyed.join(secrets, F.col("_row") == F.col("_secret_of"), "left")
-            .withColumn(text_col, F.when(F.col("_secrets").isNull(), F.col(text_col)).otherwise(masked))
+    found = (scan_secrets(keyed, model, "_row", text_col).groupBy(F.col("_row").alias("_secret_of"))
+             .agg(F.sort_array(F.collect_set(F.struct("number", "is_secret"))).alias("_found"))
+             .where(F.exists("_found", lambda one: one["is_secret"])))
+    # The text is put together again from what lies between candidates and the candidates or their masks.
+    values = F.zip_with(F.regexp_extract_all(text_col, F.lit(CANDIDATE), F.lit(0)), "_found",
+                        lambda value, one: F.when(one["is_secret"], F.lit(MASK)).otherwise(value))
+    masked = F.array_join(F.zip_with(F.split(text_col, CANDIDATE, -1), values,
+                                     lambda text, value: F.concat(text, F.coalesce(value, F.lit("")))), "")
+    return (keyed.join(found, F.col("_row") == F.col("_secret_of"), "left")
+            .withColumn(text_col, F.when(F.col("_found").isNull(), F.col(text_col)).otherwise(masked))
             .select(*docs.columns))
