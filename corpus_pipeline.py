@@ -36,7 +36,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Mask credentials in the texts."""
-    return secret_scan.mask_secrets(docs, secret_scan.fit_forest(secret_scan.starter_findings(spark)))
+    model = secret_scan.fit_forest(secret_scan.starter_findings(spark), secret_scan.common_words(docs))
+    return secret_scan.mask_secrets(docs, model)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
