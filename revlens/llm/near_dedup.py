@@ -14,7 +14,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens import workspace
@@ -125,8 +125,8 @@ def samples(text: np.ndarray, prints: np.ndarray, weights: np.ndarray, seeds: ra
     return out
 
 
-def band_keys(data: np.ndarray, offsets: np.ndarray, common: tuple) -> list[np.ndarray | None]:
-    """The band keys of each text; None for a text without words."""
+def signatures(data: np.ndarray, offsets: np.ndarray, common: tuple) -> list[np.ndarray | None]:
+    """The band keys of each text, then 16 bits of each sample, four to a number; None without words."""
     out: list[np.ndarray | None] = [None] * (len(offsets) - 1)
     text, prints, weights = shingles(data, offsets, common)
     if len(text):
@@ -134,11 +134,28 @@ def band_keys(data: np.ndarray, offsets: np.ndarray, common: tuple) -> list[np.n
         keys = np.zeros(drawn.shape[:2], np.uint64)
         for row in range(BAND_ROWS):
             keys = mix(keys * np.uint64(31) + drawn[:, :, row])
-        for row, key in zip(np.unique(text), keys.view(np.int64)):
+        bits = (drawn & np.uint64(0xFFFF)).astype("<u2").reshape(len(drawn), -1).view("<i8")
+        for row, key in zip(np.unique(text), np.hstack([keys.view(np.int64), bits])):
             out[row] = key
     return out
 
 
+def agreeing_samples(a: Column, b: Column) -> Column:
+    """How many samples of two signatures agree."""
+    return F.aggregate(F.zip_with(a, b, lambda x, y: x.bitwiseXOR(y)), F.lit(0), lambda n, x: n + sum(
+        (F.shiftrightunsigned(x, 16 * i).bitwiseAND(F.lit(0xFFFF)) == 0).cast("int") for i in range(4)))
+
+
+def least_agreement(threshold: float, deviations: float = 4.5) -> float:
+    """The number of samples that texts of this similarity share, less some standard deviations.
+
+    A pair at the threshold falls below with a chance of about 1 in 50,000, a
+    hundredth of its chance to share no band at all.
+    """
+    n = BANDS * BAND_ROWS
+    return n * threshold - deviations * (n * threshold * (1 - threshold)) ** 0.5
+
+
 def similarity(a, b, common: tuple) -> np.ndarray:
     """Weighted Jaccard similarity of the texts of two columns, row by row; 0 without words."""
     sides = [shingles(*text_bytes(column), common) for column in (a, b)]
@@ -187,6 +204,15 @@ def similarities(a, b, common: tuple) -> np.ndarray:
     return shared / np.maximum(totals[0][:, None] + totals[1] - shared, 1e-12)
 
 
+def texts_of(text: DataFrame, ids: DataFrame) -> DataFrame:
+    """The texts whose id occurs in a stored table of ids.
+
+    Few texts have candidates.  Knowing the size of ``ids``, Spark broadcasts a small
+    table and so drops the other texts before they are shuffled.
+    """
+    return text.join(ids, "id", "left_semi")
+
+
 def links_between(spark: SparkSession, members: DataFrame, text: DataFrame, common, threshold: float) -> DataFrame:
     """Links (a, b) that join the groups of texts which agree on a band and are near.
 
@@ -206,7 +232,7 @@ def links_between(spark: SparkSession, members: DataFrame, text: DataFrame, comm
     packed = workspace.materialize(
         spark, members.join(sizes, [*bucket, "group"]).join(shared_blocks, bucket, "left")
         .select(*bucket, "rep", "group", F.when(large, F.col("group")).alias("sole"), block.alias("block"))
-        .join(text, F.col("rep") == F.col("id"))
+        .join(texts_of(text, members.select(F.col("rep").alias("id"))), F.col("rep") == F.col("id"))
         .groupBy(*bucket, "sole", "block").agg(F.collect_list(F.struct("group", "text")).alias("texts")), "text_blocks")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -235,7 +261,8 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, threshold: float = 0.8
     the smallest id reachable by links and kept marks that row.  Equal texts are
     grouped without comparison.  Null, empty and blank texts stay alone, and rows
     with a null id are left out.  Texts that agree on a band are first paired with
-    two leaders picked anew in each band, which joins most groups by few pairs.
+    two leaders picked anew in each band, which joins most groups by few pairs; pairs
+    whose samples rule out the threshold are dropped before their texts are read.
     Then all other pairs of a band whose texts are still in different groups are
     compared in blocks.
     """
@@ -245,7 +272,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, threshold: float = 0.8
     def sign(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for column in batches:
             data, offsets = text_bytes(column)
-            yield pa.array([keys for lo, hi in blocks(offsets, SAMPLE_BYTES) for keys in band_keys(
+            yield pa.array([keys for lo, hi in blocks(offsets, SAMPLE_BYTES) for keys in signatures(
                 data[offsets[lo]:offsets[hi]], offsets[lo:hi + 1] - offsets[lo], shared.value)],
                 pa.list_(pa.int64()))
 
@@ -253,18 +280,25 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, threshold: float = 0.8
     signed = workspace.materialize(spark, docs.where(F.col(id_col).isNotNull()).select(
         F.col(id_col).alias("id"), F.md5(text_col).alias("digest"),
         F.octet_length(text_col).cast("long").alias("size"),
-        F.arrow_udf(sign, "array<bigint>")(F.col(text_col)).alias("bands")), "signatures")
+        F.arrow_udf(sign, "array<bigint>")(F.col(text_col)).alias("signature")), "signatures")
+    signed = signed.withColumns({"bands": F.slice("signature", 1, BANDS), "samples": F.slice("signature", BANDS + 1, BANDS)})
     texts = (signed.where("bands is not null").groupBy("digest")
-             .agg(F.min("id").alias("rep"), F.first("bands").alias("bands"), F.first("size").alias("size")))
+             .agg(F.min("id").alias("rep"), F.first("bands").alias("bands"), F.first("samples").alias("samples"),
+                  F.first("size").alias("size")))
     banded = texts.select("rep", "size", F.posexplode("bands").alias("band", "key"))
     draw = F.xxhash64("rep", "band")
-    leaders = (banded.groupBy("band", "key")
-               .agg(F.min_by("rep", draw).alias("one"), F.max_by("rep", draw).alias("two"),
-                    F.count("*").alias("n"))
-               .where("one <> two"))
+    # Stored, so that a band key with many texts can be split in the joins below.
+    leaders = workspace.materialize(spark, banded.groupBy("band", "key")
+                                    .agg(F.min_by("rep", draw).alias("one"), F.max_by("rep", draw).alias("two"),
+                                         F.count("*").alias("n"))
+                                    .where("one <> two"), "band_leaders")
     pairs = (banded.join(leaders, ["band", "key"])
              .select("rep", F.explode(F.array("one", "two")).alias("leader")).where("rep <> leader")
              .select(F.least("rep", "leader").alias("a"), F.greatest("rep", "leader").alias("b")).distinct())
+    drawn = texts.select("rep", "samples")
+    pairs = (pairs.join(drawn.select(F.col("rep").alias("a"), F.col("samples").alias("of_a")), "a")
+             .join(drawn.select(F.col("rep").alias("b"), F.col("samples").alias("of_b")), "b")
+             .where(agreeing_samples(F.col("of_a"), F.col("of_b")) >= least_agreement(threshold)).select("a", "b"))
     pairs = workspace.materialize(spark, pairs, "candidate_pairs")
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -276,8 +310,9 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, threshold: float = 0.8
 
     text = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     kind = dict(signed.dtypes)["id"]
-    links = (pairs.join(text.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
-             .join(text.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
+    paired = texts_of(text, pairs.select(F.explode(F.array("a", "b")).alias("id")))
+    links = (pairs.join(paired.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
+             .join(paired.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
              .select("a", "b", "text_a", "text_b").mapInArrow(verify, f"a {kind}, b {kind}"))
     groups = connected_components(spark, links)
     unled = (banded.join(leaders.where("n > 3"), ["band", "key"]).where("rep <> one and rep <> two")

@@ -7,7 +7,9 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from revlens.llm.components import connected_components
-from revlens.llm.near_dedup import common_words, near_duplicates, similarities, similarity
+from revlens.llm.near_dedup import (agreeing_samples, common_words, least_agreement, near_duplicates, signatures,
+                                    similarities, similarity)
+from revlens.llm.text import text_bytes
 from revlens.llm.vector_dedup import near_duplicate_vectors
 from revlens.llm.vptree import nearest
 
@@ -101,3 +103,40 @@ def test_close_pairs_among_texts_of_one_template(spark):
     want = components(range(len(rows)), [(a, b) for a, b in zip(i.tolist(), j.tolist()) if near[a, b] >= 0.8])
     assert len(set(want.values())) > 150
     assert {r["doc_id"]: r["group_id"] for r in near_duplicates(spark, docs).collect()} == want
+
+
+def plain_similarity(a, b, texts):
+    """Weighted Jaccard similarity of two texts by its definition, over Python strings."""
+    held = [set(text.split()) for text in texts]
+
+    def rarity(word):
+        return np.log1p(len(texts) / sum(word in words for words in held))
+
+    def weights(text):
+        words, out = text.split(), {}
+        for i in range(max(len(words) - 4, 1)):
+            run = tuple(words[i:i + 5])
+            out[run] = out.get(run, 0) + sum(map(rarity, run)) / len(run)
+        return out
+
+    x, y = weights(a), weights(b)
+    shared = sum(min(x[run], y[run]) for run in x.keys() & y.keys())
+    return shared / (sum(x.values()) + sum(y.values()) - shared)
+
+
+def test_samples_agree_as_often_as_texts_are_similar(spark):
+    rng = random.Random(9)
+    base = [f"w{rng.randrange(90)}" for _ in range(400)]
+    texts = [" ".join(base)] + [" ".join("x" if rng.random() < rate else word for word in base)
+                                for rate in (0.005, 0.01, 0.02, 0.04, 0.1, 0.3) for _ in range(20)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    common = common_words(docs, "text")
+    column = pa.array(texts)
+    near = similarity(pa.array(texts[:1] * len(texts)), column, common)
+    assert np.allclose(near, [plain_similarity(texts[0], text, texts) for text in texts], atol=1e-4)
+    samples = [[int(x) for x in signature[12:]] for signature in signatures(*text_bytes(column), common)]
+    table = spark.createDataFrame([(i, samples[0], own) for i, own in enumerate(samples)],
+                                  "i int, a array<bigint>, b array<bigint>")
+    agree = np.array([r.n for r in table.select("i", agreeing_samples(F.col("a"), F.col("b")).alias("n")).orderBy("i").collect()])
+    assert agree[0] == 48 and np.abs(agree / 48 - near).mean() < 0.08
+    assert (agree[near >= 0.8] >= least_agreement(0.8)).all() and (agree[near < 0.3] < least_agreement(0.8)).all()
