@@ -3,6 +3,9 @@
 Each stage takes ``(spark, docs, data_dir)`` and returns a DataFrame.  ``run``
 writes every stage's result below the shared checkpoint folder and reads it
 again, so a lost executor never repeats more than one stage.
+
+Stages judge rows, not ids: rows that share an id, or have none, are kept,
+dropped and repeated one by one.  An empty table passes through every stage.
 """
 
 from __future__ import annotations
@@ -14,6 +17,17 @@ from revlens import workspace
 from revlens.llm import langid, mixing, near_dedup, packing, queries, secret_scan
 
 
+ROW = "_row"
+
+
+def tell_rows_apart(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """Add ``_row``, a value of its own for each row: the id, or a stored number if ids repeat or are null."""
+    unclear = docs.groupBy("doc_id").count().where("count > 1 or doc_id is null")
+    if unclear.isEmpty():
+        return docs.withColumn(ROW, F.col("doc_id"))
+    return workspace.materialize(spark, docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered_documents")
+
+
 def identify_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop texts in no recognisable language, and fill in missing languages.
 
@@ -30,8 +44,9 @@ def identify_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group of near-duplicates."""
-    dropped = near_dedup.near_duplicates(spark, docs).where("not kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    rows = tell_rows_apart(spark, docs)
+    dropped = near_dedup.near_duplicates(spark, rows, id_col=ROW).where("not kept").select(ROW)
+    return rows.join(dropped, ROW, "left_anti").select(*docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -42,10 +57,11 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeat or leave out whole documents so that sources reach their target weights."""
-    mix = mixing.mix_sources(spark, docs, mixing.word_count(F.col("text")))
+    rows = tell_rows_apart(spark, docs)
+    mix = mixing.mix_sources(spark, rows, mixing.word_count(F.col("text")), id_col=ROW)
     copies = F.round(F.try_divide("taken", "size")).cast("int")
-    chosen = mix.select("doc_id", copies.alias("copies")).where("copies > 0")
-    return (docs.join(chosen, "doc_id")
+    chosen = mix.select(ROW, copies.alias("copies")).where("copies > 0")
+    return (rows.join(chosen, ROW)
             .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(*docs.columns))
 
 
