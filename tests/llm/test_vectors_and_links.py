@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
+from revlens.llm import vector_dedup
 from revlens.llm.components import connected_components
 from revlens.llm.near_dedup import (agreeing_samples, common_words, least_agreement, near_duplicates, signatures,
                                     similarities, similarity)
@@ -61,6 +62,33 @@ def test_vector_groups_are_complete(spark):
     assert all(r["n_links"] == sum(r["vec_id"] in link for link in links) for r in rows)
 
 
+def test_vectors_of_many_cells_are_stored_once(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    rows = rng.normal(size=(1500, 32))
+    rows[800:1200] = rows[:400] + rng.normal(size=(400, 32)) * rng.uniform(0.02, 0.3, size=(400, 1))
+    df = spark.createDataFrame([(i, v.tolist(), int(i % 400 < 40)) for i, v in enumerate(rows)],
+                               "vec_id long, embedding array<double>, label int")
+    written, store = [], vector_dedup.workspace.materialize
+
+    def spy(session, table, name):
+        written.append(store(session, table, name))
+        return written[-1]
+
+    monkeypatch.setattr(vector_dedup.workspace, "materialize", spy)
+    monkeypatch.setattr(vector_dedup, "CELL_ROWS", 100)
+    monkeypatch.setattr(vector_dedup, "BLOCK_ROWS", 40)
+    got = {r["vec_id"]: (r["component_id"], r["n_links"]) for r in near_duplicate_vectors(spark, df).collect()}
+    stored = sum(len(value) for table in written for row in table.collect() for value in row if isinstance(value, (bytes, bytearray)))
+    assert stored < 1.5 * rows.nbytes
+    unit = rows / np.linalg.norm(rows, axis=1, keepdims=True)
+    label = np.arange(1500) % 400 < 40
+    near = (unit @ unit.T >= 0.98) & (label[:, None] == label)
+    np.fill_diagonal(near, False)
+    groups = components(range(1500), [(int(a), int(b)) for a, b in zip(*np.nonzero(near)) if a < b])
+    assert near.sum() > 200
+    assert got == {i: (groups[i], near[i].sum()) for i in range(1500)}
+
+
 def test_components_of_a_chain_and_random_links(spark):
     rng = random.Random(3)
     links = [(i, i + 1) for i in range(100, 140)] + [(rng.randrange(500, 700), rng.randrange(500, 700)) for _ in range(90)]
