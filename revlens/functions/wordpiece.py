@@ -20,7 +20,10 @@ import sys
 import unicodedata
 from collections.abc import Iterator, Mapping
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -285,3 +288,43 @@ def encode(df: DataFrame, cols: list[str], vocab: Broadcast, specials: Mapping[s
                      pack_pair(pa, pb, max_len, cls_id, sep_id))
         return tmp.withColumn(out, enc).drop("_pp")
     raise ValueError("encode takes one text column or a pair")
+
+
+def _batch_terms(features: pa.Array) -> pa.Array:
+    """The terms of a batch of encodings of one length; null encodings stay null."""
+    known = features.drop_null()
+    if not len(known):
+        return pa.nulls(len(features), pa.list_(pa.string()))
+    ids, segments = (known.field(name).flatten().to_numpy(zero_copy_only=False).astype(np.int64).reshape(len(known), -1)
+                     for name in ("indices", "segments"))
+    used, none = ids != 0, np.zeros_like(ids[:, :1])
+    before = np.hstack([none, ids[:, :-1]])
+    paired = used & (before != 0) & (segments == np.hstack([none - 1, segments[:, :-1]]))
+    # An id of the first text counts as shared once, where it occurs first.
+    keys = ids + np.arange(len(ids))[:, None] * (int(ids.max()) + 1)
+    shared, first = np.zeros(ids.size, bool), np.flatnonzero(used & (segments == 0))
+    values, places = np.unique(keys.ravel()[first], return_index=True)
+    shared[first[places[np.isin(values, keys[used & (segments == 1)])]]] = True
+    kept = np.hstack([used, paired, shared.reshape(ids.shape)])
+    tags = np.hstack([segments, segments, np.full_like(ids, 2)])[kept]
+    left = np.hstack([np.zeros_like(ids), before, np.zeros_like(ids)])[kept]
+    right = pa.array(np.hstack([ids, ids, ids])[kept]).cast(pa.string())
+    left = pc.if_else(pa.array(left != 0), pc.binary_join_element_wise(pa.array(left).cast(pa.string()), "", "_"), "")
+    terms = pc.binary_join_element_wise(pa.array(["0:", "1:", "b:"]).take(pa.array(tags)), left, right, "")
+    ends = np.concatenate([[0], kept.sum(axis=1).cumsum()]).astype(np.int32)
+    rows = np.cumsum(features.is_valid().to_numpy(zero_copy_only=False)) - 1
+    return pa.ListArray.from_arrays(pa.array(ends), terms).take(pa.array(rows, mask=~features.is_valid().to_numpy(zero_copy_only=False)))
+
+
+def terms(features: Column | str) -> Column:
+    """Terms of an encoding ``(indices, segments)``: each piece id with its segment (``0:2023``), each
+    pair of adjacent ids of one segment (``0:2023_2017``), and ids that both segments hold (``b:2023``).
+
+    Marked as not deterministic, so that Spark computes them once for each row: it
+    would otherwise repeat the whole encoding inside every filter on a score.
+    """
+    def _terms(features: pa.Array) -> pa.Array:
+        return _batch_terms(features)
+
+    _terms.__annotations__ = {"features": pa.Array, "return": pa.Array}
+    return F.arrow_udf(_terms, "array<string>").asNondeterministic()(features)

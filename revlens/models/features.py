@@ -5,45 +5,31 @@ Each non-padding piece id becomes a term tagged with its segment
 term such as ``0:2023_2017``, and an id present in both segments of a pair
 also becomes ``b:2023``; so a linear model sees review words and phrases,
 description words and their overlap.  Terms are hashed into a sparse vector by ``HashingTF``.
-All stages are JVM-side and persistable.
+All stages are persistable.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.feature import HashingTF, SQLTransformer
+from pyspark.ml import Transformer
+from pyspark.ml.feature import HashingTF
+from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame
 
+from ..functions.wordpiece import terms
+
 DEFAULT_WIDTH = 1 << 18
 
-# Terms of an encoding held in struct column `features` (indices, segments):
-# segment-tagged piece ids, segment-tagged pairs of adjacent pieces, and ids
-# present in both segments.
-TERMS_STATEMENT = """
-SELECT *, concat(
-  filter(zip_with(features.indices, features.segments,
-                  (i, s) -> CASE WHEN i <> 0 THEN concat(CAST(s AS STRING), ':', CAST(i AS STRING)) END),
-         t -> t IS NOT NULL),
-  filter(transform(sequence(1, greatest(size(features.indices) - 1, 1)),
-                   k -> CASE WHEN get(features.indices, k) <> 0 AND features.indices[k - 1] <> 0
-                              AND get(features.segments, k) = features.segments[k - 1]
-                             THEN concat(CAST(features.segments[k] AS STRING), ':',
-                                         CAST(features.indices[k - 1] AS STRING), '_',
-                                         CAST(features.indices[k] AS STRING)) END),
-         t -> t IS NOT NULL),
-  transform(array_intersect(
-      filter(zip_with(features.indices, features.segments,
-                      (i, s) -> CASE WHEN s = 0 AND i <> 0 THEN i END), x -> x IS NOT NULL),
-      filter(zip_with(features.indices, features.segments,
-                      (i, s) -> CASE WHEN s = 1 AND i <> 0 THEN i END), x -> x IS NOT NULL)),
-    i -> concat('b:', CAST(i AS STRING)))
-) AS terms
-FROM __THIS__
-"""
+
+class SequenceTerms(Transformer, DefaultParamsReadable, DefaultParamsWritable):
+    """Adds ``terms`` from struct column ``features``."""
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        return dataset.withColumn("terms", terms("features"))
 
 
-def terms_stage() -> SQLTransformer:
+def terms_stage() -> SequenceTerms:
     """Stage adding ``terms`` from struct column ``features``."""
-    return SQLTransformer(statement=TERMS_STATEMENT)
+    return SequenceTerms()
 
 
 def hashing_stage(width: int = DEFAULT_WIDTH, out: str = "vector") -> HashingTF:

@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from revlens.functions.wordpiece import PieceEncoder, encode, pieces
+from revlens.models.features import terms_stage
 from revlens.plans.encoding import vocabulary
 from revlens.sources.tables import Tables
 from revlens.sources.vocabulary import broadcast_vocabulary
@@ -108,3 +109,17 @@ def test_fast_paths_follow_the_character_rule(text):
     import unicodedata
     from revlens.functions.wordpiece import _chunk_words, basic_words
     assert basic_words(text) == _chunk_words(unicodedata.normalize("NFD", text.lower()))
+
+
+def test_terms_are_computed_once_under_a_filter(spark):
+    rows = [(1, [101, 7, 8, 7, 102, 7, 9, 102, 0], [0, 0, 0, 0, 0, 1, 1, 1, 0]), (2, None, None), (3, [101] + [0] * 8, [0] * 9)]
+    df = spark.createDataFrame(rows, "id int, indices array<int>, segments array<int>")
+    encoded = df.withColumn("features", F.when(F.col("indices").isNotNull(), F.struct("indices", "segments")))
+    found = {r["id"]: r["terms"] for r in terms_stage().transform(encoded).collect()}
+    assert found == {
+        1: ["0:101", "0:7", "0:8", "0:7", "0:102", "1:7", "1:9", "1:102",
+            "0:101_7", "0:7_8", "0:8_7", "0:7_102", "1:7_9", "1:9_102", "b:7", "b:102"],
+        2: None, 3: ["0:101"]}
+    marked = df.withColumn("features", F.struct(F.reverse("indices").alias("indices"), "segments"))
+    long = terms_stage().transform(marked).filter((F.size("terms") > 3) & (F.col("terms")[0] != "x"))
+    assert long._jdf.queryExecution().optimizedPlan().toString().count("reverse(") == 1
