@@ -7,9 +7,9 @@ right into the longest vocabulary matches, continuations carrying ``##``.
 A word with an unmatched position, or over 100 characters, is one
 ``[UNK]``.  Control tokens in the text (``[SEP]``) are ordinary text.
 
-Only the per-word splitting runs in Python, inside an Arrow-batched
-iterator UDF with the vocabulary broadcast once per executor and words
-memoised per task.  Truncation, ``[CLS]``/``[SEP]`` framing, segments and
+The per-word splitting runs in Python, inside an Arrow-batched iterator
+UDF with the vocabulary broadcast once per executor and words memoised per
+task, and so do the models' terms, for a whole batch at once.  Truncation, ``[CLS]``/``[SEP]`` framing, segments and
 padding are Spark expressions.
 """
 
