@@ -5,4 +5,4 @@ pieces, trains and evaluates stand-in classifiers with MLlib, and scores
 tables or streams of scoring requests into prediction logs.
 """
 
-__version__ = "0.1.3"
+__version__ = "0.1.4"

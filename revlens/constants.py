@@ -34,6 +34,8 @@ DEFAULT_SEQ_LEN = 64
 DEFAULT_LR = 2e-5
 DEFAULT_BATCH_SIZE = 128
 DEFAULT_EPOCHS = 10
+# Length of the hashed feature vectors.
+DEFAULT_WIDTH = 1 << 18
 
 # Model names of the two tasks in training configurations.
 AD_MODEL_NAME = "bert_siamese"

@@ -10,7 +10,7 @@ A word with an unmatched position, or over 100 characters, is one
 The per-word splitting runs in Python, inside an Arrow-batched iterator
 UDF with the vocabulary broadcast once per executor and words memoised per
 task, and so do the models' terms, for a whole batch at once.  Truncation, ``[CLS]``/``[SEP]`` framing, segments and
-padding are Spark expressions.
+padding are Spark expressions; ``vectors`` does them too, and goes from texts to hashed terms in one step.
 """
 
 from __future__ import annotations
@@ -19,12 +19,14 @@ import re
 import sys
 import unicodedata
 from collections.abc import Iterator, Mapping
+from itertools import chain
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast, cloudpickle
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -37,6 +39,7 @@ MAX_WORD_CHARS = 100
 # the size of a real word-piece vocabulary.
 MAX_VOCAB_ENTRIES = 2_000_000
 _MEMO_LIMIT = 200_000
+_MEMO_CHARS = 40
 
 # Ship this module's code with the UDF so executors need not have the
 # package installed.
@@ -149,24 +152,34 @@ def word_pieces(word: str, vocab: Mapping[str, int], unk_id: int) -> list[int]:
 
 
 class PieceEncoder:
-    """Splits texts into piece ids with a per-instance memo of seen words."""
+    """Splits texts into piece ids with a per-instance memo of seen words.
+
+    A space always separates words, so what stands between two spaces is split
+    by itself, and only once while the memo holds it.
+    """
 
     def __init__(self, vocab: Mapping[str, int]):
         self.vocab = vocab
         self.unk = vocab[UNK]
         self.memo: dict[str, list[int]] = {}
 
-    def pieces(self, text: str) -> list[int]:
+    def _split(self, chunk: str) -> list[int]:
+        ids = [i for word in basic_words(chunk) for i in word_pieces(word, self.vocab, self.unk)]
+        if len(chunk) <= _MEMO_CHARS:
+            if len(self.memo) >= _MEMO_LIMIT:
+                self.memo.clear()
+            self.memo[chunk] = ids
+        return ids
+
+    def pieces(self, text: str, most: int = sys.maxsize) -> list[int]:
+        """Piece ids of ``text``; splitting may stop once ``most`` are found."""
         ids: list[int] = []
-        memo = self.memo
-        for w in basic_words(text):
-            p = memo.get(w)
-            if p is None:
-                p = word_pieces(w, self.vocab, self.unk)
-                if len(memo) >= _MEMO_LIMIT:
-                    memo.clear()
-                memo[w] = p
-            ids.extend(p)
+        known = self.memo.get
+        for chunk in text.split(" ", most):
+            found = known(chunk)
+            ids += self._split(chunk) if found is None else found
+            if len(ids) >= most:
+                break
         return ids
 
 
@@ -290,6 +303,30 @@ def encode(df: DataFrame, cols: list[str], vocab: Broadcast, specials: Mapping[s
     raise ValueError("encode takes one text column or a pair")
 
 
+def _term_parts(ids: np.ndarray, segments: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Tag (0, 1, or 2 for shared), left id (0 for none) and right id of all terms, and each row's number of terms."""
+    used, none = ids != 0, np.zeros_like(ids[:, :1])
+    before = np.hstack([none, ids[:, :-1]])
+    paired = used & (before != 0) & (segments == np.hstack([none - 1, segments[:, :-1]]))
+    shared = np.zeros(ids.size, bool)
+    if segments.any():
+        # An id of the first text counts as shared once, where it occurs first.
+        keys = ids + np.arange(len(ids))[:, None] * (int(ids.max()) + 1)
+        first = np.flatnonzero(used & (segments == 0))
+        values, places = np.unique(keys.ravel()[first], return_index=True)
+        shared[first[places[np.isin(values, keys[used & (segments == 1)])]]] = True
+    kept = np.hstack([used, paired, shared.reshape(ids.shape)])
+    tags = np.hstack([segments, segments, np.full_like(ids, 2)])[kept]
+    left = np.hstack([np.zeros_like(ids), before, np.zeros_like(ids)])[kept]
+    return tags, left, np.hstack([ids, ids, ids])[kept], kept.sum(axis=1)
+
+
+def _term_texts(tags: np.ndarray, left: np.ndarray, right: np.ndarray) -> pa.Array:
+    before = pc.if_else(pa.array(left != 0), pc.binary_join_element_wise(pa.array(left).cast(pa.string()), "", "_"), "")
+    return pc.binary_join_element_wise(pa.array(["0:", "1:", "b:"]).take(pa.array(tags)), before,
+                                       pa.array(right).cast(pa.string()), "")
+
+
 def _batch_terms(features: pa.Array) -> pa.Array:
     """The terms of a batch of encodings of one length; null encodings stay null."""
     known = features.drop_null()
@@ -297,23 +334,10 @@ def _batch_terms(features: pa.Array) -> pa.Array:
         return pa.nulls(len(features), pa.list_(pa.string()))
     ids, segments = (known.field(name).flatten().to_numpy(zero_copy_only=False).astype(np.int64).reshape(len(known), -1)
                      for name in ("indices", "segments"))
-    used, none = ids != 0, np.zeros_like(ids[:, :1])
-    before = np.hstack([none, ids[:, :-1]])
-    paired = used & (before != 0) & (segments == np.hstack([none - 1, segments[:, :-1]]))
-    # An id of the first text counts as shared once, where it occurs first.
-    keys = ids + np.arange(len(ids))[:, None] * (int(ids.max()) + 1)
-    shared, first = np.zeros(ids.size, bool), np.flatnonzero(used & (segments == 0))
-    values, places = np.unique(keys.ravel()[first], return_index=True)
-    shared[first[places[np.isin(values, keys[used & (segments == 1)])]]] = True
-    kept = np.hstack([used, paired, shared.reshape(ids.shape)])
-    tags = np.hstack([segments, segments, np.full_like(ids, 2)])[kept]
-    left = np.hstack([np.zeros_like(ids), before, np.zeros_like(ids)])[kept]
-    right = pa.array(np.hstack([ids, ids, ids])[kept]).cast(pa.string())
-    left = pc.if_else(pa.array(left != 0), pc.binary_join_element_wise(pa.array(left).cast(pa.string()), "", "_"), "")
-    terms = pc.binary_join_element_wise(pa.array(["0:", "1:", "b:"]).take(pa.array(tags)), left, right, "")
-    ends = np.concatenate([[0], kept.sum(axis=1).cumsum()]).astype(np.int32)
-    rows = np.cumsum(features.is_valid().to_numpy(zero_copy_only=False)) - 1
-    return pa.ListArray.from_arrays(pa.array(ends), terms).take(pa.array(rows, mask=~features.is_valid().to_numpy(zero_copy_only=False)))
+    *parts, sizes = _term_parts(ids, segments)
+    ends = np.concatenate([[0], sizes.cumsum()]).astype(np.int32)
+    valid = features.is_valid().to_numpy(zero_copy_only=False)
+    return pa.ListArray.from_arrays(pa.array(ends), _term_texts(*parts)).take(pa.array(np.cumsum(valid) - 1, mask=~valid))
 
 
 def terms(features: Column | str) -> Column:
@@ -328,3 +352,90 @@ def terms(features: Column | str) -> Column:
 
     _terms.__annotations__ = {"features": pa.Array, "return": pa.Array}
     return F.arrow_udf(_terms, "array<string>").asNondeterministic()(features)
+
+
+def _framed(texts: list[pa.Array], enc: PieceEncoder, specials: Mapping[str, int],
+            max_len: int) -> tuple[np.ndarray, np.ndarray]:
+    """Ids and segments of a batch of texts or pairs, one row each, as ``encode`` gives them."""
+    sides = []
+    for text in texts:
+        coded = text.dictionary_encode()  # a description joined to many reviews is split once
+        found = [enc.pieces(t, max_len)[:max_len] for t in coded.dictionary.to_pylist()]
+        sizes = np.array([len(p) for p in found])
+        flat = np.fromiter(chain.from_iterable(found), np.int64, sizes.sum())
+        place = coded.indices.to_numpy()
+        sides.append((flat, (sizes.cumsum() - sizes)[place][:, None], sizes[place][:, None]))
+    free = max(max_len - 1 - len(sides), 0)
+    kept = [np.minimum(sides[0][2], free)]
+    if len(sides) == 2:
+        kept = [np.minimum(sides[0][2], np.maximum(free - sides[1][2], (free + 1) // 2))]
+        kept.append(np.minimum(sides[1][2], free - kept[0]))
+    at, start = np.arange(max_len)[None, :], 1
+    ids = np.zeros((len(texts[0]), max_len), np.int64)
+    segments = np.zeros_like(ids)
+    ids[:, 0] = specials[CLS]
+    for segment, ((flat, first, _), size) in enumerate(zip(sides, kept)):
+        end = start + size
+        inside = (at >= start) & (at < end)
+        ids[inside] = flat[(first + at - start)[inside]]
+        ids[at == end] = specials[SEP]
+        segments[(at >= start) & (at <= end)] = segment
+        start = end + 1
+    return ids, segments
+
+
+def _buckets(terms: pa.Array, width: int) -> np.ndarray:
+    """The place of each (ASCII) term in a vector of ``width``: the one that ``HashingTF`` gives it, by MurmurHash3."""
+    def mixed(h: np.ndarray, *steps: tuple[int, int]) -> np.ndarray:
+        for shift, factor in steps:
+            h = (h ^ (h >> np.uint32(shift))) * np.uint32(factor)
+        return h
+
+    def turned(h: np.ndarray, by: int) -> np.ndarray:
+        return (h << np.uint32(by)) | (h >> np.uint32(32 - by))
+
+    sizes = pc.binary_length(terms).to_numpy()
+    longest = (int(sizes.max()) + 3) // 4 * 4
+    padded = pc.utf8_rpad(terms, width=longest, padding="\0")
+    blocks = np.frombuffer(padded.buffers()[2], "<u4", len(terms) * longest // 4).reshape(len(terms), -1)
+    h = np.full(len(terms), 42, np.uint32)
+    for i in range(blocks.shape[1]):
+        k = h ^ turned(blocks[:, i] * np.uint32(0xCC9E2D51), 15) * np.uint32(0x1B873593)
+        whole = turned(k, 13) * np.uint32(5) + np.uint32(0xE6546B64)
+        h = np.where(sizes >= 4 * i + 4, whole, np.where(sizes > 4 * i, k, h))
+    h = mixed(h ^ sizes.astype(np.uint32), (16, 0x85EBCA6B), (13, 0xC2B2AE35), (16, 1))
+    return h.view(np.int32).astype(np.int64) % width
+
+
+def _batch_vectors(ids: np.ndarray, segments: np.ndarray, width: int, known: np.ndarray) -> pa.Array:
+    """Sparse vectors, in the fields of ``VectorUDT``, that count the hashed terms of each row that is ``known``."""
+    tags, left, right, sizes = _term_parts(ids, segments)
+    n = int(ids.max()) + 1
+    place, distinct = pd.factorize((tags * n + left) * n + right)
+    bucket = _buckets(_term_texts(distinct // (n * n), distinct // n % n, distinct % n), width)
+    cells, counts = np.unique(np.repeat(np.arange(len(ids)), sizes) * width + bucket[place], return_counts=True)
+    ends = pa.array(np.searchsorted(cells, np.arange(len(ids) + 1) * width).astype(np.int32))
+    return pa.StructArray.from_arrays(
+        [pa.array(np.zeros(len(ids), np.int8)), pa.array(np.full(len(ids), width, np.int32)),
+         pa.ListArray.from_arrays(ends, pa.array((cells % width).astype(np.int32))),
+         pa.ListArray.from_arrays(ends, pa.array(counts.astype(np.float64)))], ["type", "size", "indices", "values"],
+        mask=pa.array(~known))
+
+
+def vectors(texts: list[str], vocab: Broadcast, specials: Mapping[str, int], max_len: int, width: int) -> Column:
+    """Hashed terms of one text column or a pair, as a sparse vector of ``width``.
+
+    Equal to ``HashingTF`` over the ``terms`` of ``encode``, but each row goes to
+    Python once and its terms never leave it as strings.  A null text gives null.
+    Marked as not deterministic for the same reason as ``terms``.
+    """
+    def _vectors(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        enc = PieceEncoder(vocab.value)
+        for batch in batches:
+            sides = batch.flatten()
+            known = np.logical_and.reduce([side.is_valid().to_numpy(zero_copy_only=False) for side in sides])
+            encoded = _framed([side.fill_null("") for side in sides], enc, specials, max_len)
+            yield _batch_vectors(*encoded, width, known)
+
+    _vectors.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
+    return F.arrow_udf(_vectors, VectorUDT()).asNondeterministic()(F.struct(*texts))

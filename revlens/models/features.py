@@ -15,10 +15,9 @@ from pyspark.ml.feature import HashingTF
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame
 
+from ..constants import DEFAULT_WIDTH
 from ..functions.wordpiece import terms
 
-DEFAULT_WIDTH = 1 << 18
-
 
 class SequenceTerms(Transformer, DefaultParamsReadable, DefaultParamsWritable):
     """Adds ``terms`` from struct column ``features``."""

@@ -20,13 +20,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..constants import (AD_CLASSES, AD_SPLIT, DEFAULT_BATCH_SIZE, DEFAULT_EPOCHS, DEFAULT_LR,
-                         DEFAULT_SEQ_LEN, SARCASM_CLASSES, SARCASM_SPLIT, SCORE_CUTOFFS,
+                         DEFAULT_SEQ_LEN, DEFAULT_WIDTH, SARCASM_CLASSES, SARCASM_SPLIT, SCORE_CUTOFFS,
                          SPLIT_SEED, TRUTH_CUTOFF)
-from ..operators.encoder import SequenceEncoder
+from ..operators.encoder import SequenceVectors
 from ..operators.metrics import class_report, cutoff_sweep
 from ..operators.split import assign_split, row_key
 from .bundle import Bundle, save_bundle, save_vocabulary
-from .features import DEFAULT_WIDTH, hashing_stage, terms_stage
 
 REG_PARAM = 1e-2
 
@@ -56,15 +55,13 @@ class TrainResult:
     report: DataFrame
 
 
-def _encoder(cols: list[str], config: TrainConfig, vocab_path: str) -> SequenceEncoder:
-    return SequenceEncoder(inputCols=cols, outputCol="features", maxLen=config.seq_len,
-                           vocabularyPath=vocab_path)
+def _encoder(cols: list[str], config: TrainConfig, vocab_path: str) -> SequenceVectors:
+    return SequenceVectors(inputCols=cols, maxLen=config.seq_len, vocabularyPath=vocab_path,
+                           width=config.width)
 
 
-def _features(df: DataFrame, encoder: SequenceEncoder, width: int, keep: list[str]) -> DataFrame:
-    encoded = encoder.transform(df)
-    featured = hashing_stage(width).transform(terms_stage().transform(encoded))
-    return featured.select(*keep, "vector")
+def _features(df: DataFrame, encoder: SequenceVectors, keep: list[str]) -> DataFrame:
+    return encoder.transform(df).select(*keep, "vector")
 
 
 def class1_probability(scored: DataFrame, out: str = "p1") -> DataFrame:
@@ -97,23 +94,23 @@ def fit_label_lr(train: DataFrame, rounds: int, reg_param: float, features: str
 
 
 def ad_features(rows: DataFrame, config: TrainConfig, vocab_path: str,
-                keep: Sequence[str] = ()) -> tuple[SequenceEncoder, DataFrame]:
+                keep: Sequence[str] = ()) -> tuple[SequenceVectors, DataFrame]:
     """Split and featurize complete labelled pairs (``text, categories, target``), with any ``keep`` columns."""
     keyed = rows.withColumn("_key", row_key(["text", "categories", "label"]))
     split = assign_split(keyed, AD_SPLIT, config.seed, key="_key")
     src = split.withColumnRenamed("text", "review").withColumnRenamed("categories", "description")
     encoder = _encoder(["review", "description"], config, vocab_path)
-    return encoder, _features(src, encoder, config.width, ["split", "target", *keep])
+    return encoder, _features(src, encoder, ["split", "target", *keep])
 
 
 def sarcasm_features(rows: DataFrame, config: TrainConfig, vocab_path: str,
-                     keep: Sequence[str] = ()) -> tuple[SequenceEncoder, DataFrame]:
+                     keep: Sequence[str] = ()) -> tuple[SequenceVectors, DataFrame]:
     """Split and featurize complete corpus rows (``comment_id, comment, label``), with any ``keep`` columns."""
     split = assign_split(rows.select("comment_id", "comment", "label", *keep), SARCASM_SPLIT, config.seed,
                          key="comment_id")
     src = split.withColumnRenamed("comment", "review")
     encoder = _encoder(["review"], config, vocab_path)
-    return encoder, _features(src, encoder, config.width, ["comment_id", "split", "label", *keep])
+    return encoder, _features(src, encoder, ["comment_id", "split", "label", *keep])
 
 
 def ad_report(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -139,7 +136,7 @@ def stored_features(spark: SparkSession, feats: DataFrame, path: str) -> DataFra
 
 
 def task_features(spark: SparkSession, task: str, rows: DataFrame, config: TrainConfig,
-                  vocab_path: str, store: str, keep: Sequence[str] = ()) -> tuple[SequenceEncoder, DataFrame]:
+                  vocab_path: str, store: str, keep: Sequence[str] = ()) -> tuple[SequenceVectors, DataFrame]:
     """Split, encode and featurize the training rows of ``task`` once, stored at ``store``."""
     maker = ad_features if task == "ad" else sarcasm_features
     encoder, feats = maker(rows, config, vocab_path, keep)
@@ -154,10 +151,10 @@ def fit_task(task: str, feats: DataFrame, rounds: int, reg_param: float) -> Logi
     return fit_label_lr(train, rounds, reg_param)
 
 
-def finish(spark: SparkSession, task: str, encoder: SequenceEncoder, lr_model: LogisticRegressionModel,
+def finish(spark: SparkSession, task: str, encoder: SequenceVectors, lr_model: LogisticRegressionModel,
            feats: DataFrame, config: TrainConfig, path: str) -> TrainResult:
     """Assemble, save and evaluate a fitted model as a bundle at ``path``."""
-    model = PipelineModel([encoder, terms_stage(), hashing_stage(config.width), lr_model])
+    model = PipelineModel([encoder, lr_model])
     cfg = {**config.as_dict(), "task": task}
     save_bundle(spark, model, cfg, path)
     scored = class1_probability(lr_model.transform(feats))

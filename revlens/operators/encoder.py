@@ -9,8 +9,8 @@ from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..constants import DEFAULT_SEQ_LEN
-from ..functions.wordpiece import encode
+from ..constants import DEFAULT_SEQ_LEN, DEFAULT_WIDTH
+from ..functions.wordpiece import encode, vectors
 from ..sources.vocabulary import load_vocabulary
 
 
@@ -59,3 +59,28 @@ class SequenceEncoder(Transformer, HasInputCols, HasOutputCol,
             tmp = tmp.withColumn(lc, F.lower(F.col(c)))
         out = encode(tmp, lowered, vocab.mapping, vocab.specials, self.getMaxLen(), self.getOutputCol())
         return out.drop(*lowered)
+
+
+class SequenceVectors(SequenceEncoder):
+    """Adds ``outputCol`` = the hashed terms of one text column or a pair, as a sparse vector of ``width``.
+
+    The vector is that of ``SequenceEncoder``, ``SequenceTerms`` and ``HashingTF`` in turn, in one step.
+    """
+
+    width = Param(Params._dummy(), "width", "length of the vectors", TypeConverters.toInt)
+
+    @keyword_only
+    def __init__(self, inputCols=None, outputCol="vector", maxLen=DEFAULT_SEQ_LEN, vocabularyPath=None,
+                 width=DEFAULT_WIDTH):
+        given = self._input_kwargs
+        super().__init__()
+        self._setDefault(outputCol="vector", width=DEFAULT_WIDTH)
+        self._set(**given)
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        vocab = load_vocabulary(SparkSession.active(), self.getVocabularyPath())
+        cols = self.getInputCols()
+        lowered = [f"_lc{i}" for i in range(len(cols))]
+        tmp = dataset.withColumns({lc: F.lower(F.col(c)) for c, lc in zip(cols, lowered)})
+        found = vectors(lowered, vocab.mapping, vocab.specials, self.getMaxLen(), self.getOrDefault(self.width))
+        return tmp.withColumn(self.getOutputCol(), found).drop(*lowered)

@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 from ..constants import AD_CLASSES, SARCASM_CLASSES, SCORE_CUTOFFS, SPLIT_SEED, TRUTH_CUTOFF
 from ..models import registry
 from ..models.bundle import save_bundle, save_vocabulary
-from ..models.features import hashing_stage, terms_stage
 from ..models.training import TrainConfig, class1_probability, fit_task, task_features
-from ..operators.encoder import SequenceEncoder
+from ..operators.encoder import SequenceVectors
 from ..operators.metrics import class_report, cutoff_sweep
 from ..operators.split import assign_split
 from ..sources.tables import Tables
@@ -93,9 +92,8 @@ def release_task(spark: SparkSession, data_dir: str, task: str, configs: list, r
         config.extra = {"release": {"config_id": chosen["config_id"], "cutoff": chosen["cutoff"]}}
         path = registry.new_bundle_path(spark, data_dir, task, config.seq_len, config.epoch, config)
         inputs = ["review", "description"] if task == "ad" else ["review"]
-        encoder = SequenceEncoder(inputCols=inputs, outputCol="features", maxLen=config.seq_len, vocabularyPath=vocab_path)
-        save_bundle(spark, PipelineModel([encoder, terms_stage(), hashing_stage(config.width), model]),
-                    config.as_dict(), path, vocabulary)
+        encoder = SequenceVectors(inputCols=inputs, maxLen=config.seq_len, vocabularyPath=vocab_path, width=config.width)
+        save_bundle(spark, PipelineModel([encoder, model]), config.as_dict(), path, vocabulary)
         registry.announce(spark, path)
     return found
 

@@ -142,8 +142,7 @@ def config_grid_training(spark: SparkSession, data_dir: str) -> DataFrame:
                 src = ad_input_rows(spark, data_dir) if task == "ad" else sarcasm_input_rows(spark, data_dir)
                 shared[key] = task_features(spark, task, src, cfg, vocab_path, f"{path}/training_features")
             encoder, feats = shared[key]
-            encoder = SequenceEncoder(inputCols=encoder.getInputCols(), outputCol="features",
-                                      maxLen=cfg.seq_len, vocabularyPath=vocab_path)
+            encoder = encoder.copy().setVocabularyPath(vocab_path)
             lr_model = fit_task(task, feats, cfg.epoch, cfg.reg_param)
             rep = finish(spark, task, encoder, lr_model, feats, cfg, path).report
             registry.announce(spark, path)

@@ -10,10 +10,11 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from revlens.functions.wordpiece import PieceEncoder, encode, pieces
-from revlens.models.features import terms_stage
+from revlens.models.features import featurize, terms_stage
+from revlens.operators.encoder import SequenceEncoder, SequenceVectors
 from revlens.plans.encoding import vocabulary
 from revlens.sources.tables import Tables
-from revlens.sources.vocabulary import broadcast_vocabulary
+from revlens.sources.vocabulary import broadcast_vocabulary, vocabulary_table
 
 TOKENS = ["[PAD]", "[UNK]", "[CLS]", "[SEP]", "good", "tea", "##s", "cafe", ",", "!", "un", "##want",
           "##ed", "shop"]
@@ -123,3 +124,23 @@ def test_terms_are_computed_once_under_a_filter(spark):
     marked = df.withColumn("features", F.struct(F.reverse("indices").alias("indices"), "segments"))
     long = terms_stage().transform(marked).filter((F.size("terms") > 3) & (F.col("terms")[0] != "x"))
     assert long._jdf.queryExecution().optimizedPlan().toString().count("reverse(") == 1
+
+
+@pytest.mark.parametrize("max_len", [1, 2, 3, 9, 64])
+@pytest.mark.parametrize("cols", [["a"], ["a", "b"]])
+def test_vectors_in_one_step_equal_hashed_terms(spark, tmp_path, cols, max_len):
+    """Corpus texts and made-up ones: empty, missing, without spaces, with accents, joined by control characters."""
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    t = Tables(spark, folder)
+    path = str(tmp_path / "vocabulary")
+    vocabulary_table(t.vocab_lines).write.parquet(path)
+    odd = [("", "Tea"), ("Tea", ""), ("a" * 200, "日本 é"), ("Good\x00 Tea\u3000GOOD tea", "good, TEA"), ("the " * 90, "the " * 90)]
+    df = spark.createDataFrame(odd, "a string, b string").unionByName(
+        t.reviews.select(F.col("text").alias("a"), F.substring("text", 20, 60).alias("b")).filter("text is not null"))
+    one_step = SequenceVectors(inputCols=cols, maxLen=max_len, vocabularyPath=path, width=1 << 12,
+                               outputCol="found")
+    both = featurize(SequenceEncoder(inputCols=cols, maxLen=max_len, vocabularyPath=path).transform(df), 1 << 12)
+    both = one_step.transform(both).select("vector", "found").collect()
+    assert len(both) > 100 and all(r.vector == r.found for r in both)
+    missing = one_step.transform(spark.createDataFrame([(None, "tea"), ("tea", "tea")], "a string, b string"))
+    assert [r.found is None for r in missing.orderBy(F.col("a").isNotNull()).collect()] == [True, False]
