@@ -189,8 +189,10 @@ def _split_texts(texts: pd.Series, enc: PieceEncoder, keep: int) -> tuple[list,
     A text that occurs again in the batch, such as a description joined to many
     reviews, is split once.
     """
-    place, distinct = pd.factorize(texts)
-    found = [enc.pieces(text) for text in distinct]
+    # Not pd.factorize: it takes texts for equal that are the same up to a NUL character.
+    coded = pa.array(texts, pa.string(), from_pandas=True).dictionary_encode()
+    place = coded.indices.fill_null(-1).to_numpy()
+    found = [enc.pieces(text) for text in coded.dictionary.to_pylist()]
     ids = [None if i < 0 else found[i][:keep] for i in place]
     n = [None if i < 0 else len(found[i]) for i in place]
     unknown = [p.count(enc.unk) for p in found]

@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from revlens.functions.wordpiece import PieceEncoder, encode, pieces
+from revlens.functions.wordpiece import PieceEncoder, encode, pieces, vectors
 from revlens.models.features import featurize, terms_stage
 from revlens.operators.encoder import SequenceEncoder, SequenceVectors
 from revlens.plans.encoding import vocabulary
@@ -144,3 +144,13 @@ def test_vectors_in_one_step_equal_hashed_terms(spark, tmp_path, cols, max_len):
     assert len(both) > 100 and all(r.vector == r.found for r in both)
     missing = one_step.transform(spark.createDataFrame([(None, "tea"), ("tea", "tea")], "a string, b string"))
     assert [r.found is None for r in missing.orderBy(F.col("a").isNotNull()).collect()] == [True, False]
+
+
+def test_texts_equal_up_to_a_nul_are_told_apart(spark, small_vocab):
+    """Made-up texts of one batch that differ only after a NUL character."""
+    df = spark.createDataFrame([(1, "good \x00tea"), (2, "good \x00shop"), (3, None)], "id int, a string").coalesce(1)
+    found = df.select("id", pieces("a", small_vocab.mapping, 9)["ids"].alias("ids"))
+    vector = vectors(["a"], small_vocab.mapping, small_vocab.specials, 9, 1 << 12)
+    assert {r.id: r.ids for r in found.collect()} == {1: [4, 5], 2: [4, 13], 3: None}
+    first, second, missing = (r.v for r in df.select("id", vector.alias("v")).orderBy("id").collect())
+    assert first != second and missing is None
