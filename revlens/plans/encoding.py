@@ -13,6 +13,7 @@ from ..operators.filters import drop_incomplete
 from ..sources.tables import Tables
 from ..sources.vocabulary import Vocabulary, broadcast_vocabulary
 from ..sources.vocabulary import vocabulary_table as build_vocabulary_table
+from ..workspace import materialize
 from .labelling import build_labelled_pairs
 
 
@@ -117,6 +118,15 @@ def ad_input_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return pairs.withColumn("target", soft_target("label").cast("double"))
 
 
+def stored_ad_input_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``ad_input_rows``, written once, for jobs that encode them at several lengths.
+
+    Comparing the words of all reviews with their categories costs more than
+    encoding the pairs that it leaves, so it should not run again for every length.
+    """
+    return materialize(spark, ad_input_rows(spark, data_dir), "ad_input_rows")
+
+
 def sarcasm_input_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Corpus rows with no null in any column."""
     return drop_incomplete(Tables(spark, data_dir).forum_comments)

@@ -21,7 +21,7 @@ from ..operators.metrics import class_report, cutoff_sweep
 from ..sources.tables import Tables
 from ..sources.vocabulary import vocabulary_table as build_vocabulary_table
 from .configs import check_configs
-from .encoding import ad_input_rows, review_category_rows, sarcasm_input_rows
+from .encoding import ad_input_rows, review_category_rows, sarcasm_input_rows, stored_ad_input_rows
 
 
 def vocabulary_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,6 +126,7 @@ def config_grid_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     checked = check_configs(Tables(spark, data_dir).train_configs).orderBy("config_id").collect()
     vocab = vocabulary_rows(spark, data_dir)
+    inputs: dict[str, DataFrame] = {}
     shared: dict[tuple[str, int], tuple] = {}
     rows = []
     for c in checked:
@@ -139,8 +140,9 @@ def config_grid_training(spark: SparkSession, data_dir: str) -> DataFrame:
             vocab_path = save_vocabulary(vocab, path)
             key = (task, cfg.seq_len)
             if key not in shared:
-                src = ad_input_rows(spark, data_dir) if task == "ad" else sarcasm_input_rows(spark, data_dir)
-                shared[key] = task_features(spark, task, src, cfg, vocab_path, f"{path}/training_features")
+                if task not in inputs:
+                    inputs[task] = (stored_ad_input_rows if task == "ad" else sarcasm_input_rows)(spark, data_dir)
+                shared[key] = task_features(spark, task, inputs[task], cfg, vocab_path, f"{path}/training_features")
             encoder, feats = shared[key]
             encoder = encoder.copy().setVocabularyPath(vocab_path)
             lr_model = fit_task(task, feats, cfg.epoch, cfg.reg_param)
