@@ -124,23 +124,25 @@ def sarcasm_report(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return class_report(test, "label", "p1", SARCASM_CLASSES, by=by)
 
 
-def stored_features(spark: SparkSession, feats: DataFrame, path: str) -> DataFrame:
-    """Write featurized rows once below ``path`` and read them back.
+def stored_features(spark: SparkSession, feats: DataFrame, path: str, by: str = "split") -> DataFrame:
+    """Write featurized rows once below ``path``, one folder per value of ``by``, and read them back.
 
     Every fit and report scans the features again; reading a written table
     means a lost executor costs a re-read, not a re-run of the encoder.  MLlib
-    caches its own copy for the length of a fit.
+    caches its own copy for the length of a fit.  A filter on ``by`` reads only
+    the folders it needs, so a fit does not decode the vectors of the test rows.
     """
-    feats.write.parquet(path)
-    return spark.read.parquet(path)
+    feats.write.partitionBy(by).parquet(path)
+    return spark.read.schema(feats.schema).parquet(path)
 
 
 def task_features(spark: SparkSession, task: str, rows: DataFrame, config: TrainConfig,
-                  vocab_path: str, store: str, keep: Sequence[str] = ()) -> tuple[SequenceVectors, DataFrame]:
-    """Split, encode and featurize the training rows of ``task`` once, stored at ``store``."""
+                  vocab_path: str, store: str, keep: Sequence[str] = (),
+                  by: str = "split") -> tuple[SequenceVectors, DataFrame]:
+    """Split, encode and featurize the training rows of ``task`` once, stored at ``store`` in folders by ``by``."""
     maker = ad_features if task == "ad" else sarcasm_features
     encoder, feats = maker(rows, config, vocab_path, keep)
-    return encoder, stored_features(spark, feats, store)
+    return encoder, stored_features(spark, feats, store, by)
 
 
 def fit_task(task: str, feats: DataFrame, rounds: int, reg_param: float) -> LogisticRegressionModel:

@@ -16,7 +16,7 @@ from ..operators.split import assign_split
 from ..sources.tables import Tables
 from ..workspace import new_run_dir
 from .configs import check_configs
-from .encoding import ad_input_rows, sarcasm_input_rows
+from .encoding import sarcasm_input_rows, stored_ad_input_rows
 from .training import vocabulary_rows
 
 PARTS = ("train", "choice", "final")
@@ -69,7 +69,7 @@ def release_task(spark: SparkSession, data_dir: str, task: str, configs: list, r
                              batch_size=entry["batch_size"])
         if config.seq_len not in features:
             _, table = task_features(spark, task, parts, config, vocab_path, f"{run}/features-{config.seq_len}",
-                                     keep=["part"])
+                                     keep=["part"], by="part")
             features[config.seq_len] = table.withColumn("split", F.col("part"))
             sizes = dict(table.groupBy("part").count().collect())
         feats, choice = features[config.seq_len], {}
@@ -103,6 +103,6 @@ def model_release(spark: SparkSession, data_dir: str) -> DataFrame:
     valid = check_configs(Tables(spark, data_dir).train_configs).filter("status = 'valid'").orderBy("config_id").collect()
     vocabulary, names = vocabulary_rows(spark, data_dir), [part.split()[0] for part in SCHEMA.split(", ")]
     found = []
-    for task, rows in (("ad", ad_input_rows(spark, data_dir)), ("sarcasm", sarcasm_input_rows(spark, data_dir))):
+    for task, rows in (("ad", stored_ad_input_rows(spark, data_dir)), ("sarcasm", sarcasm_input_rows(spark, data_dir))):
         found += release_task(spark, data_dir, task, [c for c in valid if c["task"] == task], rows, vocabulary)
     return spark.createDataFrame([tuple(row.get(name) for name in names) for row in found], SCHEMA)

@@ -52,7 +52,7 @@ def validate_by_source(spark: SparkSession, task: str, rows: DataFrame, source:
     run = new_run_dir(spark, f"{task}_validation")
     keyed = rows.withColumns({"fold": source_fold(source), "source": F.col(source)})
     _, feats = task_features(spark, task, keyed, config, save_vocabulary(vocabulary, run), f"{run}/features",
-                             keep=["fold", "source"])
+                             keep=["fold", "source"], by="fold")
     # Class 1 is Real for ads and class 0 is Not_Sarcasm for comments: what a constant guess would say.
     usual = F.col("target") >= TRUTH_CUTOFF if task == "ad" else F.col("label") == 0
     per_source = feats.groupBy("fold", "source").agg(F.count(F.lit(1)).alias("rows"), count_if(usual).alias("usual"))

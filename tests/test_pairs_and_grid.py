@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from revlens.functions.wordpiece import PieceEncoder
-from revlens.plans import backfill, encoding, training
+from revlens.models.training import stored_features
+from revlens.plans import backfill, encoding, release, training
 from revlens.sources.tables import Tables
 
 
@@ -98,3 +99,29 @@ def test_sequence_features_hash_every_text(spark, folder):
                       "review_pair": encoding.review_category_rows(t.reviews, t.businesses).count()}
     for r in got.filter(F.size("terms") > 0).limit(200).collect():
         assert r.vector.numNonzeros() <= len(set(r.terms)) and sum(r.vector.values) == len(r.terms)
+
+
+def test_grid_and_release_match_reviews_once(spark, folder, monkeypatch):
+    plans = []
+
+    def stop_after_reading(spark, task, rows, *args, **options):
+        plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        raise InterruptedError
+
+    for module, job in ((training, training.config_grid_training), (release, release.model_release)):
+        monkeypatch.setattr(module, "task_features", stop_after_reading)
+        with pytest.raises(InterruptedError):
+            job(spark, folder)
+    assert len(plans) == 2 and not any("Join" in plan for plan in plans)
+    stored, fresh = (job(spark, folder) for job in (encoding.stored_ad_input_rows, encoding.ad_input_rows))
+    assert stored.dtypes == fresh.dtypes and sorted(stored.collect()) == sorted(fresh.collect())
+
+
+def test_fits_read_only_their_rows(spark, tmp_path):
+    rows = spark.createDataFrame([(i, "train" if i % 4 else "test") for i in range(40)], "n int, split string")
+    stored = stored_features(spark, rows, str(tmp_path / "rows"))
+    train = stored.filter("split = 'train'")
+    assert sorted(train.select("n", "split").collect()) == [(i, "train") for i in range(40) if i % 4]
+    assert train.inputFiles() and sorted(stored.dtypes) == sorted(rows.dtypes)
+    assert "PartitionFilters: [isnotnull(split" in train._jdf.queryExecution().executedPlan().toString()
+    assert stored_features(spark, rows.limit(0), str(tmp_path / "none")).count() == 0
