@@ -5,9 +5,10 @@ and adaptive execution splits the hot business key."""
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from oracle import assert_same
-from revlens.plans import claims, drift, label_reports, labelling, overlap, words
+from revlens.plans import backfill, claims, drift, label_reports, labelling, overlap, words
 
 SETTINGS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -87,3 +88,18 @@ def test_join_of_a_busy_user_is_split(no_broadcast):
     got = found.collect()
     assert sum(r.pairs for r in got) == sum(r.reviews for r in got) == 3201
     assert sum(r.hard_negatives for r in got) == 3200 and split_join(found)
+
+
+def test_scoring_of_a_busy_business_is_split(no_broadcast, monkeypatch, tmp_path):
+    monkeypatch.setattr(backfill, "trained_bundle", lambda *args: None)
+    monkeypatch.setattr(backfill, "score", lambda rows, *args, **options: rows.withColumn("p1", F.length("review") / 1000))
+    texts = [(f"r{i}", "hot" if i % 5 else f"b{i}", f"tea {i * 7919 ** 9} " * 15) for i in range(4000)]
+    no_broadcast.createDataFrame(texts, "review_id string, business_id string, text string") \
+        .repartition(8).write.parquet(str(tmp_path / "reviews.parquet"))
+    no_broadcast.createDataFrame([("hot", "Tea"), ("b5", "Tea"), ("b5", "Bars")], "business_id string, categories string") \
+        .write.parquet(str(tmp_path / "businesses.parquet"))
+    found = backfill.false_ad_share_by_business(no_broadcast, str(tmp_path))
+    want = sum(len(text) < 400 for _, business, text in texts if business == "hot")
+    got = {r.business_id: (r.pairs, r.false_ads) for r in found.collect()}
+    assert set(got) == {"hot", "b5"} and got["hot"] == (3200, want) and got["b5"][0] == 2
+    assert split_join(found)
