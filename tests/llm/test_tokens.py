@@ -35,6 +35,18 @@ def test_random_texts_encode_like_whole_texts(tokenizers_dir, name):
     assert encoder.encode(texts) == expected
 
 
+def test_many_words_are_encoded_in_one_call(tokenizers_dir, monkeypatch):
+    """Made-up words, also with the mark that separates words inside a call."""
+    encoder = TextEncoder(os.path.join(tokenizers_dir, "word_bpe_49k.json"))
+    whole, calls, ids_of = Tokenizer.from_file(os.path.join(tokenizers_dir, "word_bpe_49k.json")), [], encoder._ids
+    monkeypatch.setattr(encoder, "_ids", lambda texts: calls.extend(texts) or ids_of(texts))
+    for texts in ([f"Word{i} née{i}, x" for i in range(1000)], ["a\0b \0 c", "\0", "d \0\0 e", "f"]):
+        want = [whole.encode(text, add_special_tokens=False).ids for text in texts]
+        assert [np.frombuffer(ids, encoder.dtype).tolist() for ids in encoder.encode(texts)] == want
+        if len(texts) == 1000:
+            assert len(calls) < 200
+
+
 def test_wavelet_matrix():
     ids = np.random.default_rng(1).integers(0, 300, 3000).astype(np.uint16)
     stored = WaveletMatrix.from_bytes(WaveletMatrix.build(ids).to_bytes())
