@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from revlens.llm import vector_dedup
 from revlens.llm.components import connected_components
 from revlens.llm.near_dedup import (agreeing_samples, common_words, least_agreement, near_duplicates, signatures,
-                                    similarities, similarity)
+                                    similarities, similarity, texts_of)
 from revlens.llm.text import text_bytes
 from revlens.llm.vector_dedup import near_duplicate_vectors
 from revlens.llm.vptree import nearest
@@ -110,6 +110,21 @@ def test_near_duplicate_texts(spark):
     assert groups == want
 
 
+def test_texts_without_candidates_are_dropped_before_a_shuffle(spark):
+    text = spark.createDataFrame([(i % 4000 or None, f"text {i}") for i in range(5000)], "id long, text string")
+    ids = spark.createDataFrame([(i,) for i in [*range(0, 6000, 7), 7, 14, None]], "id long")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the ids were too many to broadcast
+    try:
+        found = texts_of(text, ids)
+        got = sorted(tuple(row) for row in found.collect())
+        plan = found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert got == sorted((i % 4000, f"text {i}") for i in range(5000) if i % 4000 and i % 4000 % 7 == 0)
+    assert 0 <= plan.find("SortMergeJoin") < plan.find("BroadcastHashJoin")  # the outer join comes first
+
+
 def test_close_pairs_among_texts_of_one_template(spark):
     rng = random.Random(6)
 
